@@ -46,8 +46,8 @@ SELECT CAST(date_trunc('month', o.o_orderdate) AS DATE) AS month, n.n_name AS co
        CAST(COUNT(DISTINCT o.o_orderkey) AS BIGINT) AS order_count,
        CAST(COUNT(DISTINCT c.c_custkey) AS BIGINT) AS unique_customers,
        SUM(o.o_totalprice) AS total_revenue, AVG(o.o_totalprice) AS avg_order_value,
-       CAST(count_if(o.o_orderstatus = 'F') AS BIGINT) AS fulfilled_orders,
-       CAST(count_if(o.o_orderstatus = 'O') AS BIGINT) AS open_orders,
+       CAST(SUM(CASE WHEN o.o_orderstatus = 'F' THEN 1 ELSE 0 END) AS BIGINT) AS fulfilled_orders,
+       CAST(SUM(CASE WHEN o.o_orderstatus = 'O' THEN 1 ELSE 0 END) AS BIGINT) AS open_orders,
        COUNT(DISTINCT o.o_orderkey) / COUNT(DISTINCT c.c_custkey) AS orders_per_customer
 FROM o JOIN buyers c ON o.o_custkey = c.c_custkey
        JOIN geo_nations n ON c.c_nationkey = n.n_nationkey

@@ -27,7 +27,7 @@ from ledgerlens.sources.tables import Tables
 # Part-level revenue per buyer country plus World over the default window, in
 # DuckDB's dialect. White space for the last word of the type includes
 # Unicode separators such as the no-break space.
-PRODUCT_REVENUE_BY_COUNTRY_SQL = """
+PRODUCT_REVENUE_BY_COUNTRY_SQL = r"""
 WITH o AS (
     SELECT DISTINCT o_orderkey, o_custkey, o_orderdate FROM sales_orders
     WHERE o_orderdate >= TIMESTAMP '1995-01-01 00:00:00' AND o_orderdate < TIMESTAMP '1998-08-01 00:00:00'

@@ -79,13 +79,13 @@ WITH o AS (
     WHERE o_orderdate >= TIMESTAMP '1995-01-01 00:00:00' AND o_orderdate < TIMESTAMP '1998-08-01 00:00:00'
 )
 SELECT CAST(date_trunc('month', o_orderdate) AS DATE) AS month,
-       CAST(count_if(o_orderstatus = 'F') AS BIGINT) AS fulfilled_orders,
-       CAST(count_if(o_orderstatus = 'O') AS BIGINT) AS open_orders,
-       CAST(count_if(o_orderstatus = 'P') AS BIGINT) AS pending_orders,
+       CAST(SUM(CASE WHEN o_orderstatus = 'F' THEN 1 ELSE 0 END) AS BIGINT) AS fulfilled_orders,
+       CAST(SUM(CASE WHEN o_orderstatus = 'O' THEN 1 ELSE 0 END) AS BIGINT) AS open_orders,
+       CAST(SUM(CASE WHEN o_orderstatus = 'P' THEN 1 ELSE 0 END) AS BIGINT) AS pending_orders,
        CAST(COUNT(*) AS BIGINT) AS total_orders,
-       100.0 * count_if(o_orderstatus = 'F') / COUNT(*) AS fulfillment_rate,
-       CAST(count_if(o_orderpriority = '1-URGENT') AS BIGINT) AS urgent_orders,
-       CAST(count_if(o_orderpriority = '2-HIGH') AS BIGINT) AS high_priority_orders,
+       100.0 * SUM(CASE WHEN o_orderstatus = 'F' THEN 1 ELSE 0 END) / COUNT(*) AS fulfillment_rate,
+       CAST(SUM(CASE WHEN o_orderpriority = '1-URGENT' THEN 1 ELSE 0 END) AS BIGINT) AS urgent_orders,
+       CAST(SUM(CASE WHEN o_orderpriority = '2-HIGH' THEN 1 ELSE 0 END) AS BIGINT) AS high_priority_orders,
        COALESCE(SUM(CASE WHEN o_orderstatus = 'F' THEN o_totalprice END), 0) AS fulfilled_revenue,
        COALESCE(SUM(CASE WHEN o_orderstatus = 'O' THEN o_totalprice END), 0) AS open_revenue
 FROM o GROUP BY 1

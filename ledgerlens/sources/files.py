@@ -27,8 +27,11 @@ def csv_sink(df: DataFrame, path: str, compression: str | None = None) -> None:
 
     Several part files are written in parallel; gzip files cannot be split on
     read, so a compressed report stays in as many parts as it was written.
+    Leading and trailing spaces of values are kept (Spark trims them by
+    default), since names such as ``'PERU '`` differ from ``'PERU'``.
     """
-    writer = df.write.mode("overwrite").option("header", True)
+    writer = (df.write.mode("overwrite").option("header", True)
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if compression:
         writer = writer.option("compression", compression)
     writer.csv(path)
@@ -42,6 +45,7 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """
     return (
         spark.read.schema(schema).option("header", True).option("mode", "FAILFAST")
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
         .option("dateFormat", "yyyy-MM-dd").option("enforceSchema", False)
         .csv(path)
     )
