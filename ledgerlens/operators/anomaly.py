@@ -162,12 +162,18 @@ def with_score(df: DataFrame, spec: ScoringSpec = DEFAULT_SPEC) -> DataFrame:
     for c in spec.components[1:]:
         score = score + F.col(c.name)
     df = df.withColumn("anomaly_score", score)
-    e1, e2, e3 = spec.severity_edges
-    s = F.col("anomaly_score")
-    return df.withColumn(
-        "anomaly_severity",
-        F.when(s <= e1, "Normal").when(s <= e2, "Minor").when(s <= e3, "Moderate").when(s > e3, "Severe"),
-    )
+    return df.withColumn("anomaly_severity", severity_band(F.col("anomaly_score"), spec.severity_edges))
+
+
+def severity_band(score: Column, edges: tuple[float, float, float] = DEFAULT_SPEC.severity_edges) -> Column:
+    """Normal up to ``edges[0]``, Minor up to ``edges[1]``, Moderate up to ``edges[2]``, else Severe.
+
+    Edges are right-closed, so a score equal to an edge takes the lower band;
+    a NULL score has no band.
+    """
+    e1, e2, e3 = edges
+    return (F.when(score <= e1, "Normal").when(score <= e2, "Minor").when(score <= e3, "Moderate")
+            .when(score > e3, "Severe"))
 
 
 def with_reasons(df: DataFrame) -> DataFrame:
