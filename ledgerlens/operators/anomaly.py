@@ -79,90 +79,92 @@ def strictly_above(c: Column, threshold: float) -> Column:
     return F.coalesce(c > F.lit(threshold), F.lit(False))
 
 
-def with_zscores(df: DataFrame, spec: ScoringSpec = DEFAULT_SPEC) -> DataFrame:
-    """Z-scores of revenue, orders, buyers and order value, and a flag for each."""
-    df = df.withColumns({
+# Each detector is a pair of expression builders: values computed from the
+# panel and baselines, then flags computed from those values. The with_*
+# functions apply one detector; score_panel applies all of them in a few
+# projection layers, so the plan stays shallow.
+
+def zscore_values() -> dict[str, Column]:
+    return {
         "revenue_zscore": zscore("total_revenue", "avg_revenue", "stddev_revenue"),
         "orders_zscore": zscore("order_count", "avg_orders", "stddev_orders"),
         "customers_zscore": zscore("unique_customers", "avg_customers", "stddev_customers"),
         "aov_zscore": zscore("avg_order_value", "avg_aov", "stddev_aov"),
-    })
+    }
+
+
+def zscore_flags(spec: ScoringSpec = DEFAULT_SPEC) -> dict[str, Column]:
     t = spec.zscore_threshold
-    return df.withColumns({
+    return {
         "revenue_anomaly": strictly_above(F.abs("revenue_zscore"), t),
         "orders_anomaly": strictly_above(F.abs("orders_zscore"), t),
         "customers_anomaly": strictly_above(F.abs("customers_zscore"), t),
         "aov_anomaly": strictly_above(F.abs("aov_zscore"), t),
-    })
+    }
 
 
-def with_iqr_outliers(df: DataFrame, spec: ScoringSpec = DEFAULT_SPEC) -> DataFrame:
-    """Tukey fences ``q1 - k*iqr`` and ``q3 + k*iqr`` and a 0/1 outside-the-fences flag."""
+def iqr_fences(spec: ScoringSpec = DEFAULT_SPEC) -> dict[str, Column]:
     iqr = F.col("q3_revenue") - F.col("q1_revenue")
-    df = df.withColumns({
+    return {
         "revenue_upper_fence": F.col("q3_revenue") + F.lit(spec.iqr_k) * iqr,
         "revenue_lower_fence": F.col("q1_revenue") - F.lit(spec.iqr_k) * iqr,
-    })
+    }
+
+
+def iqr_flag() -> dict[str, Column]:
     outside = (F.col("total_revenue") > F.col("revenue_upper_fence")) | (
         F.col("total_revenue") < F.col("revenue_lower_fence"))
-    return df.withColumn("revenue_iqr_outlier", F.when(outside, F.lit(1)).otherwise(F.lit(0)))
+    return {"revenue_iqr_outlier": F.when(outside, F.lit(1)).otherwise(F.lit(0))}
 
 
-def with_mom_changes(df: DataFrame, spec: ScoringSpec = DEFAULT_SPEC, entity: str = "country_key",
-                     period: str = "month") -> DataFrame:
-    """Change against the entity's previous panel row, and spike flags.
+def mom_values(previous_revenue: Column, previous_orders: Column) -> dict[str, Column]:
+    return {
+        "revenue_mom_change": pct_change(F.col("total_revenue"), previous_revenue),
+        "orders_mom_change": pct_change(F.col("order_count"), previous_orders),
+    }
 
-    Missing periods are not filled: after a gap, the previous row is the last
-    period the entity had. A zero previous value gives an infinite change.
-    """
-    w = Window.partitionBy(entity).orderBy(period)
-    df = df.withColumns({
-        "revenue_mom_change": pct_change(F.col("total_revenue"), F.lag("total_revenue", 1).over(w)),
-        "orders_mom_change": pct_change(F.col("order_count"), F.lag("order_count", 1).over(w)),
-    })
+
+def mom_flags(spec: ScoringSpec = DEFAULT_SPEC) -> dict[str, Column]:
     t = spec.spike_threshold_pct
-    return df.withColumns({
+    return {
         "revenue_spike": strictly_above(F.abs("revenue_mom_change"), t),
         "orders_spike": strictly_above(F.abs("orders_mom_change"), t),
-    })
+    }
 
 
-def with_expected_deviation(df: DataFrame, spec: ScoringSpec = DEFAULT_SPEC) -> DataFrame:
-    """Revenue expected from the order count at the mean order value, and the gap to it."""
+def expected_values() -> dict[str, Column]:
     expected = F.col("order_count") * F.col("avg_aov")
-    df = df.withColumn("expected_revenue", expected)
-    dev = signed_infinite_ratio(F.col("total_revenue") - F.col("expected_revenue"),
-                                F.col("expected_revenue")) * F.lit(100.0)
-    df = df.withColumn("revenue_deviation_pct", dev)
-    return df.withColumn("correlation_breakdown",
-                         strictly_above(F.abs("revenue_deviation_pct"), spec.deviation_threshold_pct))
+    deviation = signed_infinite_ratio(F.col("total_revenue") - expected, expected) * F.lit(100.0)
+    return {"expected_revenue": expected, "revenue_deviation_pct": deviation}
 
 
-def with_fulfillment_flag(df: DataFrame, spec: ScoringSpec = DEFAULT_SPEC) -> DataFrame:
-    """The month's fulfillment rate and a flag outside mean +/- k deviations."""
-    df = df.withColumn("fulfillment_rate", monthly_fulfillment_rate())
+def expected_flag(spec: ScoringSpec = DEFAULT_SPEC) -> dict[str, Column]:
+    return {"correlation_breakdown": strictly_above(F.abs("revenue_deviation_pct"), spec.deviation_threshold_pct)}
+
+
+def fulfillment_values() -> dict[str, Column]:
+    return {"fulfillment_rate": monthly_fulfillment_rate()}
+
+
+def fulfillment_flag(spec: ScoringSpec = DEFAULT_SPEC) -> dict[str, Column]:
     k = F.lit(spec.rate_band_k)
     lo = F.col("avg_fulfillment_rate") - k * F.col("stddev_fulfillment_rate")
     hi = F.col("avg_fulfillment_rate") + k * F.col("stddev_fulfillment_rate")
     rate = F.col("fulfillment_rate")
-    return df.withColumn("fulfillment_anomaly", F.coalesce((rate < lo) | (rate > hi), F.lit(False)))
+    return {"fulfillment_anomaly": F.coalesce((rate < lo) | (rate > hi), F.lit(False))}
 
 
-def with_score(df: DataFrame, spec: ScoringSpec = DEFAULT_SPEC) -> DataFrame:
-    """Weighted components, their sum as a 0-100 score, and the severity band.
+def component_values(spec: ScoringSpec = DEFAULT_SPEC) -> dict[str, Column]:
+    """Each component is the clipped, scaled magnitude of its detector times its weight."""
+    return {c.name: scaled_magnitude(c.source, c.factor) * F.lit(c.weight) for c in spec.components}
 
-    A NULL input makes its component NULL and the score NULL, as on each
-    entity's first period. Bands are right-closed: Normal up to the first
-    edge, then Minor, Moderate, and Severe above the last edge.
-    """
-    df = df.withColumns({
-        c.name: scaled_magnitude(c.source, c.factor) * F.lit(c.weight) for c in spec.components
-    })
+
+def score_value(spec: ScoringSpec = DEFAULT_SPEC) -> dict[str, Column]:
+    """The components summed in order; NULL when any is NULL."""
     score = F.col(spec.components[0].name)
     for c in spec.components[1:]:
         score = score + F.col(c.name)
-    df = df.withColumn("anomaly_score", score)
-    return df.withColumn("anomaly_severity", severity_band(F.col("anomaly_score"), spec.severity_edges))
+    return {"anomaly_score": score}
 
 
 def severity_band(score: Column, edges: tuple[float, float, float] = DEFAULT_SPEC.severity_edges) -> Column:
@@ -176,7 +178,7 @@ def severity_band(score: Column, edges: tuple[float, float, float] = DEFAULT_SPE
             .when(score > e3, "Severe"))
 
 
-def with_reasons(df: DataFrame) -> DataFrame:
+def reasons_value() -> dict[str, Column]:
     """``anomaly_types``: the phrases of the detectors that fired, or ``None``."""
 
     def z_phrase(flag: str, z: str, up: str, down: str, show_value: bool = True) -> Column:
@@ -198,7 +200,54 @@ def with_reasons(df: DataFrame) -> DataFrame:
         F.when(F.col("fulfillment_anomaly"), F.lit("Fulfillment rate anomaly")),
     ]
     joined = F.concat_ws(", ", *phrases)
-    return df.withColumn("anomaly_types", F.when(joined == "", F.lit("None")).otherwise(joined))
+    return {"anomaly_types": F.when(joined == "", F.lit("None")).otherwise(joined)}
+
+
+def with_zscores(df: DataFrame, spec: ScoringSpec = DEFAULT_SPEC) -> DataFrame:
+    """Z-scores of revenue, orders, buyers and order value, and a flag for each."""
+    return df.withColumns(zscore_values()).withColumns(zscore_flags(spec))
+
+
+def with_iqr_outliers(df: DataFrame, spec: ScoringSpec = DEFAULT_SPEC) -> DataFrame:
+    """Tukey fences ``q1 - k*iqr`` and ``q3 + k*iqr`` and a 0/1 outside-the-fences flag."""
+    return df.withColumns(iqr_fences(spec)).withColumns(iqr_flag())
+
+
+def with_mom_changes(df: DataFrame, spec: ScoringSpec = DEFAULT_SPEC, entity: str = "country_key",
+                     period: str = "month") -> DataFrame:
+    """Change against the entity's previous panel row, and spike flags.
+
+    Missing periods are not filled: after a gap, the previous row is the last
+    period the entity had. A zero previous value gives an infinite change.
+    """
+    w = Window.partitionBy(entity).orderBy(period)
+    values = mom_values(F.lag("total_revenue", 1).over(w), F.lag("order_count", 1).over(w))
+    return df.withColumns(values).withColumns(mom_flags(spec))
+
+
+def with_expected_deviation(df: DataFrame, spec: ScoringSpec = DEFAULT_SPEC) -> DataFrame:
+    """Revenue expected from the order count at the mean order value, and the gap to it."""
+    return df.withColumns(expected_values()).withColumns(expected_flag(spec))
+
+
+def with_fulfillment_flag(df: DataFrame, spec: ScoringSpec = DEFAULT_SPEC) -> DataFrame:
+    """The month's fulfillment rate and a flag outside mean +/- k deviations."""
+    return df.withColumns(fulfillment_values()).withColumns(fulfillment_flag(spec))
+
+
+def with_score(df: DataFrame, spec: ScoringSpec = DEFAULT_SPEC) -> DataFrame:
+    """Weighted components, their sum as a 0-100 score, and the severity band.
+
+    A NULL input makes its component NULL and the score NULL, as on each
+    entity's first period.
+    """
+    df = df.withColumns(component_values(spec)).withColumns(score_value(spec))
+    return df.withColumn("anomaly_severity", severity_band(F.col("anomaly_score"), spec.severity_edges))
+
+
+def with_reasons(df: DataFrame) -> DataFrame:
+    """``anomaly_types``: the phrases of the detectors that fired, or ``None``."""
+    return df.withColumns(reasons_value())
 
 
 def _or_text(c: Column, missing: str) -> Column:
@@ -224,17 +273,33 @@ def hover_text() -> Column:
     )
 
 
-def score_panel(panel: DataFrame, spec: ScoringSpec = DEFAULT_SPEC, entity: str = "country_key") -> DataFrame:
+def score_panel(panel: DataFrame, spec: ScoringSpec = DEFAULT_SPEC, entity: str = "country_key",
+                period: str = "month") -> DataFrame:
     """Run every detector over the panel: baselines, z-scores, fences, changes, score, reasons.
 
     The baseline window and the ordered change window share the entity
-    partitioning, so the whole scoring is one shuffle of the panel.
+    partitioning, so the whole scoring is one shuffle of the panel. The
+    detectors are applied in five projection layers (each layer only uses
+    columns of the layers before it), which keeps the plan shallow.
     """
-    df = with_baselines(panel, entity)
-    df = with_zscores(df, spec)
-    df = with_iqr_outliers(df, spec)
-    df = with_mom_changes(df, spec, entity)
-    df = with_expected_deviation(df, spec)
-    df = with_fulfillment_flag(df, spec)
-    df = with_score(df, spec)
-    return with_reasons(df)
+    whole = Window.partitionBy(entity)
+    ordered = whole.orderBy(period)
+    df = panel.withColumns({
+        **{n: c.over(whole) for n, c in baseline_aggregates().items()},
+        "_previous_revenue": F.lag("total_revenue", 1).over(ordered),
+        "_previous_orders": F.lag("order_count", 1).over(ordered),
+    })
+    df = df.withColumns({
+        **zscore_values(), **iqr_fences(spec),
+        **mom_values(F.col("_previous_revenue"), F.col("_previous_orders")),
+        **expected_values(), **fulfillment_values(),
+    })
+    df = df.withColumns({
+        **zscore_flags(spec), **iqr_flag(), **mom_flags(spec), **expected_flag(spec),
+        **fulfillment_flag(spec), **component_values(spec),
+    })
+    df = df.withColumns(score_value(spec))
+    df = df.withColumns({
+        "anomaly_severity": severity_band(F.col("anomaly_score"), spec.severity_edges), **reasons_value(),
+    })
+    return df.drop("_previous_revenue", "_previous_orders")

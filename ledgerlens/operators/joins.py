@@ -12,27 +12,37 @@ from ledgerlens.settings import ISO3_CODES
 HOT_SHARE = 0.002
 
 
-def skew_aware_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
-                    how: str = "inner", hot_share: float = HOT_SHARE) -> DataFrame:
+def hot_keys(source: DataFrame, key: str, hot_share: float = HOT_SHARE) -> DataFrame:
+    """Keys of ``source`` holding more than ``hot_share`` of its non-NULL keys, as ``__hot_key``.
+
+    The count is partially aggregated on the map side and the total is a
+    scalar subquery, so this is one narrow scan of the key column. At most
+    ``1 / hot_share`` keys can qualify, which makes the result safe to
+    broadcast at any scale.
+    """
+    keys = source.select(F.col(key).alias("__hot_key")).where(F.col("__hot_key").isNotNull())
+    total = keys.select(F.count(F.lit(1))).scalar()
+    counts = keys.groupBy("__hot_key").count()
+    return counts.where(F.col("count") > total * F.lit(hot_share)).select("__hot_key")
+
+
+def skew_aware_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, how: str = "inner",
+                    key_source: DataFrame | None = None, hot_share: float = HOT_SHARE) -> DataFrame:
     """Join a fact table to a dimension on the dimension's unique key, splitting hot keys.
 
     A sort-merge join sends every row of one key to one task, so a buyer that
     places a third of all orders would become a single straggler task. Keys
-    holding more than ``hot_share`` of the fact rows are found with a
-    partially aggregated count; their dimension rows (at most
-    ``1 / hot_share``, since the dimension key is unique) are broadcast and
-    joined map-side. All other rows take the ordinary shuffle join, where
-    Spark may still broadcast the dimension after checking its size.
-    ``how`` is ``inner`` or ``left``.
+    holding more than ``hot_share`` of the rows of ``key_source`` (the base
+    table the fact key comes from; the fact itself by default) are joined
+    map-side against a broadcast of their dimension rows, which number at
+    most ``1 / hot_share`` because the dimension key is unique. All other
+    rows take the ordinary shuffle join, where Spark may still broadcast the
+    dimension after measuring it. ``how`` is ``inner`` or ``left``.
     """
-    counts = fact.where(F.col(fact_key).isNotNull()).groupBy(fact_key).count()
-    total = fact.select(F.count(fact_key)).scalar()
-    hot = F.broadcast(
-        counts.where(F.col("count") > total * F.lit(hot_share))
-        .select(F.col(fact_key).alias("__hot_key"))
-    )
-    fact_hot = fact.join(hot, F.col(fact_key) == F.col("__hot_key"), "left_semi")
-    fact_cold = fact.join(hot, F.col(fact_key) == F.col("__hot_key"), "left_anti")
+    hot = F.broadcast(hot_keys(key_source if key_source is not None else fact, fact_key, hot_share))
+    is_hot = F.col(fact_key) == F.col("__hot_key")
+    fact_hot = fact.join(hot, is_hot, "left_semi")
+    fact_cold = fact.join(hot, is_hot, "left_anti")
     dim_hot = dim.join(hot, F.col(dim_key) == F.col("__hot_key"), "left_semi")
     hot_part = fact_hot.join(F.broadcast(dim_hot), F.col(fact_key) == F.col(dim_key), how)
     cold_part = fact_cold.join(dim, F.col(fact_key) == F.col(dim_key), how)

@@ -25,22 +25,26 @@ def date_range_filter(df: DataFrame, column: str = "o_orderdate", start=DEFAULT_
 
 
 def distinct_orders(orders: DataFrame) -> DataFrame:
-    """One row per order key: later copies of an order are dropped.
+    """One row per order: repeated deliveries of an order are dropped.
 
-    Copies of an order are identical, so keeping any one is exact. The shuffle
-    is keyed by the order key, which no hot buyer or part can skew.
+    Copies of an order are identical in every column, so a plain ``distinct``
+    over the (already pruned) columns keeps exactly one row per order key. It
+    plans as a hash aggregate with a map-side partial step; de-duplicating by
+    key alone would need ``first`` over string columns, which forces a
+    sort-based aggregate. Call it after selecting the needed columns.
     """
-    return orders.dropDuplicates(["o_orderkey"])
+    return orders.distinct()
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per (order, line number), dropping repeated deliveries of a line.
 
-    The lines are first hash-partitioned by order key alone, which also
-    satisfies the de-duplication on (order, line number); a following join on
-    the order key then reuses this partitioning instead of shuffling again.
+    Copies of a line are identical in every column. The lines are first
+    hash-partitioned by order key alone, which already satisfies the
+    de-duplication; a following join on the order key then reuses this
+    partitioning instead of shuffling the lines again.
     """
-    return lines.repartition("l_orderkey").dropDuplicates(["l_orderkey", "l_linenumber"])
+    return lines.repartition("l_orderkey").distinct()
 
 
 def select_existing(df: DataFrame, columns: Iterable[str]) -> DataFrame:

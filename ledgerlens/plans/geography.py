@@ -389,7 +389,8 @@ def approx_country_customers(spark: SparkSession, location: str, start=DEFAULT_S
     t = _tables(spark, location)
     raw = date_range_filter(t.orders.select("o_custkey", "o_orderdate"), "o_orderdate", start, end)
     raw = raw.select("o_custkey", month_bucket("o_orderdate").alias("month"))
-    tagged = skew_aware_join(raw, buyer_geography(t.buyers, t.nations, t.regions), "o_custkey", "c_custkey")
+    tagged = skew_aware_join(raw, buyer_geography(t.buyers, t.nations, t.regions), "o_custkey", "c_custkey",
+                             key_source=t.orders)
     return tagged.groupBy("month", F.col("n_nationkey").alias("country_key"), F.col("n_name").alias("country")) \
         .agg(F.approx_count_distinct("o_custkey", rsd).cast("double").alias("approx_unique_customers"))
 
@@ -399,7 +400,8 @@ def order_geography(spark: SparkSession, location: str) -> DataFrame:
     t = _tables(spark, location)
     orders = distinct_orders(t.orders.select(
         "o_orderkey", "o_custkey", "o_orderdate", "o_totalprice", "o_orderstatus"))
-    joined = skew_aware_join(orders, buyer_geography(t.buyers, t.nations, t.regions), "o_custkey", "c_custkey")
+    joined = skew_aware_join(orders, buyer_geography(t.buyers, t.nations, t.regions), "o_custkey", "c_custkey",
+                             key_source=t.orders)
     return joined.select("o_orderkey", "o_custkey", "o_orderdate", "o_totalprice", "o_orderstatus",
                          "n_nationkey", "n_name", "r_name")
 

@@ -87,7 +87,8 @@ def compute_product_revenue(t: Tables, start=DEFAULT_START, end=DEFAULT_END) ->
     grouping-sets aggregate over a single pass of the joined lines.
     """
     orders = orders_for_reports(t, start, end, ("o_orderkey", "o_custkey", "o_orderdate"))
-    tagged = skew_aware_join(orders, buyer_geography(t.buyers, t.nations), "o_custkey", "c_custkey", how="left")
+    tagged = skew_aware_join(orders, buyer_geography(t.buyers, t.nations), "o_custkey", "c_custkey", how="left",
+                             key_source=t.orders)
     lines = distinct_lines(t.lines.select(*LINE_COLUMNS))
     joined = lines.join(tagged.select("o_orderkey", "month", "n_name"),
                         F.col("l_orderkey") == F.col("o_orderkey"))
@@ -173,9 +174,10 @@ def sales_line_country(spark: SparkSession, location: str) -> DataFrame:
     """Distinct order lines joined to their order, part, buyer and buyer nation (no date filter)."""
     t = Tables(spark, location)
     orders = distinct_orders(t.orders.select("o_orderkey", "o_orderdate", "o_custkey"))
-    orders = skew_aware_join(orders, buyer_geography(t.buyers, t.nations), "o_custkey", "c_custkey")
+    orders = skew_aware_join(orders, buyer_geography(t.buyers, t.nations), "o_custkey", "c_custkey",
+                             key_source=t.orders)
     lines = skew_aware_join(distinct_lines(t.lines.select(*LINE_COLUMNS)), t.parts.select("p_partkey", "p_type"),
-                            "l_partkey", "p_partkey")
+                            "l_partkey", "p_partkey", key_source=t.lines)
     joined = lines.join(orders, F.col("l_orderkey") == F.col("o_orderkey"))
     return joined.select("l_orderkey", "l_linenumber", "l_partkey", "l_extendedprice", "o_orderdate",
                          "o_custkey", "p_type", "n_nationkey", "n_name")
@@ -186,7 +188,7 @@ def sales_line_product(spark: SparkSession, location: str) -> DataFrame:
     t = Tables(spark, location)
     orders = distinct_orders(t.orders.select("o_orderkey", "o_orderdate", "o_custkey"))
     lines = skew_aware_join(distinct_lines(t.lines.select(*LINE_COLUMNS)), t.parts.select("p_partkey", "p_type"),
-                            "l_partkey", "p_partkey")
+                            "l_partkey", "p_partkey", key_source=t.lines)
     joined = lines.join(orders, F.col("l_orderkey") == F.col("o_orderkey"))
     return joined.select("l_orderkey", "l_linenumber", "l_partkey", "l_extendedprice", "o_orderdate",
                          "o_custkey", "p_type")
