@@ -16,13 +16,14 @@ def hot_keys(source: DataFrame, key: str, hot_share: float = HOT_SHARE) -> DataF
     """Keys of ``source`` holding more than ``hot_share`` of its non-NULL keys, as ``__hot_key``.
 
     The count is partially aggregated on the map side and the total is a
-    scalar subquery, so this is one narrow scan of the key column. At most
+    scalar subquery over the same per-key counts, so the key column is
+    scanned and shuffled once. At most
     ``1 / hot_share`` keys can qualify, which makes the result safe to
     broadcast at any scale.
     """
-    keys = source.select(F.col(key).alias("__hot_key")).where(F.col("__hot_key").isNotNull())
-    total = keys.select(F.count(F.lit(1))).scalar()
-    counts = keys.groupBy("__hot_key").count()
+    counts = (source.select(F.col(key).alias("__hot_key")).where(F.col("__hot_key").isNotNull())
+              .groupBy("__hot_key").count())
+    total = counts.select(F.sum("count")).scalar()
     return counts.where(F.col("count") > total * F.lit(hot_share)).select("__hot_key")
 
 
