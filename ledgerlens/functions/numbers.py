@@ -54,13 +54,19 @@ def pct_change(current: Column | str, previous: Column | str) -> Column:
     return (signed_infinite_ratio(current, previous) - F.lit(1.0)) * F.lit(100.0)
 
 
-def scaled_magnitude(c: Column | str, factor: float, lo: float = 0.0, hi: float = 100.0) -> Column:
-    """``|c| * factor`` clipped to ``[lo, hi]``; NULL stays NULL and infinity clips to ``hi``.
+def scaled_magnitude(c: Column | str, multiplier: float = 1.0, divisor: float = 1.0, lo: float = 0.0,
+                     hi: float = 100.0) -> Column:
+    """``|c| * multiplier / divisor`` clipped to ``[lo, hi]``; NULL stays NULL, infinity clips to ``hi``.
 
     The NULL guard matters: ``least(NULL, 100)`` is 100 in Spark.
     """
     x = _col(c)
-    return F.when(x.isNotNull(), F.least(F.greatest(F.abs(x) * F.lit(factor), F.lit(lo)), F.lit(hi)))
+    scaled = F.abs(x)
+    if multiplier != 1.0:
+        scaled = scaled * F.lit(multiplier)
+    if divisor != 1.0:
+        scaled = scaled / F.lit(divisor)
+    return F.when(x.isNotNull(), F.least(F.greatest(scaled, F.lit(lo)), F.lit(hi)))
 
 
 def fixed_decimals(c: Column | str, decimals: int) -> Column:

@@ -156,7 +156,8 @@ def fulfillment_flag(spec: ScoringSpec = DEFAULT_SPEC) -> dict[str, Column]:
 
 def component_values(spec: ScoringSpec = DEFAULT_SPEC) -> dict[str, Column]:
     """Each component is the clipped, scaled magnitude of its detector times its weight."""
-    return {c.name: scaled_magnitude(c.source, c.factor) * F.lit(c.weight) for c in spec.components}
+    return {c.name: scaled_magnitude(c.source, c.multiplier, c.divisor) * F.lit(c.weight)
+            for c in spec.components}
 
 
 def score_value(spec: ScoringSpec = DEFAULT_SPEC) -> dict[str, Column]:

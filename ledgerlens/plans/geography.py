@@ -29,13 +29,14 @@ from ledgerlens.operators.relational import date_range_filter, distinct_orders,
 from ledgerlens.plans import schemas
 from ledgerlens.plans.common import orders_for_reports, report_dir, save_and_reload
 from ledgerlens.session import job_dir
-from ledgerlens.settings import DEFAULT_END, DEFAULT_SPEC, DEFAULT_START, ScoringSpec
+from ledgerlens.settings import DEFAULT_END, DEFAULT_SPEC, DEFAULT_START, ISO3_CODES, ScoringSpec
 from ledgerlens.sources.sql import create_schema, list_tables, register_external_tables, sql_execute
 from ledgerlens.sources.tables import TABLE_NAMES, Tables
 
 log = logging.getLogger(__name__)
 
-# The nation-month panel over the default window, in DuckDB's dialect.
+# The nation-month panel over the default window, in DuckDB's dialect. Money
+# is summed exactly, as decimals, like the DataFrame plan does.
 COUNTRY_MONTH_METRICS_SQL = """
 WITH o AS (
     SELECT DISTINCT o_orderkey, o_custkey, o_totalprice, o_orderdate, o_orderstatus FROM sales_orders
@@ -45,7 +46,8 @@ SELECT CAST(date_trunc('month', o.o_orderdate) AS DATE) AS month, n.n_name AS co
        n.n_nationkey AS country_key, r.r_name AS region,
        CAST(COUNT(DISTINCT o.o_orderkey) AS BIGINT) AS order_count,
        CAST(COUNT(DISTINCT c.c_custkey) AS BIGINT) AS unique_customers,
-       SUM(o.o_totalprice) AS total_revenue, AVG(o.o_totalprice) AS avg_order_value,
+       SUM(o.o_totalprice::DECIMAL(18, 2))::DOUBLE AS total_revenue,
+       SUM(o.o_totalprice::DECIMAL(18, 2))::DOUBLE / COUNT(o.o_totalprice) AS avg_order_value,
        CAST(SUM(CASE WHEN o.o_orderstatus = 'F' THEN 1 ELSE 0 END) AS BIGINT) AS fulfilled_orders,
        CAST(SUM(CASE WHEN o.o_orderstatus = 'O' THEN 1 ELSE 0 END) AS BIGINT) AS open_orders,
        COUNT(DISTINCT o.o_orderkey) / COUNT(DISTINCT c.c_custkey) AS orders_per_customer
@@ -152,6 +154,166 @@ FROM sales_orders o JOIN buyers c ON o.o_custkey = c.c_custkey
 
 SCORED_COLUMNS = schemas.GEOGRAPHIC_ANOMALIES.fieldNames()
 
+# The ISO lookup as a SQL CASE over the same fixed map.
+_ISO3_CASE = "CASE country " + " ".join(
+    f"WHEN '{name}' THEN '{code}'" for name, code in ISO3_CODES.items()) + " END"
+
+# The full 53-column scored nation-month panel, in DuckDB's dialect.
+# DuckDB's LEAST and GREATEST skip NULLs, so each component guards NULL
+# inputs explicitly; zero denominators are spelled out as infinities.
+GEOGRAPHIC_ANOMALIES_SQL = """
+WITH p AS (""" + COUNTRY_MONTH_METRICS_SQL + """),
+b AS (
+    SELECT country_key,
+           AVG(total_revenue) AS avg_revenue, STDDEV_SAMP(total_revenue) AS stddev_revenue,
+           quantile_cont(total_revenue, 0.25) AS q1_revenue, quantile_cont(total_revenue, 0.75) AS q3_revenue,
+           AVG(order_count) AS avg_orders, STDDEV_SAMP(order_count) AS stddev_orders,
+           AVG(unique_customers) AS avg_customers, STDDEV_SAMP(unique_customers) AS stddev_customers,
+           AVG(avg_order_value) AS avg_aov, STDDEV_SAMP(avg_order_value) AS stddev_aov,
+           AVG(100.0 * fulfilled_orders / order_count) AS avg_fulfillment_rate,
+           STDDEV_SAMP(100.0 * fulfilled_orders / order_count) AS stddev_fulfillment_rate
+    FROM p GROUP BY country_key
+),
+j AS (
+    SELECT p.*, b.* EXCLUDE (country_key),
+           LAG(p.total_revenue) OVER (PARTITION BY p.country_key ORDER BY p.month) AS prev_revenue,
+           LAG(p.order_count) OVER (PARTITION BY p.country_key ORDER BY p.month) AS prev_orders
+    FROM p JOIN b ON p.country_key = b.country_key
+),
+z AS (
+    SELECT j.*,
+        CASE WHEN stddev_revenue > 0 THEN (total_revenue - avg_revenue) / stddev_revenue ELSE 0.0 END AS revenue_zscore,
+        CASE WHEN stddev_orders > 0 THEN (order_count - avg_orders) / stddev_orders ELSE 0.0 END AS orders_zscore,
+        CASE WHEN stddev_customers > 0 THEN (unique_customers - avg_customers) / stddev_customers ELSE 0.0 END
+            AS customers_zscore,
+        CASE WHEN stddev_aov > 0 THEN (avg_order_value - avg_aov) / stddev_aov ELSE 0.0 END AS aov_zscore,
+        q3_revenue + 1.5 * (q3_revenue - q1_revenue) AS revenue_upper_fence,
+        q1_revenue - 1.5 * (q3_revenue - q1_revenue) AS revenue_lower_fence,
+        CASE WHEN prev_revenue IS NULL OR total_revenue IS NULL THEN NULL
+             WHEN prev_revenue = 0 THEN CASE WHEN total_revenue > 0 THEN 'inf'::DOUBLE
+                                             WHEN total_revenue < 0 THEN '-inf'::DOUBLE END
+             ELSE (total_revenue / prev_revenue - 1) * 100 END AS revenue_mom_change,
+        CASE WHEN prev_orders IS NULL THEN NULL
+             WHEN prev_orders = 0 THEN CASE WHEN order_count > 0 THEN 'inf'::DOUBLE END
+             ELSE (order_count::DOUBLE / prev_orders - 1) * 100 END AS orders_mom_change,
+        order_count * avg_aov AS expected_revenue,
+        100.0 * fulfilled_orders / order_count AS fulfillment_rate
+    FROM j
+),
+d AS (
+    SELECT z.*,
+        CASE WHEN expected_revenue IS NULL OR total_revenue IS NULL THEN NULL
+             WHEN expected_revenue = 0 THEN CASE WHEN total_revenue > 0 THEN 'inf'::DOUBLE
+                                                 WHEN total_revenue < 0 THEN '-inf'::DOUBLE END
+             ELSE (total_revenue - expected_revenue) / expected_revenue * 100 END AS revenue_deviation_pct
+    FROM z
+),
+f AS (
+    SELECT d.*,
+        CASE WHEN total_revenue > revenue_upper_fence OR total_revenue < revenue_lower_fence THEN 1 ELSE 0 END
+            AS revenue_iqr_outlier,
+        COALESCE(abs(revenue_mom_change) > 30, false) AS revenue_spike,
+        COALESCE(abs(orders_mom_change) > 30, false) AS orders_spike,
+        COALESCE(abs(revenue_deviation_pct) > 20, false) AS correlation_breakdown,
+        COALESCE(fulfillment_rate < avg_fulfillment_rate - 2 * stddev_fulfillment_rate
+                 OR fulfillment_rate > avg_fulfillment_rate + 2 * stddev_fulfillment_rate, false)
+            AS fulfillment_anomaly,
+        COALESCE(abs(revenue_zscore) > 2, false) AS revenue_anomaly,
+        COALESCE(abs(orders_zscore) > 2, false) AS orders_anomaly,
+        COALESCE(abs(customers_zscore) > 2, false) AS customers_anomaly,
+        COALESCE(abs(aov_zscore) > 2, false) AS aov_anomaly,
+        CASE WHEN revenue_zscore IS NOT NULL THEN least(greatest(abs(revenue_zscore) * 20, 0), 100) * 0.3 END
+            AS revenue_component,
+        CASE WHEN orders_zscore IS NOT NULL THEN least(greatest(abs(orders_zscore) * 20, 0), 100) * 0.2 END
+            AS orders_component,
+        CASE WHEN customers_zscore IS NOT NULL THEN least(greatest(abs(customers_zscore) * 20, 0), 100) * 0.15 END
+            AS customers_component,
+        CASE WHEN aov_zscore IS NOT NULL THEN least(greatest(abs(aov_zscore) * 20, 0), 100) * 0.1 END
+            AS aov_component,
+        CASE WHEN revenue_mom_change IS NOT NULL THEN least(greatest(abs(revenue_mom_change) / 3, 0), 100) * 0.15 END
+            AS mom_component,
+        CASE WHEN revenue_deviation_pct IS NOT NULL
+             THEN least(greatest(abs(revenue_deviation_pct) / 2, 0), 100) * 0.1 END AS deviation_component
+    FROM d
+),
+s AS (
+    SELECT f.*, revenue_component + orders_component + customers_component + aov_component + mom_component
+                + deviation_component AS anomaly_score
+    FROM f
+),
+r AS (
+    SELECT s.*,
+        CASE WHEN anomaly_score <= 25 THEN 'Normal' WHEN anomaly_score <= 50 THEN 'Minor'
+             WHEN anomaly_score <= 75 THEN 'Moderate' WHEN anomaly_score > 75 THEN 'Severe' END AS anomaly_severity,
+        concat_ws(', ',
+            CASE WHEN revenue_anomaly THEN CASE WHEN revenue_zscore > 0 THEN 'Revenue spike' ELSE 'Revenue drop' END
+                 || ' (Z=' || format('{:.1f}', revenue_zscore) || ')' END,
+            CASE WHEN orders_anomaly THEN CASE WHEN orders_zscore > 0 THEN 'Order volume spike'
+                 ELSE 'Order volume drop' END || ' (Z=' || format('{:.1f}', orders_zscore) || ')' END,
+            CASE WHEN customers_anomaly THEN CASE WHEN customers_zscore > 0 THEN 'Customer count increase'
+                 ELSE 'Customer count decrease' END END,
+            CASE WHEN aov_anomaly THEN 'AOV shift' END,
+            CASE WHEN revenue_spike AND revenue_mom_change IS NOT NULL
+                 THEN 'Revenue MoM: ' || format('{:.1f}', revenue_mom_change) || '%' END,
+            CASE WHEN correlation_breakdown THEN 'Rev-orders correlation breakdown' END,
+            CASE WHEN fulfillment_anomaly THEN 'Fulfillment rate anomaly' END) AS reasons
+    FROM s
+)
+SELECT month, country, country_key, region, order_count, unique_customers, total_revenue, avg_order_value,
+       fulfilled_orders, open_orders, orders_per_customer, avg_revenue, stddev_revenue, q1_revenue, q3_revenue,
+       avg_orders, stddev_orders, avg_customers, stddev_customers, avg_aov, stddev_aov, avg_fulfillment_rate,
+       stddev_fulfillment_rate, revenue_zscore, orders_zscore, customers_zscore, aov_zscore, revenue_upper_fence,
+       revenue_lower_fence, revenue_iqr_outlier, revenue_mom_change, orders_mom_change, revenue_spike,
+       orders_spike, expected_revenue, revenue_deviation_pct, correlation_breakdown, fulfillment_rate,
+       fulfillment_anomaly, revenue_anomaly, orders_anomaly, customers_anomaly, aov_anomaly, revenue_component,
+       orders_component, customers_component, aov_component, mom_component, deviation_component, anomaly_score,
+       anomaly_severity, CASE WHEN reasons = '' THEN 'None' ELSE reasons END AS anomaly_types,
+       """ + _ISO3_CASE + """ AS country_code
+FROM r
+"""
+
+
+def scored_panel_sql(select: str, tail: str = "") -> str:
+    """DuckDB SQL selecting ``select`` from the scored panel, then ``tail`` (WHERE, GROUP BY ...)."""
+    return f"WITH scored AS ({GEOGRAPHIC_ANOMALIES_SQL}) SELECT {select} FROM scored {tail}"
+
+
+# Hover text of each nation-month, in DuckDB's dialect.
+ANOMALY_DESCRIPTIONS_SQL = scored_panel_sql(
+    "month, country_key, '<b>' || country || '</b><br>Anomaly Score: ' "
+    "|| COALESCE(format('{:.1f}', anomaly_score), 'n/a') || '/100<br>Severity: ' "
+    "|| COALESCE(anomaly_severity, 'n/a') || '<br><br>Revenue: $' "
+    "|| COALESCE(format('{:,.0f}', total_revenue), 'nan') "
+    "|| '<br>Revenue Z-Score: ' || COALESCE(format('{:.2f}', revenue_zscore), 'nan') || '<br>Orders: ' "
+    "|| format('{:,}', order_count) || '<br>Customers: ' || format('{:,}', unique_customers) || '<br>' "
+    "|| CASE WHEN revenue_mom_change IS NOT NULL THEN 'MoM Revenue Change: ' "
+    "|| format('{:.1f}', revenue_mom_change) || '%<br>' ELSE '' END || '<br><b>Anomalies:</b> ' "
+    "|| anomaly_types AS hover_text")
+COUNTRY_ZSCORES_SQL = scored_panel_sql(
+    "month, country_key, revenue_zscore, orders_zscore, customers_zscore, aov_zscore, revenue_anomaly, "
+    "orders_anomaly, customers_anomaly, aov_anomaly")
+REVENUE_IQR_OUTLIERS_SQL = scored_panel_sql(
+    "month, country_key, total_revenue, q1_revenue, q3_revenue, revenue_upper_fence, revenue_lower_fence, "
+    "revenue_iqr_outlier")
+COUNTRY_MOM_CHANGES_SQL = scored_panel_sql(
+    "month, country_key, revenue_mom_change, orders_mom_change, revenue_spike, orders_spike")
+EXPECTED_REVENUE_DEVIATION_SQL = scored_panel_sql(
+    "month, country_key, expected_revenue, revenue_deviation_pct, correlation_breakdown")
+FULFILLMENT_RATE_ANOMALIES_SQL = scored_panel_sql(
+    "month, country_key, fulfillment_rate, avg_fulfillment_rate, stddev_fulfillment_rate, fulfillment_anomaly")
+ANOMALY_SCORES_SQL = scored_panel_sql(
+    "month, country_key, country, total_revenue, revenue_component, orders_component, customers_component, "
+    "aov_component, mom_component, deviation_component, anomaly_score, anomaly_severity")
+ANOMALY_REASONS_SQL = scored_panel_sql("month, country_key, anomaly_types")
+UNMAPPED_COUNTRIES_SQL = scored_panel_sql("DISTINCT country", "WHERE country_code IS NULL")
+MONTH_INDEX_SQL = scored_panel_sql(
+    "month, CAST(ROW_NUMBER() OVER (ORDER BY month) - 1 AS INTEGER) AS month_index, "
+    "strftime(month, '%B %Y') AS label, month = MAX(month) OVER () AS is_default",
+    "GROUP BY month")
+# The ISO code of every nation by exact name, in DuckDB's dialect.
+COUNTRY_CODES_SQL = ("SELECT n_nationkey AS country_key, n_name AS country, "
+                     + _ISO3_CASE.replace("CASE country", "CASE n_name") + " AS country_code FROM geo_nations")
+
 
 def _tables(spark: SparkSession, location: str) -> Tables:
     return Tables(spark, location)

@@ -69,6 +69,46 @@ FROM order_lines l JOIN sales_orders o ON l.l_orderkey = o.o_orderkey
 LINE_COLUMNS = ("l_orderkey", "l_linenumber", "l_partkey", "l_extendedprice")
 
 
+def product_sql(select: str, tail: str = "") -> str:
+    """DuckDB SQL selecting ``select`` from the default product report, then ``tail``."""
+    return f"WITH product AS ({PRODUCT_REVENUE_BY_COUNTRY_SQL}) SELECT {select} FROM product {tail}"
+
+
+# World revenue per month and type, in DuckDB's dialect.
+PRODUCT_MIX_SQL = product_sql(
+    "month, product_type, SUM(revenue) AS revenue",
+    "WHERE country = 'World' AND product_type IS NOT NULL GROUP BY 1, 2")
+# Each type's share of World monthly revenue, in DuckDB's dialect.
+PRODUCT_MIX_SHARE_SQL = (
+    "SELECT month, product_type, revenue, "
+    "CASE WHEN SUM(revenue) OVER (PARTITION BY month) <> 0 "
+    "THEN revenue / SUM(revenue) OVER (PARTITION BY month) * 100 END AS revenue_pct "
+    f"FROM ({PRODUCT_MIX_SQL})")
+# Revenue by month, country and type for browsing, in DuckDB's dialect.
+PRODUCT_EXPLORER_SQL = (
+    "SELECT CAST(ROW_NUMBER() OVER (ORDER BY month DESC, country, product_type) AS INTEGER) AS position, "
+    "month, country, product_type, revenue FROM ("
+    + product_sql("month, country, product_type, SUM(revenue) AS revenue",
+                  "WHERE product_type IS NOT NULL GROUP BY 1, 2, 3") + ")")
+# Country options with World first, in DuckDB's dialect.
+COUNTRY_CHOICES_SQL = (
+    "SELECT CAST(ROW_NUMBER() OVER (ORDER BY country <> 'World', country) AS INTEGER) AS position, country "
+    f"FROM ({product_sql('DISTINCT country')})")
+# Sorted distinct product types, in DuckDB's dialect.
+PRODUCT_TYPE_CHOICES_SQL = (
+    "SELECT CAST(ROW_NUMBER() OVER (ORDER BY product_type) AS INTEGER) AS position, product_type "
+    f"FROM ({product_sql('DISTINCT product_type', 'WHERE product_type IS NOT NULL')})")
+# Size and span of the product report, in DuckDB's dialect.
+REPORT_PROFILE_SQL = product_sql(
+    "CAST(COUNT(*) AS BIGINT) AS row_count, CAST(COUNT(DISTINCT country) AS BIGINT) AS country_count, "
+    "CAST(COUNT(DISTINCT product_type) AS BIGINT) AS product_type_count, MIN(month) AS first_month, "
+    "MAX(month) AS last_month")
+# Each part's type and its last word, in DuckDB's dialect.
+PRODUCT_TYPE_SHORT_SQL = (
+    r"SELECT p_partkey, p_type, NULLIF(regexp_extract(p_type, '([^\s\p{Z}]+)[\s\p{Z}]*$', 1), '') "
+    "AS product_type FROM catalog_parts")
+
+
 def part_types(t: Tables) -> DataFrame:
     """``p_partkey, p_type, product_type``: each part's type cut to its last word."""
     return t.parts.select("p_partkey", "p_type", last_token("p_type").alias("product_type"))

@@ -98,6 +98,42 @@ WHERE o_orderdate >= TIMESTAMP '1995-01-01 00:00:00' AND o_orderdate < TIMESTAMP
 """
 
 TREND_COLUMNS = schemas.REVENUE_TREND.fieldNames()
+
+
+def trend_sql(select: str, tail: str = "") -> str:
+    """DuckDB SQL selecting ``select`` from the default revenue trend, then ``tail``."""
+    return f"WITH trend AS ({REVENUE_TREND_SQL}) SELECT {select} FROM trend {tail}"
+
+
+# The trend for browsing, newest month first, in DuckDB's dialect.
+TREND_EXPLORER_SQL = trend_sql(
+    "CAST(ROW_NUMBER() OVER (ORDER BY month DESC) AS INTEGER) AS position, month, revenue, order_count, "
+    "unique_customers, revenue_ma3, mom_growth_pct")
+# The first three months of the trend, in DuckDB's dialect.
+TREND_PREVIEW_SQL = trend_sql(
+    "CAST(ROW_NUMBER() OVER (ORDER BY month) AS INTEGER) AS position, *", "QUALIFY position <= 3")
+# The whole trend with the moving average hidden on the first two months, in DuckDB's dialect.
+TREND_VIEW_SQL = trend_sql(
+    "month, revenue, order_count, unique_customers, "
+    "CASE WHEN ROW_NUMBER() OVER (ORDER BY month) > 2 THEN revenue_ma3 END AS revenue_ma3, "
+    "prev_month_revenue, mom_growth_pct")
+# Headline figures of the whole trend, in DuckDB's dialect.
+KPI_SUMMARY_SQL = trend_sql(
+    "SUM(revenue) AS total_revenue, CAST(SUM(order_count) AS BIGINT) AS total_orders, "
+    "AVG(revenue) AS avg_monthly_revenue, AVG(mom_growth_pct) AS avg_mom_growth, "
+    "COUNT(mom_growth_pct) > 0 AS has_growth, MIN(month) AS first_month, MAX(month) AS last_month, "
+    "strftime(MIN(month), '%b %Y') || ' - ' || strftime(MAX(month), '%b %Y') AS period_label",
+    "HAVING COUNT(*) > 0")
+# Revenue and growth labels per month, in DuckDB's dialect.
+REVENUE_LABELS_SQL = trend_sql(
+    "month, CASE WHEN revenue >= 1e9 THEN '$' || format('{:.2f}', revenue / 1e9) || 'B' "
+    "WHEN revenue >= 1e6 THEN '$' || format('{:.1f}', revenue / 1e6) || 'M' "
+    "WHEN revenue IS NOT NULL THEN '$' || format('{:,.0f}', revenue) END AS revenue_label, "
+    "format('{:.1f}', mom_growth_pct) || '%' AS growth_label")
+# The trend projected to the requested columns that exist, in DuckDB's dialect.
+TREND_COLUMNS_SQL = trend_sql("month, revenue, order_count, unique_customers, revenue_ma3, mom_growth_pct")
+# Every stored order row, in DuckDB's dialect.
+TABLE_SCAN_SQL = "SELECT * FROM sales_orders"
 BROWSE_COLUMNS = ("month", "revenue", "order_count", "unique_customers", "revenue_ma3", "mom_growth_pct")
 
 

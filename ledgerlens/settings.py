@@ -51,13 +51,15 @@ WORLD = "World"
 class Component:
     """One weighted term of the anomaly score.
 
-    ``source`` is the detector column, ``factor`` multiplies its absolute value
-    before clipping to [0, 100], and ``weight`` scales the clipped value.
+    ``source`` is the detector column; its absolute value is multiplied by
+    ``multiplier`` and divided by ``divisor``, clipped to [0, 100], and
+    scaled by ``weight``.
     """
 
     name: str
     source: str
-    factor: float
+    multiplier: float
+    divisor: float
     weight: float
 
 
@@ -77,12 +79,12 @@ class ScoringSpec:
     severity_edges: tuple[float, float, float] = (25.0, 50.0, 75.0)
     components: tuple[Component, ...] = field(
         default_factory=lambda: (
-            Component("revenue_component", "revenue_zscore", 20.0, 0.30),
-            Component("orders_component", "orders_zscore", 20.0, 0.20),
-            Component("customers_component", "customers_zscore", 20.0, 0.15),
-            Component("aov_component", "aov_zscore", 20.0, 0.10),
-            Component("mom_component", "revenue_mom_change", 1.0 / 3.0, 0.15),
-            Component("deviation_component", "revenue_deviation_pct", 0.5, 0.10),
+            Component("revenue_component", "revenue_zscore", 20.0, 1.0, 0.30),
+            Component("orders_component", "orders_zscore", 20.0, 1.0, 0.20),
+            Component("customers_component", "customers_zscore", 20.0, 1.0, 0.15),
+            Component("aov_component", "aov_zscore", 20.0, 1.0, 0.10),
+            Component("mom_component", "revenue_mom_change", 1.0, 3.0, 0.15),
+            Component("deviation_component", "revenue_deviation_pct", 1.0, 2.0, 0.10),
         )
     )
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerlens.plans import geography, products, trend
+from ledgerlens.plans import alerts, geography, products, trend
 from ledgerlens.streaming import orders as streams
 from tests.conftest import assert_same_rows, duck
 
@@ -45,3 +45,57 @@ def test_query_matches_duckdb(spark, request, where, name, query, sql, keys):
     expected = duck(sql, location)
     assert len(actual) > 0
     assert_same_rows(actual, expected, keys)
+
+
+VIEW_CASES = [
+    ("geographic_anomalies", geography.geographic_anomalies, geography.GEOGRAPHIC_ANOMALIES_SQL,
+     ["month", "country_key"]),
+    ("country_zscores", geography.country_zscores, geography.COUNTRY_ZSCORES_SQL, ["month", "country_key"]),
+    ("revenue_iqr_outliers", geography.revenue_iqr_outliers, geography.REVENUE_IQR_OUTLIERS_SQL,
+     ["month", "country_key"]),
+    ("country_mom_changes", geography.country_mom_changes, geography.COUNTRY_MOM_CHANGES_SQL,
+     ["month", "country_key"]),
+    ("expected_revenue_deviation", geography.expected_revenue_deviation,
+     geography.EXPECTED_REVENUE_DEVIATION_SQL, ["month", "country_key"]),
+    ("fulfillment_rate_anomalies", geography.fulfillment_rate_anomalies,
+     geography.FULFILLMENT_RATE_ANOMALIES_SQL, ["month", "country_key"]),
+    ("anomaly_scores", geography.anomaly_scores, geography.ANOMALY_SCORES_SQL, ["month", "country_key"]),
+    ("anomaly_reasons", geography.anomaly_reasons, geography.ANOMALY_REASONS_SQL, ["month", "country_key"]),
+    ("anomaly_descriptions", geography.anomaly_descriptions, geography.ANOMALY_DESCRIPTIONS_SQL,
+     ["month", "country_key"]),
+    ("unmapped_countries", geography.unmapped_countries, geography.UNMAPPED_COUNTRIES_SQL, ["country"]),
+    ("month_index", geography.month_index, geography.MONTH_INDEX_SQL, ["month"]),
+    ("country_codes", geography.country_codes, geography.COUNTRY_CODES_SQL, ["country_key"]),
+    ("severity_counts", alerts.severity_counts, alerts.SEVERITY_COUNTS_SQL, ["month"]),
+    ("top_anomaly", alerts.top_anomaly, alerts.TOP_ANOMALY_SQL, ["month", "rank"]),
+    ("latest_month_scores", alerts.latest_month_scores, alerts.LATEST_MONTH_SCORES_SQL, ["country_key"]),
+    ("alert_candidates", alerts.alert_candidates, alerts.ALERT_CANDIDATES_SQL, ["country_key"]),
+    ("alert_digest", alerts.alert_digest, alerts.ALERT_DIGEST_SQL, ["month"]),
+    ("alert_payload", alerts.alert_payload, alerts.ALERT_PAYLOAD_SQL, ["month"]),
+    ("severe_alert_check", alerts.severe_alert_check, alerts.SEVERE_ALERT_CHECK_SQL, ["month"]),
+    ("anomaly_explorer", alerts.anomaly_explorer, alerts.ANOMALY_EXPLORER_SQL, ["position"]),
+    ("anomaly_map_data", alerts.anomaly_map_data, alerts.ANOMALY_MAP_DATA_SQL, ["country_key"]),
+    ("trend_explorer", trend.trend_explorer, trend.TREND_EXPLORER_SQL, ["position"]),
+    ("trend_preview", trend.trend_preview, trend.TREND_PREVIEW_SQL, ["position"]),
+    ("trend_view", trend.trend_view, trend.TREND_VIEW_SQL, ["month"]),
+    ("kpi_summary", trend.kpi_summary, trend.KPI_SUMMARY_SQL, None),
+    ("revenue_labels", trend.revenue_labels, trend.REVENUE_LABELS_SQL, ["month"]),
+    ("select_existing", trend.trend_columns, trend.TREND_COLUMNS_SQL, ["month"]),
+    ("table_scan", trend.table_scan_orders, trend.TABLE_SCAN_SQL, None),
+    ("product_mix", products.product_mix, products.PRODUCT_MIX_SQL, ["month", "product_type"]),
+    ("product_mix_share", products.product_mix_share, products.PRODUCT_MIX_SHARE_SQL, ["month", "product_type"]),
+    ("product_explorer", products.product_explorer, products.PRODUCT_EXPLORER_SQL, ["position"]),
+    ("country_choices", products.country_choices, products.COUNTRY_CHOICES_SQL, ["position"]),
+    ("product_type_choices", products.product_type_choices, products.PRODUCT_TYPE_CHOICES_SQL, ["position"]),
+    ("report_profile", products.report_profile, products.REPORT_PROFILE_SQL, None),
+    ("product_type_short", products.product_type_short, products.PRODUCT_TYPE_SHORT_SQL, ["p_partkey"]),
+]
+
+
+@pytest.mark.parametrize("where", ["sf01", "odd"])
+@pytest.mark.parametrize("name,query,sql,keys", VIEW_CASES, ids=[c[0] for c in VIEW_CASES])
+def test_view_matches_duckdb(spark, request, where, name, query, sql, keys):
+    location = request.getfixturevalue(where)
+    actual = query(spark, location).toPandas()
+    expected = duck(sql, location)
+    assert_same_rows(actual, expected, keys)
