@@ -7,13 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlens.plans import schemas
 from ledgerlens.plans.alerts import outbox_path, run_alert_check
 from ledgerlens.plans.common import report_dir
-from ledgerlens.plans.geography import compute_scored_panel
-from ledgerlens.plans.products import compute_product_revenue
-from ledgerlens.plans.trend import compute_revenue_trend
+from ledgerlens.plans.geography import COUNTRY_MONTH_METRICS_SQL, compute_scored_panel
+from ledgerlens.plans.products import PRODUCT_REVENUE_BY_COUNTRY_SQL, compute_product_revenue
+from ledgerlens.plans.trend import REVENUE_TREND_SQL, compute_revenue_trend
 from ledgerlens.settings import DEFAULT_END, DEFAULT_SPEC, DEFAULT_START, ScoringSpec
 from ledgerlens.sources.files import load_report, save_report
 from ledgerlens.sources.tables import Tables
 
+# Rows written per report by the monthly refresh, in DuckDB's dialect.
+MONTHLY_REFRESH_SQL = (
+    f"SELECT 'revenue_trend' AS report, CAST(COUNT(*) AS BIGINT) AS row_count FROM ({REVENUE_TREND_SQL}) "
+    f"UNION ALL SELECT 'product_revenue_by_country', COUNT(*) FROM ({PRODUCT_REVENUE_BY_COUNTRY_SQL}) "
+    f"UNION ALL SELECT 'geographic_anomalies', COUNT(*) FROM ({COUNTRY_MONTH_METRICS_SQL})")
+
 REFRESHED = (
     ("revenue_trend", schemas.REVENUE_TREND),
     ("product_revenue_by_country", schemas.PRODUCT_REVENUE),

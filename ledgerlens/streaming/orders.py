@@ -26,6 +26,7 @@ from ledgerlens.functions.dates import month_bucket
 from ledgerlens.functions.numbers import money_sum, safe_ratio
 from ledgerlens.operators.joins import buyer_geography
 from ledgerlens.operators.relational import date_range_filter
+from ledgerlens.plans.trend import trend_sql
 from ledgerlens.session import job_dir
 from ledgerlens.settings import DEFAULT_END, DEFAULT_START
 from ledgerlens.sources.files import path_missing
@@ -91,6 +92,9 @@ def _read_partials(spark: SparkSession, partials: str, schema: str) -> DataFrame
         return spark.createDataFrame([], schema)
 
 
+# Monthly totals the stream converges to, in DuckDB's dialect.
+REVENUE_TREND_STREAM_SQL = trend_sql("month, revenue, order_count, unique_customers")
+
 _PARTIAL_SUMS = ("revenue decimal(28,2), order_count bigint, n_priced bigint, fulfilled_orders bigint, "
                  "open_orders bigint, unique_customers bigint")
 

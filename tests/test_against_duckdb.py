@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerlens.plans import alerts, geography, products, trend
+from ledgerlens.plans import alerts, geography, products, refresh, trend
 from ledgerlens.streaming import orders as streams
 from tests.conftest import assert_same_rows, duck
 
@@ -30,8 +30,8 @@ CASES = [
      ["l_orderkey", "l_linenumber"]),
     ("sales_line_product", products.sales_line_product, products.SALES_LINE_PRODUCT_SQL,
      ["l_orderkey", "l_linenumber"]),
-    ("revenue_trend_stream", streams.revenue_trend_stream,
-     "SELECT month, revenue, order_count, unique_customers FROM (" + trend.REVENUE_TREND_SQL + ")", ["month"]),
+    ("revenue_trend_stream", streams.revenue_trend_stream, streams.REVENUE_TREND_STREAM_SQL, ["month"]),
+    ("monthly_refresh", refresh.monthly_refresh, refresh.MONTHLY_REFRESH_SQL, ["report"]),
     ("country_metrics_stream", streams.country_metrics_stream, geography.COUNTRY_MONTH_METRICS_SQL,
      ["month", "country_key"]),
 ]
