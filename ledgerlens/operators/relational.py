@@ -7,7 +7,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.dates import shift_months, timestamp_literal
+from ledgerlens.functions.dates import period_label, shift_months, timestamp_literal
 from ledgerlens.settings import DEFAULT_END, DEFAULT_START, TRAILING_RANGES
 
 
@@ -101,3 +101,63 @@ def with_position(df: DataFrame, *order: Column, name: str = "position") -> Data
     dimensions (months, countries, types), never on raw fact rows.
     """
     return df.withColumn(name, F.row_number().over(Window.orderBy(*order)))
+
+
+def sort_rows(df: DataFrame, keys: Sequence[str], ascending: Sequence[bool]) -> DataFrame:
+    """Sort by several keys with mixed directions, NULLs last in both directions."""
+    order = [F.col(k).asc_nulls_last() if up else F.col(k).desc_nulls_last() for k, up in zip(keys, ascending)]
+    return df.orderBy(*order)
+
+
+def preview(df: DataFrame, order: Sequence[Column], n: int) -> DataFrame:
+    """The first ``n`` rows in the given order (a distributed top-k, not a full sort)."""
+    return df.orderBy(*order).limit(n)
+
+
+def top_n(df: DataFrame, value: str, tiebreak: str, n: int = 100) -> DataFrame:
+    """The ``n`` rows with the largest ``value`` (NULL last), ties to the smaller ``tiebreak``.
+
+    Each partition keeps its own best ``n`` before the merge, so this never
+    sorts the whole input.
+    """
+    return preview(df, [F.col(value).desc_nulls_last(), F.col(tiebreak).asc()], n)
+
+
+def distinct_values(df: DataFrame, column: str, name: str = "position") -> DataFrame:
+    """The sorted non-NULL domain of ``column``, numbered from 1 (binary string order)."""
+    values = df.select(column).where(F.col(column).isNotNull()).distinct()
+    return with_position(values, F.col(column), name=name).select(name, column)
+
+
+def pinned_values(df: DataFrame, column: str, first: str, name: str = "position") -> DataFrame:
+    """The distinct values of ``column`` numbered from 1, with ``first`` (when present) pinned to 1."""
+    values = df.select(column).distinct()
+    return with_position(values, F.col(column) != F.lit(first), F.col(column), name=name).select(name, column)
+
+
+def period_index(df: DataFrame, column: str = "month") -> DataFrame:
+    """Distinct periods with a zero-based index, a ``July 1998`` label and the latest as default."""
+    periods = df.select(column).distinct()
+    latest = periods.select(F.max(column)).scalar()
+    indexed = with_position(periods, F.col(column), name="__position")
+    return indexed.select(
+        column,
+        (F.col("__position") - 1).cast("int").alias("month_index"),
+        period_label(column).alias("label"),
+        (F.col(column) == latest).alias("is_default"),
+    )
+
+
+def table_profile(df: DataFrame, dims: Sequence[str], date_column: str) -> DataFrame:
+    """One row: row count, distinct non-NULL count of each dimension, first and last date."""
+    return df.agg(
+        F.count(F.lit(1)).alias("row_count"),
+        *[F.count_distinct(d).alias(f"{d}_count") for d in dims],
+        F.min(date_column).alias(f"first_{date_column}"),
+        F.max(date_column).alias(f"last_{date_column}"),
+    )
+
+
+def union_subtotal(detail: DataFrame, subtotal: DataFrame) -> DataFrame:
+    """Detail rows followed by subtotal rows with the same columns (``UNION ALL`` by name)."""
+    return detail.unionByName(subtotal)

@@ -42,3 +42,18 @@ def mask_warmup(df: DataFrame, value: str, order: str, n: int = 2) -> DataFrame:
     """Set ``value`` to NULL on the first ``n`` rows by ``order`` (one partition; bounded input)."""
     rn = F.row_number().over(Window.orderBy(order))
     return df.withColumn(value, F.when(rn > n, F.col(value)))
+
+
+def rank_by(df: DataFrame, value: str, tiebreak: str, out: str = "rank") -> DataFrame:
+    """Descending rank from 1 by ``value`` (NULL last), ties to the smaller ``tiebreak``.
+
+    One partition: apply to a bounded result such as a top-n.
+    """
+    w = Window.orderBy(F.col(value).desc_nulls_last(), F.col(tiebreak).asc())
+    return df.withColumn(out, F.row_number().over(w).cast("int"))
+
+
+def cumulative_share(df: DataFrame, value: str, order: str, total: Column, out: str) -> DataFrame:
+    """Running sum of ``value`` in ``order`` as a percentage of ``total`` (one partition; bounded input)."""
+    running = F.sum(value).over(Window.orderBy(order).rowsBetween(Window.unboundedPreceding, 0))
+    return df.withColumn(out, F.try_divide(running, total) * F.lit(100.0))

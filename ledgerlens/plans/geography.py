@@ -11,10 +11,10 @@ from __future__ import annotations
 import logging
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.dates import month_bucket, period_label
+from ledgerlens.functions.dates import month_bucket
 from ledgerlens.functions.numbers import safe_ratio
 from ledgerlens.operators.aggregates import (
     entity_period_panel, orders_by_buyer, shares_in_bounded_table,
@@ -25,7 +25,8 @@ from ledgerlens.operators.anomaly import (
 from ledgerlens.operators.joins import (
     buyer_geography, lookup_codes, skew_aware_join, unmapped_keys,
 )
-from ledgerlens.operators.relational import date_range_filter, distinct_orders, with_position
+from ledgerlens.operators.relational import date_range_filter, distinct_orders, period_index, top_n
+from ledgerlens.operators.windows import cumulative_share, rank_by
 from ledgerlens.plans import schemas
 from ledgerlens.plans.common import orders_for_reports, report_dir, save_and_reload
 from ledgerlens.session import job_dir
@@ -431,15 +432,7 @@ def unmapped_countries(spark: SparkSession, location: str) -> DataFrame:
 
 def month_index(spark: SparkSession, location: str) -> DataFrame:
     """Distinct panel months with a zero-based index, a display label and the default choice."""
-    months = compute_country_panel(_tables(spark, location)).select("month").distinct()
-    latest = months.select(F.max("month")).scalar()
-    indexed = with_position(months, F.col("month"), name="position")
-    return indexed.select(
-        "month",
-        (F.col("position") - 1).cast("int").alias("month_index"),
-        period_label("month").alias("label"),
-        (F.col("month") == latest).alias("is_default"),
-    )
+    return period_index(compute_country_panel(_tables(spark, location)), "month")
 
 
 def compute_geographic_revenue(t: Tables, start=DEFAULT_START, end=None) -> DataFrame:
@@ -519,16 +512,11 @@ def compute_top_customers(t: Tables, n: int = 100, start=DEFAULT_START, end=None
         F.to_date("last_order").alias("last_order_date"),
     )
     grand_total = buyers.select(F.sum("total_revenue")).scalar()
-    order = (F.col("total_revenue").desc_nulls_last(), F.col("customer_id").asc())
-    top = buyers.orderBy(*order).limit(n)
-    w = Window.orderBy(*order)
-    ranked = top.withColumns({
-        "revenue_rank": F.row_number().over(w).cast("int"),
-        "running": F.sum("total_revenue").over(w.rowsBetween(Window.unboundedPreceding, 0)),
-    })
+    ranked = rank_by(top_n(buyers, "total_revenue", "customer_id", n), "total_revenue", "customer_id",
+                     "revenue_rank")
+    ranked = cumulative_share(ranked, "total_revenue", "revenue_rank", grand_total, "cumulative_revenue_pct")
     return ranked.withColumns({
         "avg_order_value": safe_ratio("total_revenue", "order_count"),
-        "cumulative_revenue_pct": safe_ratio(F.col("running"), grand_total, 100.0),
         "revenue_contribution_pct": safe_ratio(F.col("total_revenue"), grand_total, 100.0),
     }).select(*schemas.TOP_CUSTOMERS.fieldNames())
 

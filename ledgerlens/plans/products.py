@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.numbers import money_sum
 from ledgerlens.functions.text import last_token
 from ledgerlens.operators.joins import buyer_geography, skew_aware_join
-from ledgerlens.operators.relational import distinct_lines, distinct_orders, member_filter, with_position
+from ledgerlens.operators.relational import (
+    distinct_lines, distinct_orders, distinct_values, member_filter, pinned_values, table_profile, with_position,
+)
 from ledgerlens.operators.windows import share_within_group
 from ledgerlens.plans import schemas
 from ledgerlens.plans.common import orders_for_reports, report_dir, save_and_reload
@@ -188,26 +190,17 @@ def product_explorer(spark: SparkSession, location: str) -> DataFrame:
 
 def country_choices(spark: SparkSession, location: str) -> DataFrame:
     """Country options of the product views, World first, then in binary order."""
-    countries = _product(spark, location).select("country").distinct()
-    ordered = with_position(countries, (F.col("country") != F.lit(WORLD)), F.col("country"))
-    return ordered.select("position", "country")
+    return pinned_values(_product(spark, location), "country", WORLD)
 
 
 def product_type_choices(spark: SparkSession, location: str) -> DataFrame:
     """Sorted distinct product types of the product report."""
-    types = _product(spark, location).where(F.col("product_type").isNotNull()).select("product_type").distinct()
-    return with_position(types, F.col("product_type")).select("position", "product_type")
+    return distinct_values(_product(spark, location), "product_type")
 
 
 def report_profile(spark: SparkSession, location: str) -> DataFrame:
     """Rows, distinct countries and types, and first and last month of the product report."""
-    return _product(spark, location).agg(
-        F.count(F.lit(1)).alias("row_count"),
-        F.count_distinct("country").alias("country_count"),
-        F.count_distinct("product_type").alias("product_type_count"),
-        F.min("month").alias("first_month"),
-        F.max("month").alias("last_month"),
-    )
+    return table_profile(_product(spark, location), ["country", "product_type"], "month")
 
 
 def sales_line_country(spark: SparkSession, location: str) -> DataFrame:

@@ -15,7 +15,7 @@ from ledgerlens.functions.dates import period_label
 from ledgerlens.functions.numbers import currency_label, fixed_decimals, money_sum, safe_ratio
 from ledgerlens.operators.aggregates import monthly_totals
 from ledgerlens.operators.relational import (
-    date_range_filter, select_existing, trailing_range, with_position,
+    date_range_filter, preview, select_existing, trailing_range, with_position,
 )
 from ledgerlens.operators.windows import growth_pct, mask_warmup, moving_average, previous_value
 from ledgerlens.plans import schemas
@@ -198,8 +198,8 @@ def trend_explorer(spark: SparkSession, location: str) -> DataFrame:
 
 def trend_preview(spark: SparkSession, location: str, n: int = 3) -> DataFrame:
     """The first ``n`` months of the trend, numbered in month order."""
-    trend = compute_revenue_trend(Tables(spark, location)).orderBy("month").limit(n)
-    return with_position(trend, F.col("month")).select("position", *TREND_COLUMNS)
+    first = preview(compute_revenue_trend(Tables(spark, location)), [F.col("month")], n)
+    return with_position(first, F.col("month")).select("position", *TREND_COLUMNS)
 
 
 def kpi_summary(spark: SparkSession, location: str, timerange: str = "All") -> DataFrame:
