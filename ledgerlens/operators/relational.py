@@ -36,15 +36,16 @@ def distinct_orders(orders: DataFrame) -> DataFrame:
     return orders.distinct()
 
 
-def distinct_lines(lines: DataFrame) -> DataFrame:
+def distinct_lines(lines: DataFrame, prepartitioned: bool = False) -> DataFrame:
     """One row per (order, line number), dropping repeated deliveries of a line.
 
-    Copies of a line are identical in every column. The lines are first
+    Copies of a line are identical in every column. The lines are
     hash-partitioned by order key alone, which already satisfies the
     de-duplication; a following join on the order key then reuses this
-    partitioning instead of shuffling the lines again.
+    partitioning instead of shuffling the lines again. Lines read from a
+    table bucketed by order key (``prepartitioned``) are not shuffled at all.
     """
-    return lines.repartition("l_orderkey").distinct()
+    return (lines if prepartitioned else lines.repartition("l_orderkey")).distinct()
 
 
 def select_existing(df: DataFrame, columns: Iterable[str]) -> DataFrame:

@@ -131,7 +131,7 @@ def compute_product_revenue(t: Tables, start=DEFAULT_START, end=DEFAULT_END) ->
     orders = orders_for_reports(t, start, end, ("o_orderkey", "o_custkey", "o_orderdate"))
     tagged = skew_aware_join(orders, buyer_geography(t.buyers, t.nations), "o_custkey", "c_custkey", how="left",
                              key_source=t.orders)
-    lines = distinct_lines(t.lines.select(*LINE_COLUMNS))
+    lines = distinct_lines(t.lines.select(*LINE_COLUMNS), t.prepartitioned)
     joined = lines.join(tagged.select("o_orderkey", "month", "n_name"),
                         F.col("l_orderkey") == F.col("o_orderkey"))
     sums = joined.groupingSets(

@@ -29,15 +29,19 @@ REFRESHED = (
 
 def monthly_refresh(spark: SparkSession, location: str, start=DEFAULT_START, end=DEFAULT_END,
                     spec: ScoringSpec = DEFAULT_SPEC, out_dir: str | None = None,
-                    outbox: str | None = None) -> DataFrame:
+                    outbox: str | None = None, catalog: str | None = None) -> DataFrame:
     """Recompute the trend, product and anomaly reports, save them, then check for alerts.
 
     Each report overwrites its earlier copy, so a rerun (also after a stop at
     any point) leaves the same three reports. The alert check reads the saved
     anomaly report and writes at most one outbox entry per month. Returns one
     row per saved report with the number of rows written.
+
+    ``catalog`` names a schema written by
+    :func:`ledgerlens.sources.layout.write_bucketed_tables`; the fact tables
+    are then read bucketed by order key and joined without shuffling them.
     """
-    t = Tables(spark, location)
+    t = Tables(spark, location, catalog)
     folder = report_dir(spark, location, out_dir)
     plans = {
         "revenue_trend": compute_revenue_trend(t, start, end),

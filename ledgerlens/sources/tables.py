@@ -93,13 +93,24 @@ def table_scan(spark: SparkSession, location: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """The six base tables under one location, each read on first use."""
+    """The six base tables, each read on first use.
 
-    def __init__(self, spark: SparkSession, location: str):
+    By default they are the Parquet files under ``location``. With
+    ``catalog`` set to a schema written by
+    :func:`ledgerlens.sources.layout.write_bucketed_tables`, they are that
+    schema's tables instead, and ``prepartitioned`` tells the plans that the
+    fact tables arrive hash-partitioned by order key.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, catalog: str | None = None):
         self.spark = spark
         self.location = location
+        self.catalog = catalog
+        self.prepartitioned = catalog is not None
 
     def table(self, name: str) -> DataFrame:
+        if self.catalog:
+            return self.spark.table(f"`{self.catalog}`.`{name}`").select(*TABLE_SCHEMAS[name].fieldNames())
         return table_scan(self.spark, self.location, name)
 
     @cached_property

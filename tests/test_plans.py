@@ -54,3 +54,18 @@ def test_skew_aware_join_matches_plain_join(spark):
         want = sorted(tuple(r) for r in fact.join(dim, F.col("k") == F.col("dk"), how).collect())
         assert got == want
     assert fact.count() == 1102
+
+
+def test_bucketed_layout_removes_fact_shuffles(spark, sf01, scratch):
+    from ledgerlens.sources.layout import write_bucketed_tables
+    write_bucketed_tables(spark, sf01, "ledgerlens_bucketed_test", scratch, 4)
+    bucketed = Tables(spark, sf01, catalog="ledgerlens_bucketed_test")
+    df = products.compute_product_revenue(bucketed)
+    plan = plan_text(df)
+    assert not re.findall(r"hashpartitioning\((l_orderkey|o_orderkey)", plan)
+    got = sorted((tuple(r) for r in df.collect()), key=repr)
+    want = sorted((tuple(r) for r in products.compute_product_revenue(Tables(spark, sf01)).collect()), key=repr)
+    assert got == want
+    panel = sorted((tuple(r) for r in geography.compute_country_panel(bucketed).collect()), key=repr)
+    assert panel == sorted((tuple(r) for r in geography.compute_country_panel(Tables(spark, sf01)).collect()),
+                           key=repr)
