@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.plans import schemas
-from ledgerlens.plans.alerts import outbox_path, run_alert_check
-from ledgerlens.plans.common import report_dir
+from ledgerlens.plans.alerts import run_alert_check
 from ledgerlens.plans.geography import COUNTRY_MONTH_METRICS_SQL, compute_scored_panel
 from ledgerlens.plans.products import PRODUCT_REVENUE_BY_COUNTRY_SQL, compute_product_revenue
 from ledgerlens.plans.trend import REVENUE_TREND_SQL, compute_revenue_trend
+from ledgerlens.session import job_dir
 from ledgerlens.settings import DEFAULT_END, DEFAULT_SPEC, DEFAULT_START, ScoringSpec
 from ledgerlens.sources.files import load_report, save_report
 from ledgerlens.sources.tables import Tables
@@ -33,7 +33,8 @@ def monthly_refresh(spark: SparkSession, location: str, start=DEFAULT_START, end
     """Recompute the trend, product and anomaly reports, save them, then check for alerts.
 
     Each report overwrites its earlier copy, so a rerun (also after a stop at
-    any point) leaves the same three reports. The alert check reads the saved
+    any point) leaves the same three reports. Reports and the outbox go to
+    ``out_dir`` (default: this job's folder in the shared directory). The alert check reads the saved
     anomaly report and writes at most one outbox entry per month. Returns one
     row per saved report with the number of rows written.
 
@@ -42,7 +43,7 @@ def monthly_refresh(spark: SparkSession, location: str, start=DEFAULT_START, end
     are then read bucketed by order key and joined without shuffling them.
     """
     t = Tables(spark, location, catalog)
-    folder = report_dir(spark, location, out_dir)
+    folder = out_dir or job_dir(spark, "refresh", location)
     plans = {
         "revenue_trend": compute_revenue_trend(t, start, end),
         "product_revenue_by_country": compute_product_revenue(t, start, end),
@@ -53,5 +54,5 @@ def monthly_refresh(spark: SparkSession, location: str, start=DEFAULT_START, end
         save_report(plans[name], f"{folder}/{name}")
         counts.append((name, load_report(spark, f"{folder}/{name}", schema).count()))
     saved_scores = load_report(spark, f"{folder}/geographic_anomalies", schemas.GEOGRAPHIC_ANOMALIES)
-    run_alert_check(saved_scores, outbox or outbox_path(spark, location))
+    run_alert_check(saved_scores, outbox or f"{folder}/outbox")
     return spark.createDataFrame(counts, "report string, row_count bigint")
