@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.plans import schemas
 from ledgerlens.plans.alerts import run_alert_check
+from ledgerlens.plans.common import stage_orders
 from ledgerlens.plans.geography import COUNTRY_MONTH_METRICS_SQL, compute_scored_panel
 from ledgerlens.plans.products import PRODUCT_REVENUE_BY_COUNTRY_SQL, compute_product_revenue
 from ledgerlens.plans.trend import REVENUE_TREND_SQL, compute_revenue_trend
@@ -36,7 +37,9 @@ def monthly_refresh(spark: SparkSession, location: str, start=DEFAULT_START, end
     any point) leaves the same three reports. Reports and the outbox go to
     ``out_dir`` (default: this job's folder in the shared directory). The alert check reads the saved
     anomaly report and writes at most one outbox entry per month. Returns one
-    row per saved report with the number of rows written.
+    row per saved report with the number of rows written. The orders are
+    de-duplicated once and written beside the reports; all three reports
+    read that table.
 
     ``catalog`` names a schema written by
     :func:`ledgerlens.sources.layout.write_bucketed_tables`; the fact tables
@@ -44,6 +47,7 @@ def monthly_refresh(spark: SparkSession, location: str, start=DEFAULT_START, end
     """
     t = Tables(spark, location, catalog)
     folder = out_dir or job_dir(spark, "refresh", location)
+    stage_orders(t, start, end, f"{folder}/staged_orders")
     plans = {
         "revenue_trend": compute_revenue_trend(t, start, end),
         "product_revenue_by_country": compute_product_revenue(t, start, end),

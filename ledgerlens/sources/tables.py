@@ -107,6 +107,7 @@ class Tables:
         self.location = location
         self.catalog = catalog
         self.prepartitioned = catalog is not None
+        self.staged_orders: dict[tuple[str, str], DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
         if self.catalog:
