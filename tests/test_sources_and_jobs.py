@@ -102,3 +102,29 @@ def test_stream_matches_batch_across_restarts(spark, sf01, scratch):
         assert got[month].revenue == pytest.approx(row.revenue, rel=1e-12)
     again = streams.revenue_trend_stream(spark, sf01, source=feed, state_dir=state).collect()
     assert {r.month: r.order_count for r in again} == {m: r.order_count for m, r in got.items()}
+
+
+def test_panel_stream_matches_batch_across_restarts(spark, odd, scratch):
+    """The nation panel kept by the stream equals the batch panel after each restart."""
+    source = f"{scratch}/feed"
+    orders = table_scan(spark, odd, "sales_orders").withColumn("part", F.monotonically_increasing_id() % 3)
+    for part in range(3):
+        (orders.where(F.col("part") == part).drop("part").coalesce(1).write.mode("overwrite")
+         .parquet(f"{source}/batch{part}"))
+    feed = f"{scratch}/incoming"
+    os.makedirs(feed)
+    state = f"{scratch}/state"
+    for part in range(3):
+        for f in glob.glob(f"{source}/batch{part}/*.parquet"):
+            os.link(f, f"{feed}/part{part}-{os.path.basename(f)}")
+        got = streams.country_metrics_stream(spark, odd, source=feed, state_dir=state).toPandas()
+    want = geography.country_month_metrics(spark, odd).toPandas()
+    keys = ["month", "country_key"]
+    got = got.sort_values(keys).reset_index(drop=True)
+    want = want.sort_values(keys).reset_index(drop=True)
+    assert list(got.columns) == list(want.columns)
+    assert got[["month", "country_key", "order_count", "unique_customers", "fulfilled_orders",
+                "open_orders"]].equals(want[["month", "country_key", "order_count", "unique_customers",
+                                             "fulfilled_orders", "open_orders"]])
+    assert ((got.total_revenue - want.total_revenue).abs().fillna(0) < 1e-6).all()
+    assert ((got.avg_order_value - want.avg_order_value).abs().fillna(0) < 1e-6).all()
