@@ -203,28 +203,36 @@ def report_profile(spark: SparkSession, location: str) -> DataFrame:
     return table_profile(_product(spark, location), ["country", "product_type"], "month")
 
 
+def _lines_with_orders(t: Tables, orders: DataFrame) -> DataFrame:
+    """Distinct lines joined to their order, then to their part.
+
+    The order join reuses the lines' order-key partitioning; the part lookup
+    comes last, splitting a best-selling part off to a broadcast, so the
+    lines are shuffled twice in all (by order key, then by part key).
+    """
+    lines = distinct_lines(t.lines.select(*LINE_COLUMNS), t.prepartitioned)
+    joined = lines.join(orders, F.col("l_orderkey") == F.col("o_orderkey"))
+    return skew_aware_join(joined, t.parts.select("p_partkey", "p_type"), "l_partkey", "p_partkey",
+                           key_source=t.lines)
+
+
 def sales_line_country(spark: SparkSession, location: str) -> DataFrame:
     """Distinct order lines joined to their order, part, buyer and buyer nation (no date filter)."""
     t = Tables(spark, location)
     orders = distinct_orders(t.orders.select("o_orderkey", "o_orderdate", "o_custkey"))
     orders = skew_aware_join(orders, buyer_geography(t.buyers, t.nations), "o_custkey", "c_custkey",
                              key_source=t.orders)
-    lines = skew_aware_join(distinct_lines(t.lines.select(*LINE_COLUMNS)), t.parts.select("p_partkey", "p_type"),
-                            "l_partkey", "p_partkey", key_source=t.lines)
-    joined = lines.join(orders, F.col("l_orderkey") == F.col("o_orderkey"))
-    return joined.select("l_orderkey", "l_linenumber", "l_partkey", "l_extendedprice", "o_orderdate",
-                         "o_custkey", "p_type", "n_nationkey", "n_name")
+    return _lines_with_orders(t, orders).select(
+        "l_orderkey", "l_linenumber", "l_partkey", "l_extendedprice", "o_orderdate", "o_custkey", "p_type",
+        "n_nationkey", "n_name")
 
 
 def sales_line_product(spark: SparkSession, location: str) -> DataFrame:
     """Distinct order lines joined to their order and part, whatever the buyer."""
     t = Tables(spark, location)
     orders = distinct_orders(t.orders.select("o_orderkey", "o_orderdate", "o_custkey"))
-    lines = skew_aware_join(distinct_lines(t.lines.select(*LINE_COLUMNS)), t.parts.select("p_partkey", "p_type"),
-                            "l_partkey", "p_partkey", key_source=t.lines)
-    joined = lines.join(orders, F.col("l_orderkey") == F.col("o_orderkey"))
-    return joined.select("l_orderkey", "l_linenumber", "l_partkey", "l_extendedprice", "o_orderdate",
-                         "o_custkey", "p_type")
+    return _lines_with_orders(t, orders).select(
+        "l_orderkey", "l_linenumber", "l_partkey", "l_extendedprice", "o_orderdate", "o_custkey", "p_type")
 
 
 def report_csv_fallback_load(spark: SparkSession, location: str, out_dir: str | None = None) -> DataFrame:
