@@ -63,6 +63,7 @@ def job_dir(spark: SparkSession, job: str, source: str) -> str:
     replace earlier copies instead of piling up; different inputs never share
     one.
     """
-    tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:10]
-    base = os.path.basename(os.path.normpath(source)) or "data"
+    full = source.rstrip("/") if "://" in source else os.path.abspath(source)
+    tag = hashlib.sha1(full.encode()).hexdigest()[:10]
+    base = full.rsplit("/", 1)[-1] or "data"
     return f"{shared_dir(spark)}/ledgerlens/{job}/{base}-{tag}"

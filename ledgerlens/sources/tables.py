@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -75,7 +76,11 @@ TABLE_NAMES = tuple(TABLE_SCHEMAS)
 
 
 def table_path(location: str, name: str) -> str:
-    """Path of table ``name`` under ``location``: ``name.parquet`` if present, else ``name``."""
+    """Path of table ``name`` under ``location``: ``name.parquet`` if present, else ``name``.
+
+    On a remote store (a URI location) ``name.parquet`` is assumed; the scan
+    falls back to ``name`` if it is missing.
+    """
     candidate = f"{location.rstrip('/')}/{name}.parquet"
     if "://" in location or os.path.exists(candidate):
         return candidate
@@ -89,7 +94,14 @@ def table_scan(spark: SparkSession, location: str, name: str) -> DataFrame:
     one and a file with a drifted schema fails instead of silently changing
     types. Rows are returned as stored: copies, NULLs and padding are kept.
     """
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(location, name))
+    reader = spark.read.schema(TABLE_SCHEMAS[name])
+    path = table_path(location, name)
+    try:
+        return reader.parquet(path)
+    except AnalysisException as error:
+        if "://" not in location or (error.getCondition() or "") != "PATH_NOT_FOUND":
+            raise
+        return reader.parquet(f"{location.rstrip('/')}/{name}")
 
 
 class Tables:
