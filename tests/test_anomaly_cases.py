@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators.anomaly import severity_band, with_baselines, with_iqr_outliers, with_mom_changes
 from ledgerlens.plans import alerts, geography
+from ledgerlens.sources.outbox import read_outbox
 from tests.builders import buyer, month_start, months, nation, order, write_tables
 
 
@@ -74,6 +75,9 @@ def test_severe_case_alerts(spark, severe_case, scratch):
     check = alerts.severe_alert_check(spark, severe_case, outbox=outbox).collect()
     assert [(str(r.month), r.severe_count) for r in check] == [("1998-07-01", 1)]
     assert alerts.alert_outbox(spark, severe_case, path=outbox).count() == 1
+    stored = read_outbox(spark, outbox, with_digest=True).collect()
+    assert [(r.digest, json.loads(r.payload)["blocks"][1]["text"]["text"]) for r in stored] == [
+        (digest[0].digest, digest[0].digest)]
     hover = alerts.anomaly_map_data(spark, severe_case).collect()[0].hover_text
     assert hover == ("<b>FRANCE</b><br>Anomaly Score: 100.0/100<br>Severity: Severe<br><br>Revenue: $10,000<br>"
                      "Revenue Z-Score: 6.40<br>Orders: 10<br>Customers: 10<br>MoM Revenue Change: 9900.0%<br>"
