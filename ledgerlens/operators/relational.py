@@ -77,7 +77,7 @@ def latest_period(df: DataFrame, column: str = "month") -> DataFrame:
     """Rows at the table-wide greatest value of ``column``.
 
     The maximum is a scalar subquery evaluated with a distributed aggregate,
-    not a value pulled back to the driver.
+    not a value pulled back to the Spark driver.
     """
     return df.where(F.col(column) == df.select(F.max(column)).scalar())
 

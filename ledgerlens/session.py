@@ -9,18 +9,22 @@ import tempfile
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", app_name: str = "ledgerlens",
+def build_session(master: str | None = "local[*]", app_name: str = "ledgerlens",
                   shuffle_partitions: int | None = None, **extra: str) -> SparkSession:
     """Create (or reuse) a session configured the way the reports expect.
 
     Adaptive execution re-plans joins and shuffles at run time: it coalesces
     small partitions, turns a join into a broadcast only after measuring the
     real size of a side, and splits skewed partitions of a sort-merge join.
-    Time stamps are interpreted in UTC. On a cluster, pass the master of the
-    cluster and leave ``shuffle_partitions`` unset so AQE sizes partitions.
+    Time stamps are interpreted in UTC. Under ``spark-submit`` pass
+    ``master=None`` so the submit command's master is used. Extra settings
+    are given with ``__`` for dots, e.g. ``spark__driver__memory="8g"``.
     """
+    builder = SparkSession.builder.appName(app_name)
+    if master is not None:
+        builder = builder.master(master)
     builder = (
-        SparkSession.builder.master(master).appName(app_name)
+        builder
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
