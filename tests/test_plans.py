@@ -69,3 +69,33 @@ def test_bucketed_layout_removes_fact_shuffles(spark, sf01, scratch):
     panel = sorted((tuple(r) for r in geography.compute_country_panel(bucketed).collect()), key=repr)
     assert panel == sorted((tuple(r) for r in geography.compute_country_panel(Tables(spark, sf01)).collect()),
                            key=repr)
+
+
+def test_orders_are_rolled_up_per_buyer_before_any_buyer_shuffle(spark, sf01):
+    plan = plan_text(geography.compute_country_panel(Tables(spark, sf01)))
+    exchanges = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
+    buyer_keyed = [e for e in exchanges if "o_custkey" in e]
+    # A buyer-keyed shuffle either carries per-(month, buyer) partial sums, or is the
+    # de-duplication, whose hash also covers the unique order key and so spreads a hot buyer.
+    assert buyer_keyed and all("month" in e or "o_orderkey" in e for e in buyer_keyed)
+    assert re.search(r"HashAggregate\(keys=\[month#\d+, o_custkey#\d+L\], functions=\[partial_count\(1\)", plan)
+
+
+def test_hot_buyer_panel_matches_duckdb(spark, tmp_path_factory):
+    from tests.builders import buyer, month_start, nation, order, write_tables
+    from tests.conftest import assert_same_rows, duck
+    # Made-up orders: buyer 1 places 40% of them; buyer 3 has no nation; buyer 9 does not exist.
+    rows, key = [], 1
+    for i in range(500):
+        cust = 1 if i % 5 < 2 else (2 if i % 5 == 2 else (3 if i % 5 == 3 else 9))
+        status = "FOP"[i % 3]
+        rows.append(order(key, cust, month_start(1995 + i % 3, 1 + i % 12, 1 + i % 27), 10.0 + i, status))
+        key += 1
+    rows += rows[:20]
+    folder = write_tables(spark, str(tmp_path_factory.mktemp("hot")),
+                          geo_nations=[nation(1, "BRAZIL"), nation(2, "Kenya")],
+                          buyers=[buyer(1, 1), buyer(2, 2), buyer(3, None)], sales_orders=rows)
+    actual = geography.country_month_metrics(spark, folder).toPandas()
+    assert_same_rows(actual, duck(geography.COUNTRY_MONTH_METRICS_SQL, folder), ["month", "country_key"])
+    order_rows = geography.order_geography(spark, folder).toPandas()
+    assert_same_rows(order_rows, duck(geography.ORDER_GEOGRAPHY_SQL, folder), ["o_orderkey"])
