@@ -100,3 +100,18 @@ def shares_in_bounded_table(df: DataFrame, pairs: dict[str, str]) -> DataFrame:
     """
     w = Window.partitionBy()
     return df.withColumns({out: safe_ratio(F.col(v), F.sum(v).over(w), 100.0) for v, out in pairs.items()})
+
+
+def regroup_sum(df: DataFrame, keys: tuple[str, ...], value: str = "revenue") -> DataFrame:
+    """Re-sum ``value`` to coarser ``keys`` (e.g. part level to product type), with partial aggregation."""
+    return df.groupBy(*keys).agg(F.sum(value).alias(value))
+
+
+def attach_group_stats(df: DataFrame, keys: tuple[str, ...], stats: dict) -> DataFrame:
+    """Add aggregates of each row's group as columns, without joining the table to itself.
+
+    ``stats`` maps output names to aggregate Columns, evaluated over
+    ``Window.partitionBy(keys)``: one shuffle by ``keys``, no second scan.
+    """
+    w = Window.partitionBy(*keys)
+    return df.withColumns({name: agg.over(w) for name, agg in stats.items()})

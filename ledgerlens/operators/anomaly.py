@@ -16,6 +16,7 @@ from ledgerlens.functions.numbers import (
     fixed_decimals, grouped_number, pct_change, safe_ratio, scaled_magnitude,
     signed_infinite_ratio,
 )
+from ledgerlens.operators.aggregates import attach_group_stats
 from ledgerlens.settings import DEFAULT_SPEC, ScoringSpec
 
 BASELINE_COLUMNS = (
@@ -65,8 +66,7 @@ def with_baselines(panel: DataFrame, entity: str = "country_key") -> DataFrame:
     Later periods are included, so new data changes the baselines, and with
     them the scores, of earlier periods.
     """
-    w = Window.partitionBy(entity)
-    return panel.withColumns({n: c.over(w) for n, c in baseline_aggregates().items()})
+    return attach_group_stats(panel, (entity,), baseline_aggregates())
 
 
 def zscore(value: str, mean: str, sd: str) -> Column:

@@ -57,3 +57,14 @@ def cumulative_share(df: DataFrame, value: str, order: str, total: Column, out:
     """Running sum of ``value`` in ``order`` as a percentage of ``total`` (one partition; bounded input)."""
     running = F.sum(value).over(Window.orderBy(order).rowsBetween(Window.unboundedPreceding, 0))
     return df.withColumn(out, F.try_divide(running, total) * F.lit(100.0))
+
+
+def top_k_per_group(df: DataFrame, keys: tuple[str, ...], order: list[Column], k: int,
+                    out: str = "rank") -> DataFrame:
+    """The first ``k`` rows of each group in ``order``, numbered from 1 in ``out``.
+
+    Spark plans the filter on ``row_number`` as a per-group limit before the
+    shuffle, so no group is sorted beyond its top ``k``.
+    """
+    ranked = df.withColumn(out, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("int"))
+    return ranked.where(F.col(out) <= k)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.numbers import money_sum
 from ledgerlens.functions.text import last_token
+from ledgerlens.operators.aggregates import regroup_sum
 from ledgerlens.operators.joins import buyer_geography, skew_aware_join
 from ledgerlens.operators.relational import (
     distinct_lines, distinct_orders, distinct_values, member_filter, pinned_values, table_profile, with_position,
@@ -164,7 +165,7 @@ def _product(spark: SparkSession, location: str) -> DataFrame:
 def compute_product_mix(product: DataFrame, country: str = WORLD, types: Sequence[str] | None = None) -> DataFrame:
     """Monthly revenue of the chosen types in one country; every non-NULL type by default."""
     chosen = member_filter(product, "country", country, "product_type", types)
-    return chosen.groupBy("month", "product_type").agg(F.sum("revenue").alias("revenue"))
+    return regroup_sum(chosen, ("month", "product_type"))
 
 
 def product_mix(spark: SparkSession, location: str, country: str = WORLD,
@@ -183,7 +184,7 @@ def product_mix_share(spark: SparkSession, location: str, country: str = WORLD,
 def product_explorer(spark: SparkSession, location: str) -> DataFrame:
     """Revenue by month, country and type for browsing, newest month first."""
     product = _product(spark, location).where(F.col("product_type").isNotNull())
-    summed = product.groupBy("month", "country", "product_type").agg(F.sum("revenue").alias("revenue"))
+    summed = regroup_sum(product, ("month", "country", "product_type"))
     ordered = with_position(summed, F.col("month").desc(), F.col("country"), F.col("product_type"))
     return ordered.select("position", "month", "country", "product_type", "revenue")
 

@@ -62,3 +62,22 @@ def test_dates(spark):
     r = df.select(month_bucket("t").alias("m")).select(
         "m", period_label("m").alias("long"), period_label("m", short=True).alias("short")).collect()[0]
     assert str(r.m) == "1998-07-01" and r.long == "July 1998" and r.short == "Jul 1998"
+
+
+def test_trend_windows_on_a_published_series(spark):
+    """Moving average and growth of five monthly revenues, against values printed to 5-6 decimals."""
+    import datetime as dt
+
+    import pytest
+
+    from ledgerlens.operators.windows import growth_pct, moving_average, previous_value
+    revenue = [2946587345.85, 2689142056.26, 2910048327.04, 2853296779.70, 2898401832.47]
+    df = spark.createDataFrame([(dt.date(1995, m + 1, 1), r) for m, r in enumerate(revenue)],
+                               "month date, revenue double")
+    rows = df.select("month", moving_average("revenue", "month").alias("ma3"),
+                     previous_value("revenue", "month").alias("prev"), "revenue") \
+        .withColumn("growth", growth_pct("revenue", "prev")).orderBy("month").collect()
+    assert [r.ma3 for r in rows] == pytest.approx(
+        [2946587345.85, 2817864701.055, 2848592576.38333, 2817495721.0, 2887248979.73666], abs=1e-5)
+    assert rows[0].growth is None
+    assert [r.growth for r in rows[1:]] == pytest.approx([-8.737066, 8.214749, -1.950193, 1.580805], abs=1e-6)
