@@ -39,13 +39,14 @@ def distinct_orders(orders: DataFrame) -> DataFrame:
 def distinct_lines(lines: DataFrame, prepartitioned: bool = False) -> DataFrame:
     """One row per (order, line number), dropping repeated deliveries of a line.
 
-    Copies of a line are identical in every column. The lines are
-    hash-partitioned by order key alone, which already satisfies the
-    de-duplication; a following join on the order key then reuses this
-    partitioning instead of shuffling the lines again. Lines read from a
-    table bucketed by order key (``prepartitioned``) are not shuffled at all.
+    Copies of a line are identical in every column, so a ``distinct`` over the
+    pruned columns is exact. Its map-side partial step collapses copies before
+    anything is shuffled, so even a line delivered millions of times never
+    lands on one task; the shuffle that follows hashes whole rows and is even.
+    Lines read from the bucketed layout (``prepartitioned``) are already
+    de-duplicated and clustered by order key, so nothing is shuffled.
     """
-    return (lines if prepartitioned else lines.repartition("l_orderkey")).distinct()
+    return lines if prepartitioned else lines.distinct()
 
 
 def select_existing(df: DataFrame, columns: Iterable[str]) -> DataFrame:

@@ -25,9 +25,12 @@ def test_anomaly_report_scans_orders_once(spark, sf01):
     assert len(re.findall(r"Relation \[o_orderkey", plan)) == 1
 
 
-def test_lines_are_shuffled_once_in_the_product_report(spark, sf01):
+def test_lines_collapse_copies_before_any_shuffle(spark, sf01):
     plan = plan_text(products.compute_product_revenue(Tables(spark, sf01)))
-    assert len(re.findall(r"hashpartitioning\(l_orderkey", plan)) == 1
+    assert "REPARTITION_BY_COL" not in plan
+    exchange_over_partial = (r"Exchange hashpartitioning\(l_orderkey#\d+L, l_linenumber#\d+, l_partkey#\d+L, "
+                             r"l_extendedprice#\d+, \d+\)[^\n]*\n[\s:]*\+- HashAggregate")
+    assert re.search(exchange_over_partial, plan)
     assert "PushedFilters: [IsNotNull(o_orderdate), GreaterThanOrEqual(o_orderdate" in plan
 
 
