@@ -111,7 +111,7 @@ class Tables:
     ``catalog`` set to a schema written by
     :func:`ledgerlens.sources.layout.write_bucketed_tables`, they are that
     schema's tables instead, and ``prepartitioned`` tells the plans that the
-    fact tables arrive hash-partitioned by order key.
+    fact tables arrive de-duplicated and hash-partitioned by order key.
     """
 
     def __init__(self, spark: SparkSession, location: str, catalog: str | None = None):
