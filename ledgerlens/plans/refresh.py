@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.plans import schemas
@@ -53,10 +55,14 @@ def monthly_refresh(spark: SparkSession, location: str, start=DEFAULT_START, end
         "product_revenue_by_country": compute_product_revenue(t, start, end),
         "geographic_anomalies": compute_scored_panel(t, start, end, spec),
     }
-    counts = []
-    for name, schema in REFRESHED:
+    def save_and_count(name: str, schema) -> tuple[str, int]:
         save_report(plans[name], f"{folder}/{name}")
-        counts.append((name, load_report(spark, f"{folder}/{name}", schema).count()))
+        return name, load_report(spark, f"{folder}/{name}", schema).count()
+
+    # The three reports are independent: submitting them from separate threads
+    # lets Spark run their jobs side by side and keep every executor busy.
+    with ThreadPoolExecutor(max_workers=len(REFRESHED)) as pool:
+        counts = list(pool.map(lambda item: save_and_count(*item), REFRESHED))
     saved_scores = load_report(spark, f"{folder}/geographic_anomalies", schemas.GEOGRAPHIC_ANOMALIES)
     run_alert_check(saved_scores, outbox or f"{folder}/outbox")
     return spark.createDataFrame(counts, "report string, row_count bigint")
