@@ -207,9 +207,10 @@ def report_profile(spark: SparkSession, location: str) -> DataFrame:
 def _lines_with_orders(t: Tables, orders: DataFrame) -> DataFrame:
     """Distinct lines joined to their order, then to their part.
 
-    The order join reuses the lines' order-key partitioning; the part lookup
-    comes last, splitting a best-selling part off to a broadcast, so the
-    lines are shuffled twice in all (by order key, then by part key).
+    Lines are de-duplicated (copies collapse map-side), joined to their order
+    on the order key, and only then looked up by part, where a best-selling
+    part is split off to a broadcast. Joining the part first would add a
+    third shuffle of the lines.
     """
     lines = distinct_lines(t.lines.select(*LINE_COLUMNS), t.prepartitioned)
     joined = lines.join(orders, F.col("l_orderkey") == F.col("o_orderkey"))
