@@ -128,3 +128,40 @@ def test_panel_stream_matches_batch_across_restarts(spark, odd, scratch):
                                              "fulfilled_orders", "open_orders"]])
     assert ((got.total_revenue - want.total_revenue).abs().fillna(0) < 1e-6).all()
     assert ((got.avg_order_value - want.avg_order_value).abs().fillna(0) < 1e-6).all()
+
+
+def test_sql_parameters_are_bound_values(spark, sf01):
+    assert "1995-01-01" not in trend.REVENUE_TREND_PARAMETERIZED_SQL
+    got = trend.parameterized_trend_sql(spark, sf01, start="1996-03-01 00:00:00", end="1997-02-01 00:00:00")
+    want = trend.compute_revenue_trend(Tables(spark, sf01), "1996-03-01 00:00:00", "1997-02-01 00:00:00")
+    got_rows = {r.month: r for r in got.collect()}
+    want_rows = {r.month: r for r in want.collect()}
+    assert set(got_rows) == set(want_rows) and len(got_rows) == 11
+    for month, row in want_rows.items():
+        assert got_rows[month].order_count == row.order_count
+        assert got_rows[month].revenue == pytest.approx(row.revenue)
+        if row.mom_growth_pct is None:
+            assert got_rows[month].mom_growth_pct is None
+        else:
+            assert got_rows[month].mom_growth_pct == pytest.approx(row.mom_growth_pct)
+
+
+def test_date_window_is_half_open_on_the_full_timestamp(spark, tmp_path_factory):
+    import datetime as dt
+
+    from tests.builders import order, write_tables
+    stamps = [dt.datetime(1994, 12, 31, 23, 59), dt.datetime(1995, 1, 1, 0, 0), dt.datetime(1998, 7, 31, 23, 59),
+              dt.datetime(1998, 8, 1, 0, 0), dt.datetime(1998, 8, 2, 10, 0)]
+    folder = write_tables(spark, str(tmp_path_factory.mktemp("window")),
+                          sales_orders=[order(i + 1, 1, ts, 1.0) for i, ts in enumerate(stamps)])
+    kept = sorted(r.o_orderkey for r in trend.orders_in_range(spark, folder).collect())
+    assert kept == [2, 3]
+    later = sorted(r.o_orderkey for r in trend.orders_in_range(spark, folder, start="1998-08-01 00:00:00",
+                                                               end=None).collect())
+    assert later == [4, 5]
+
+
+def test_jdbc_partitioned_read_needs_bounds(spark):
+    from ledgerlens.sources.jdbc import jdbc_scan
+    with pytest.raises(ValueError):
+        jdbc_scan(spark, "jdbc:unused://nowhere", "t", partition_column="id", num_partitions=4)
