@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 # Money has two decimals. Summing it as a decimal keeps totals exact and
 # independent of how rows are split across partitions, which double sums are not.
 MONEY = "decimal(18,2)"
+# Report values are sums of money and can exceed a single amount's range.
+MONEY_RESUM = "decimal(28,2)"
 
 
 def _col(c: Column | str) -> Column:
@@ -24,6 +26,16 @@ def money_sum(c: Column | str) -> Column:
     return F.sum(money(c))
 
 
+def money_resum(c: Column | str) -> Column:
+    """Exact sum of money already aggregated once (report revenue), as a double.
+
+    Report values are sums of two-decimal amounts, so they convert to a wide
+    decimal without loss; summing them exactly makes the total independent of
+    the order in which rows arrive.
+    """
+    return F.sum(_col(c).cast(MONEY_RESUM)).cast("double")
+
+
 def safe_ratio(num: Column | str, den: Column | str, scale: float = 1.0) -> Column:
     """``scale * num / den`` as a double, NULL when ``den`` is 0 or NULL."""
     ratio = F.try_divide(_col(num).cast("double"), _col(den).cast("double"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.dates import month_bucket
-from ledgerlens.functions.numbers import money_sum, safe_ratio
+from ledgerlens.functions.numbers import money_resum, money_sum, safe_ratio
 
 
 def orders_by_buyer(orders: DataFrame, keys: tuple[str, ...] = ("month",),
@@ -103,15 +103,29 @@ def shares_in_bounded_table(df: DataFrame, pairs: dict[str, str]) -> DataFrame:
 
 
 def regroup_sum(df: DataFrame, keys: tuple[str, ...], value: str = "revenue") -> DataFrame:
-    """Re-sum ``value`` to coarser ``keys`` (e.g. part level to product type), with partial aggregation."""
-    return df.groupBy(*keys).agg(F.sum(value).alias(value))
+    """Re-sum money ``value`` exactly to coarser ``keys`` (e.g. part level to product type).
+
+    The aggregate is partial on the map side, so the shuffle carries one row
+    per group and map task.
+    """
+    return df.groupBy(*keys).agg(money_resum(value).alias(value))
 
 
-def attach_group_stats(df: DataFrame, keys: tuple[str, ...], stats: dict) -> DataFrame:
+def attach_group_stats(df: DataFrame, keys: tuple[str, ...], stats: dict,
+                       order: tuple[str, ...] = ()) -> DataFrame:
     """Add aggregates of each row's group as columns, without joining the table to itself.
 
-    ``stats`` maps output names to aggregate Columns, evaluated over
-    ``Window.partitionBy(keys)``: one shuffle by ``keys``, no second scan.
+    ``stats`` maps output names to aggregate Columns, evaluated over the whole
+    group (``Window.partitionBy(keys)``): one shuffle by ``keys``, no second
+    scan. With ``order``, rows are aggregated in that order, which makes
+    floating-point results identical from run to run.
     """
+    return df.withColumns({name: agg.over(whole_group(keys, order)) for name, agg in stats.items()})
+
+
+def whole_group(keys: tuple[str, ...], order: tuple[str, ...] = ()) -> Window:
+    """A window over each whole group, optionally visited in ``order``."""
     w = Window.partitionBy(*keys)
-    return df.withColumns({name: agg.over(w) for name, agg in stats.items()})
+    if order:
+        w = w.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return w

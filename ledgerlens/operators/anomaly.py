@@ -16,7 +16,7 @@ from ledgerlens.functions.numbers import (
     fixed_decimals, grouped_number, pct_change, safe_ratio, scaled_magnitude,
     signed_infinite_ratio,
 )
-from ledgerlens.operators.aggregates import attach_group_stats
+from ledgerlens.operators.aggregates import attach_group_stats, whole_group
 from ledgerlens.settings import DEFAULT_SPEC, ScoringSpec
 
 BASELINE_COLUMNS = (
@@ -60,13 +60,14 @@ def baselines(panel: DataFrame, keys: tuple[str, ...] = ("country_key", "country
     return panel.groupBy(*keys).agg(*[c.alias(n) for n, c in baseline_aggregates().items()])
 
 
-def with_baselines(panel: DataFrame, entity: str = "country_key") -> DataFrame:
+def with_baselines(panel: DataFrame, entity: str = "country_key", period: str = "month") -> DataFrame:
     """Attach each entity's baselines to every one of its panel rows.
 
     Later periods are included, so new data changes the baselines, and with
-    them the scores, of earlier periods.
+    them the scores, of earlier periods. Periods are visited in order, so the
+    statistics are reproducible to the last bit.
     """
-    return attach_group_stats(panel, (entity,), baseline_aggregates())
+    return attach_group_stats(panel, (entity,), baseline_aggregates(), (period,))
 
 
 def zscore(value: str, mean: str, sd: str) -> Column:
@@ -279,12 +280,13 @@ def score_panel(panel: DataFrame, spec: ScoringSpec = DEFAULT_SPEC, entity: str
     """Run every detector over the panel: baselines, z-scores, fences, changes, score, reasons.
 
     The baseline window and the ordered change window share the entity
-    partitioning, so the whole scoring is one shuffle of the panel. The
+    partitioning and the period order, so the whole scoring is one shuffle
+    and one sort of the panel, and its statistics are reproducible. The
     detectors are applied in five projection layers (each layer only uses
     columns of the layers before it), which keeps the plan shallow.
     """
-    whole = Window.partitionBy(entity)
-    ordered = whole.orderBy(period)
+    whole = whole_group((entity,), (period,))
+    ordered = Window.partitionBy(entity).orderBy(period)
     df = panel.withColumns({
         **{n: c.over(whole) for n, c in baseline_aggregates().items()},
         "_previous_revenue": F.lag("total_revenue", 1).over(ordered),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.numbers import pct_change
+from ledgerlens.functions.numbers import MONEY_RESUM, pct_change
 
 
 def _ordered(order: str, keys: tuple[str, ...] = ()):
@@ -33,8 +33,11 @@ def grouped_pct_change(value: str, order: str, keys: tuple[str, ...]) -> Column:
 
 
 def share_within_group(df: DataFrame, value: str, keys: tuple[str, ...], out: str) -> DataFrame:
-    """Each row's percentage of its group's total; NULL when the total is 0."""
-    total = F.sum(value).over(Window.partitionBy(*keys))
+    """Each row's percentage of its group's money total; NULL when the total is 0.
+
+    The total is summed exactly, so it does not depend on row order.
+    """
+    total = F.sum(F.col(value).cast(MONEY_RESUM)).over(Window.partitionBy(*keys)).cast("double")
     return df.withColumn(out, F.try_divide(F.col(value), total) * F.lit(100.0))
 
 

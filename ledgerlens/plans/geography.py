@@ -29,6 +29,7 @@ from ledgerlens.operators.relational import date_range_filter, distinct_orders,
 from ledgerlens.operators.windows import cumulative_share, rank_by
 from ledgerlens.plans import schemas
 from ledgerlens.plans.common import orders_for_reports, report_dir, save_and_reload
+from ledgerlens.sources.files import load_report
 from ledgerlens.session import job_dir
 from ledgerlens.settings import DEFAULT_END, DEFAULT_SPEC, DEFAULT_START, ISO3_CODES, ScoringSpec
 from ledgerlens.sources.sql import create_schema, list_tables, register_external_tables, sql_execute
@@ -345,59 +346,62 @@ def country_baselines(spark: SparkSession, location: str, start=DEFAULT_START, e
     return baselines(compute_country_panel(_tables(spark, location), start, end))
 
 
-def _scored(spark: SparkSession, location: str, spec: ScoringSpec = DEFAULT_SPEC) -> DataFrame:
-    return compute_scored_panel(_tables(spark, location), spec=spec)
+def _scored(spark: SparkSession, location: str, report: str | None = None) -> DataFrame:
+    """The scored panel: the saved report at ``report`` if given, else derived from the base tables."""
+    if report:
+        return load_report(spark, report, schemas.GEOGRAPHIC_ANOMALIES)
+    return compute_scored_panel(_tables(spark, location))
 
 
-def country_zscores(spark: SparkSession, location: str) -> DataFrame:
+def country_zscores(spark: SparkSession, location: str, report: str | None = None) -> DataFrame:
     """Z-scores of each nation-month's metrics against the nation's baseline, with flags."""
-    return _scored(spark, location).select(
+    return _scored(spark, location, report).select(
         "month", "country_key", "revenue_zscore", "orders_zscore", "customers_zscore", "aov_zscore",
         "revenue_anomaly", "orders_anomaly", "customers_anomaly", "aov_anomaly")
 
 
-def revenue_iqr_outliers(spark: SparkSession, location: str) -> DataFrame:
+def revenue_iqr_outliers(spark: SparkSession, location: str, report: str | None = None) -> DataFrame:
     """Interquartile fences of each nation's monthly revenue and the outside-fence flag."""
-    return _scored(spark, location).select(
+    return _scored(spark, location, report).select(
         "month", "country_key", "total_revenue", "q1_revenue", "q3_revenue", "revenue_upper_fence",
         "revenue_lower_fence", "revenue_iqr_outlier")
 
 
-def country_mom_changes(spark: SparkSession, location: str) -> DataFrame:
+def country_mom_changes(spark: SparkSession, location: str, report: str | None = None) -> DataFrame:
     """Change of revenue and orders against each nation's previous month, with spike flags."""
-    return _scored(spark, location).select(
+    return _scored(spark, location, report).select(
         "month", "country_key", "revenue_mom_change", "orders_mom_change", "revenue_spike", "orders_spike")
 
 
-def expected_revenue_deviation(spark: SparkSession, location: str) -> DataFrame:
+def expected_revenue_deviation(spark: SparkSession, location: str, report: str | None = None) -> DataFrame:
     """Revenue expected at the nation's mean order value and the percentage gap to it."""
-    return _scored(spark, location).select(
+    return _scored(spark, location, report).select(
         "month", "country_key", "expected_revenue", "revenue_deviation_pct", "correlation_breakdown")
 
 
-def fulfillment_rate_anomalies(spark: SparkSession, location: str) -> DataFrame:
+def fulfillment_rate_anomalies(spark: SparkSession, location: str, report: str | None = None) -> DataFrame:
     """Each nation-month's fulfillment rate and a flag outside the nation's usual band."""
-    return _scored(spark, location).select(
+    return _scored(spark, location, report).select(
         "month", "country_key", "fulfillment_rate", "avg_fulfillment_rate", "stddev_fulfillment_rate",
         "fulfillment_anomaly")
 
 
-def anomaly_scores(spark: SparkSession, location: str) -> DataFrame:
+def anomaly_scores(spark: SparkSession, location: str, report: str | None = None) -> DataFrame:
     """The six weighted components, the 0-100 score and the severity band per nation-month."""
-    return _scored(spark, location).select(
+    return _scored(spark, location, report).select(
         "month", "country_key", "country", "total_revenue", "revenue_component", "orders_component",
         "customers_component", "aov_component", "mom_component", "deviation_component",
         "anomaly_score", "anomaly_severity")
 
 
-def anomaly_reasons(spark: SparkSession, location: str) -> DataFrame:
+def anomaly_reasons(spark: SparkSession, location: str, report: str | None = None) -> DataFrame:
     """The readable list of detectors that fired per nation-month, or ``None``."""
-    return _scored(spark, location).select("month", "country_key", "anomaly_types")
+    return _scored(spark, location, report).select("month", "country_key", "anomaly_types")
 
 
-def anomaly_descriptions(spark: SparkSession, location: str) -> DataFrame:
+def anomaly_descriptions(spark: SparkSession, location: str, report: str | None = None) -> DataFrame:
     """Hover text per nation-month: score, severity, revenue, z-score, counts, change, reasons."""
-    return _scored(spark, location).select("month", "country_key", hover_text().alias("hover_text"))
+    return _scored(spark, location, report).select("month", "country_key", hover_text().alias("hover_text"))
 
 
 def geographic_anomalies(spark: SparkSession, location: str, start=DEFAULT_START, end=DEFAULT_END,

@@ -24,7 +24,7 @@ from ledgerlens.operators.windows import share_within_group
 from ledgerlens.plans import schemas
 from ledgerlens.plans.common import orders_for_reports, report_dir, save_and_reload
 from ledgerlens.settings import DEFAULT_END, DEFAULT_START, WORLD
-from ledgerlens.sources.files import csv_scan_fallback, csv_sink
+from ledgerlens.sources.files import csv_scan_fallback, csv_sink, load_report
 from ledgerlens.sources.tables import Tables
 
 # Part-level revenue per buyer country plus World over the default window, in
@@ -158,7 +158,10 @@ def product_revenue_by_country(spark: SparkSession, location: str, start=DEFAULT
                            schemas.PRODUCT_REVENUE)
 
 
-def _product(spark: SparkSession, location: str) -> DataFrame:
+def _product(spark: SparkSession, location: str, report: str | None = None) -> DataFrame:
+    """The product report: the saved copy at ``report`` if given, else derived from the base tables."""
+    if report:
+        return load_report(spark, report, schemas.PRODUCT_REVENUE)
     return compute_product_revenue(Tables(spark, location))
 
 
@@ -169,39 +172,39 @@ def compute_product_mix(product: DataFrame, country: str = WORLD, types: Sequenc
 
 
 def product_mix(spark: SparkSession, location: str, country: str = WORLD,
-                types: Sequence[str] | None = None) -> DataFrame:
+                types: Sequence[str] | None = None, report: str | None = None) -> DataFrame:
     """Monthly revenue of the chosen product types in one country, or World."""
-    return compute_product_mix(_product(spark, location), country, types)
+    return compute_product_mix(_product(spark, location, report), country, types)
 
 
 def product_mix_share(spark: SparkSession, location: str, country: str = WORLD,
-                      types: Sequence[str] | None = None) -> DataFrame:
+                      types: Sequence[str] | None = None, report: str | None = None) -> DataFrame:
     """Each chosen type's percentage of the chosen types' monthly revenue."""
-    mix = compute_product_mix(_product(spark, location), country, types)
+    mix = compute_product_mix(_product(spark, location, report), country, types)
     return share_within_group(mix, "revenue", ("month",), "revenue_pct")
 
 
-def product_explorer(spark: SparkSession, location: str) -> DataFrame:
+def product_explorer(spark: SparkSession, location: str, report: str | None = None) -> DataFrame:
     """Revenue by month, country and type for browsing, newest month first."""
-    product = _product(spark, location).where(F.col("product_type").isNotNull())
+    product = _product(spark, location, report).where(F.col("product_type").isNotNull())
     summed = regroup_sum(product, ("month", "country", "product_type"))
     ordered = with_position(summed, F.col("month").desc(), F.col("country"), F.col("product_type"))
     return ordered.select("position", "month", "country", "product_type", "revenue")
 
 
-def country_choices(spark: SparkSession, location: str) -> DataFrame:
+def country_choices(spark: SparkSession, location: str, report: str | None = None) -> DataFrame:
     """Country options of the product views, World first, then in binary order."""
-    return pinned_values(_product(spark, location), "country", WORLD)
+    return pinned_values(_product(spark, location, report), "country", WORLD)
 
 
-def product_type_choices(spark: SparkSession, location: str) -> DataFrame:
+def product_type_choices(spark: SparkSession, location: str, report: str | None = None) -> DataFrame:
     """Sorted distinct product types of the product report."""
-    return distinct_values(_product(spark, location), "product_type")
+    return distinct_values(_product(spark, location, report), "product_type")
 
 
-def report_profile(spark: SparkSession, location: str) -> DataFrame:
+def report_profile(spark: SparkSession, location: str, report: str | None = None) -> DataFrame:
     """Rows, distinct countries and types, and first and last month of the product report."""
-    return table_profile(_product(spark, location), ["country", "product_type"], "month")
+    return table_profile(_product(spark, location, report), ["country", "product_type"], "month")
 
 
 def _lines_with_orders(t: Tables, orders: DataFrame) -> DataFrame:

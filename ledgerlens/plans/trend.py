@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.dates import period_label
-from ledgerlens.functions.numbers import currency_label, fixed_decimals, money_sum, safe_ratio
+from ledgerlens.functions.numbers import currency_label, fixed_decimals, money_resum, money_sum, safe_ratio
 from ledgerlens.operators.aggregates import monthly_totals
 from ledgerlens.operators.relational import (
     date_range_filter, preview, select_existing, trailing_range, with_position,
@@ -21,7 +21,7 @@ from ledgerlens.operators.windows import growth_pct, mask_warmup, moving_average
 from ledgerlens.plans import schemas
 from ledgerlens.plans.common import orders_for_reports, report_dir, save_and_reload
 from ledgerlens.settings import DEFAULT_END, DEFAULT_START
-from ledgerlens.sources.files import csv_scan, csv_sink
+from ledgerlens.sources.files import csv_scan, csv_sink, load_report
 from ledgerlens.sources.sql import register_tables, sql_query
 from ledgerlens.sources.tables import Tables, table_scan
 
@@ -177,39 +177,46 @@ def parameterized_trend_sql(spark: SparkSession, location: str, start=DEFAULT_ST
     return sql_query(spark, REVENUE_TREND_PARAMETERIZED_SQL, {"start": str(start), "end": str(end)})
 
 
+def _trend(spark: SparkSession, location: str, report: str | None = None) -> DataFrame:
+    """The revenue trend: the saved copy at ``report`` if given, else derived from the base tables."""
+    if report:
+        return load_report(spark, report, schemas.REVENUE_TREND)
+    return compute_revenue_trend(Tables(spark, location))
+
+
 def trend_columns(spark: SparkSession, location: str,
-                  columns: Sequence[str] = BROWSE_COLUMNS + ("no_such_column",)) -> DataFrame:
+                  columns: Sequence[str] = BROWSE_COLUMNS + ("no_such_column",), report: str | None = None) -> DataFrame:
     """The revenue trend projected to the requested columns that exist, in that order."""
-    return select_existing(compute_revenue_trend(Tables(spark, location)), columns)
+    return select_existing(_trend(spark, location, report), columns)
 
 
-def trend_view(spark: SparkSession, location: str, timerange: str = "All") -> DataFrame:
+def trend_view(spark: SparkSession, location: str, timerange: str = "All", report: str | None = None) -> DataFrame:
     """Trailing slice of the trend for a range code, with the moving average's warm-up hidden."""
-    trend = compute_revenue_trend(Tables(spark, location))
+    trend = _trend(spark, location, report)
     sliced = trailing_range(trend, timerange, "month")
     return mask_warmup(sliced, "revenue_ma3", "month", 2).select(*TREND_COLUMNS)
 
 
-def trend_explorer(spark: SparkSession, location: str) -> DataFrame:
+def trend_explorer(spark: SparkSession, location: str, report: str | None = None) -> DataFrame:
     """The trend for browsing: newest month first, without the previous-month column."""
-    trend = compute_revenue_trend(Tables(spark, location))
+    trend = _trend(spark, location, report)
     return with_position(trend, F.col("month").desc()).select("position", *BROWSE_COLUMNS)
 
 
-def trend_preview(spark: SparkSession, location: str, n: int = 3) -> DataFrame:
+def trend_preview(spark: SparkSession, location: str, n: int = 3, report: str | None = None) -> DataFrame:
     """The first ``n`` months of the trend, numbered in month order."""
-    first = preview(compute_revenue_trend(Tables(spark, location)), [F.col("month")], n)
+    first = preview(_trend(spark, location, report), [F.col("month")], n)
     return with_position(first, F.col("month")).select("position", *TREND_COLUMNS)
 
 
-def kpi_summary(spark: SparkSession, location: str, timerange: str = "All") -> DataFrame:
+def kpi_summary(spark: SparkSession, location: str, timerange: str = "All", report: str | None = None) -> DataFrame:
     """Headline figures of a trend slice; no row when the slice is empty."""
-    view = trend_view(spark, location, timerange)
+    view = trend_view(spark, location, timerange, report)
     summary = view.agg(
         F.count(F.lit(1)).alias("n_months"),
-        F.sum("revenue").alias("total_revenue"),
+        money_resum("revenue").alias("total_revenue"),
         F.sum("order_count").alias("total_orders"),
-        F.avg("revenue").alias("avg_monthly_revenue"),
+        (money_resum("revenue") / F.count("revenue")).alias("avg_monthly_revenue"),
         F.avg("mom_growth_pct").alias("avg_mom_growth"),
         (F.count("mom_growth_pct") > 0).alias("has_growth"),
         F.min("month").alias("first_month"),
@@ -222,9 +229,9 @@ def kpi_summary(spark: SparkSession, location: str, timerange: str = "All") -> D
     )
 
 
-def revenue_labels(spark: SparkSession, location: str) -> DataFrame:
+def revenue_labels(spark: SparkSession, location: str, report: str | None = None) -> DataFrame:
     """Display labels of monthly revenue (B/M suffixes) and growth percentages."""
-    trend = compute_revenue_trend(Tables(spark, location))
+    trend = _trend(spark, location, report)
     growth = F.when(F.col("mom_growth_pct").isNotNull(),
                     F.concat(fixed_decimals("mom_growth_pct", 1), F.lit("%")))
     return trend.select("month", currency_label("revenue").alias("revenue_label"), growth.alias("growth_label"))

@@ -130,3 +130,26 @@ def test_explorers_are_positioned(spark, sf01):
     prod = products.product_explorer(spark, sf01).orderBy("position").select(
         "month", "country", "product_type").collect()
     assert prod == sorted(prod, key=lambda r: (-r.month.toordinal(), r.country.encode(), r.product_type.encode()))
+
+
+def test_views_read_saved_reports(spark, sf01, scratch):
+    from ledgerlens.plans import refresh
+    refresh.monthly_refresh(spark, sf01, out_dir=scratch, outbox=f"{scratch}/outbox")
+    saved_product = f"{scratch}/product_revenue_by_country"
+    saved_trend = f"{scratch}/revenue_trend"
+    saved_scores = f"{scratch}/geographic_anomalies"
+
+    def rows(df):
+        return sorted((tuple(r) for r in df.collect()), key=repr)
+
+    assert rows(products.product_mix_share(spark, sf01, report=saved_product)) == \
+        rows(products.product_mix_share(spark, sf01))
+    assert rows(products.country_choices(spark, sf01, report=saved_product)) == \
+        rows(products.country_choices(spark, sf01))
+    assert rows(trend.trend_view(spark, sf01, "1Y", report=saved_trend)) == rows(trend.trend_view(spark, sf01, "1Y"))
+    assert rows(trend.kpi_summary(spark, sf01, report=saved_trend)) == rows(trend.kpi_summary(spark, sf01))
+    assert rows(alerts.anomaly_explorer(spark, sf01, report=saved_scores)) == \
+        rows(alerts.anomaly_explorer(spark, sf01))
+    assert rows(alerts.alert_digest(spark, sf01, report=saved_scores)) == rows(alerts.alert_digest(spark, sf01))
+    assert rows(geography.anomaly_descriptions(spark, sf01, report=saved_scores)) == \
+        rows(geography.anomaly_descriptions(spark, sf01))
