@@ -13,8 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.numbers import (
-    fixed_decimals, grouped_number, pct_change, safe_ratio, scaled_magnitude,
-    signed_infinite_ratio,
+    pct_change, safe_ratio, scaled_magnitude, signed_infinite_ratio,
 )
 from ledgerlens.operators.aggregates import attach_group_stats, whole_group
 from ledgerlens.settings import DEFAULT_SPEC, ScoringSpec
@@ -180,29 +179,38 @@ def severity_band(score: Column, edges: tuple[float, float, float] = DEFAULT_SPE
             .when(score > e3, "Severe"))
 
 
+def _fixed_sql(name: str, decimals: int, grouping: bool = False) -> str:
+    """SQL text of ``functions.fixed_decimals`` (or, with ``grouping``, ``grouped_number``) for a column."""
+    x = f"CAST({name} AS DOUBLE)"
+    text = f"format_number({x}, {decimals})"
+    if not grouping:
+        text = f"regexp_replace({text}, ',', '')"
+    return f"CASE WHEN {x} = double('inf') THEN 'inf' WHEN {x} = double('-inf') THEN '-inf' ELSE {text} END"
+
+
+# The readable reasons, one phrase per detector that fired, in this order.
+# Built as one SQL expression so the whole text is parsed in a single call.
+_REASONS_SQL = f"""coalesce(nullif(concat_ws(', ',
+    CASE WHEN revenue_anomaly THEN concat(CASE WHEN revenue_zscore > 0 THEN 'Revenue spike' ELSE 'Revenue drop' END,
+         ' (Z=', {_fixed_sql('revenue_zscore', 1)}, ')') END,
+    CASE WHEN orders_anomaly THEN concat(CASE WHEN orders_zscore > 0 THEN 'Order volume spike'
+         ELSE 'Order volume drop' END, ' (Z=', {_fixed_sql('orders_zscore', 1)}, ')') END,
+    CASE WHEN customers_anomaly THEN CASE WHEN customers_zscore > 0 THEN 'Customer count increase'
+         ELSE 'Customer count decrease' END END,
+    CASE WHEN aov_anomaly THEN 'AOV shift' END,
+    CASE WHEN revenue_spike AND revenue_mom_change IS NOT NULL
+         THEN concat('Revenue MoM: ', {_fixed_sql('revenue_mom_change', 1)}, '%') END,
+    CASE WHEN correlation_breakdown THEN 'Rev-orders correlation breakdown' END,
+    CASE WHEN fulfillment_anomaly THEN 'Fulfillment rate anomaly' END), ''), 'None')"""
+
+
 def reasons_value() -> dict[str, Column]:
-    """``anomaly_types``: the phrases of the detectors that fired, or ``None``."""
+    """``anomaly_types``: the phrases of the detectors that fired, joined by ``, ``, or ``None``.
 
-    def z_phrase(flag: str, z: str, up: str, down: str, show_value: bool = True) -> Column:
-        value = F.concat(F.lit(" (Z="), fixed_decimals(z, 1), F.lit(")")) if show_value else F.lit("")
-        return F.when(
-            F.col(flag),
-            F.concat(F.when(F.col(z) > 0, F.lit(up)).otherwise(F.lit(down)), value),
-        )
-
-    phrases = [
-        z_phrase("revenue_anomaly", "revenue_zscore", "Revenue spike", "Revenue drop"),
-        z_phrase("orders_anomaly", "orders_zscore", "Order volume spike", "Order volume drop"),
-        z_phrase("customers_anomaly", "customers_zscore", "Customer count increase",
-                 "Customer count decrease", show_value=False),
-        F.when(F.col("aov_anomaly"), F.lit("AOV shift")),
-        F.when(F.col("revenue_spike") & F.col("revenue_mom_change").isNotNull(),
-               F.concat(F.lit("Revenue MoM: "), fixed_decimals("revenue_mom_change", 1), F.lit("%"))),
-        F.when(F.col("correlation_breakdown"), F.lit("Rev-orders correlation breakdown")),
-        F.when(F.col("fulfillment_anomaly"), F.lit("Fulfillment rate anomaly")),
-    ]
-    joined = F.concat_ws(", ", *phrases)
-    return {"anomaly_types": F.when(joined == "", F.lit("None")).otherwise(joined)}
+    Z-scores and the change print with one decimal (half to even on the
+    binary value), a minus sign when negative and ``inf`` for infinity.
+    """
+    return {"anomaly_types": F.expr(_REASONS_SQL)}
 
 
 def with_zscores(df: DataFrame, spec: ScoringSpec = DEFAULT_SPEC) -> DataFrame:
@@ -252,27 +260,29 @@ def with_reasons(df: DataFrame) -> DataFrame:
     return df.withColumns(reasons_value())
 
 
-def _or_text(c: Column, missing: str) -> Column:
-    return F.coalesce(c, F.lit(missing))
+# The hover text of a nation-month, as one SQL expression. NULL score and
+# severity print as 'n/a'; a NULL revenue or z-score prints as 'nan'.
+_HOVER_SQL = f"""concat(
+    '<b>', country, '</b><br>',
+    'Anomaly Score: ', coalesce({_fixed_sql('anomaly_score', 1)}, 'n/a'), '/100<br>',
+    'Severity: ', coalesce(anomaly_severity, 'n/a'), '<br><br>',
+    'Revenue: $', coalesce({_fixed_sql('total_revenue', 0, grouping=True)}, 'nan'), '<br>',
+    'Revenue Z-Score: ', coalesce({_fixed_sql('revenue_zscore', 2)}, 'nan'), '<br>',
+    'Orders: ', {_fixed_sql('order_count', 0, grouping=True)}, '<br>',
+    'Customers: ', {_fixed_sql('unique_customers', 0, grouping=True)}, '<br>',
+    CASE WHEN revenue_mom_change IS NOT NULL
+         THEN concat('MoM Revenue Change: ', {_fixed_sql('revenue_mom_change', 1)}, '%<br>') ELSE '' END,
+    '<br><b>Anomalies:</b> ', coalesce(anomaly_types, 'None'))"""
 
 
 def hover_text() -> Column:
-    """The description shown when hovering a nation-month on the anomaly map."""
-    mom = F.when(
-        F.col("revenue_mom_change").isNotNull(),
-        F.concat(F.lit("MoM Revenue Change: "), fixed_decimals("revenue_mom_change", 1), F.lit("%<br>")),
-    ).otherwise(F.lit(""))
-    return F.concat(
-        F.lit("<b>"), F.col("country"), F.lit("</b><br>"),
-        F.lit("Anomaly Score: "), _or_text(fixed_decimals("anomaly_score", 1), "n/a"), F.lit("/100<br>"),
-        F.lit("Severity: "), _or_text(F.col("anomaly_severity"), "n/a"), F.lit("<br><br>"),
-        F.lit("Revenue: $"), _or_text(grouped_number("total_revenue", 0), "nan"), F.lit("<br>"),
-        F.lit("Revenue Z-Score: "), _or_text(fixed_decimals("revenue_zscore", 2), "nan"), F.lit("<br>"),
-        F.lit("Orders: "), grouped_number("order_count", 0), F.lit("<br>"),
-        F.lit("Customers: "), grouped_number("unique_customers", 0), F.lit("<br>"),
-        mom,
-        F.lit("<br><b>Anomalies:</b> "), _or_text(F.col("anomaly_types"), "None"),
-    )
+    """The description shown when hovering a nation-month on the anomaly map.
+
+    Score, severity, revenue (whole dollars with separators), revenue
+    z-score, orders, buyers, the month-over-month change when there is one,
+    and the reasons.
+    """
+    return F.expr(_HOVER_SQL)
 
 
 def score_panel(panel: DataFrame, spec: ScoringSpec = DEFAULT_SPEC, entity: str = "country_key",
