@@ -65,7 +65,7 @@ def dedup_events(orders: DataFrame, start=DEFAULT_START, end=DEFAULT_END) -> Dat
 def _partial_sums(batch: DataFrame, keys: list) -> DataFrame:
     is_order = F.col("kind") == "order"
     return batch.groupBy(*keys).agg(
-        money_sum(F.when(is_order, F.col("o_totalprice"))).alias("revenue"),
+        money_sum(F.when(is_order, F.col("o_totalprice"))).cast(_REVENUE).alias("revenue"),
         F.count_if(is_order).alias("order_count"),
         F.count_if(is_order & F.col("o_totalprice").isNotNull()).alias("n_priced"),
         F.count_if(is_order & (F.col("o_orderstatus") == "F")).alias("fulfilled_orders"),
@@ -95,7 +95,15 @@ def _read_partials(spark: SparkSession, partials: str, schema: str) -> DataFrame
 # Monthly totals the stream converges to, in DuckDB's dialect.
 REVENUE_TREND_STREAM_SQL = trend_sql("month, revenue, order_count, unique_customers")
 
-_PARTIAL_SUMS = ("revenue decimal(28,2), order_count bigint, n_priced bigint, fulfilled_orders bigint, "
+# Version of the state layout (checkpoint and partial sums). A new version
+# starts from fresh folders instead of reading state written in another shape.
+STATE_VERSION = "v2"
+
+# Partial revenue sums are stored in the widest money type, so re-summing
+# them across batches never changes their type.
+_REVENUE = "decimal(38,2)"
+_SUMMED = ("revenue", "order_count", "n_priced", "fulfilled_orders", "open_orders", "unique_customers")
+_PARTIAL_SUMS = ("revenue decimal(38,2), order_count bigint, n_priced bigint, fulfilled_orders bigint, "
                  "open_orders bigint, unique_customers bigint")
 
 
@@ -108,7 +116,7 @@ def revenue_trend_stream(spark: SparkSession, location: str, start=DEFAULT_START
     holds the checkpoint and the partial sums and defaults to a folder in the
     shared directory.
     """
-    state = state_dir or f"{job_dir(spark, 'streams', location)}/revenue_trend"
+    state = state_dir or f"{job_dir(spark, 'streams', location)}/revenue_trend_{STATE_VERSION}"
     source = source or table_path(location, "sales_orders")
     events = dedup_events(order_file_stream(spark, source, max_files_per_trigger), start, end)
     _run(events, f"{state}/partials", f"{state}/checkpoint", lambda b: _partial_sums(b, ["month"]))
@@ -130,15 +138,20 @@ def country_metrics_stream(spark: SparkSession, location: str, start=DEFAULT_STA
     keys, which the buyer's nation cannot change.
     """
     t = Tables(spark, location)
-    state = state_dir or f"{job_dir(spark, 'streams', location)}/country_metrics"
+    state = state_dir or f"{job_dir(spark, 'streams', location)}/country_metrics_{STATE_VERSION}"
     source = source or table_path(location, "sales_orders")
     events = dedup_events(order_file_stream(spark, source, max_files_per_trigger), start, end)
     keys = ["month", F.col("n_nationkey").alias("country_key"), F.col("n_name").alias("country"),
             F.col("r_name").alias("region")]
 
     def to_partials(batch: DataFrame) -> DataFrame:
+        # Sum each buyer's events per month first, so the join to the buyer
+        # table sees one row per buyer and month however many orders it has.
+        per_buyer = _partial_sums(batch.where(F.col("o_custkey").isNotNull()), ["month", "o_custkey"])
         geo = buyer_geography(t.buyers, t.nations, t.regions)
-        return _partial_sums(batch.join(geo, F.col("o_custkey") == F.col("c_custkey")), keys)
+        joined = per_buyer.join(geo, F.col("o_custkey") == F.col("c_custkey"))
+        return joined.groupBy(*keys).agg(*[F.sum(c).cast(_REVENUE if c == "revenue" else "bigint").alias(c)
+                                           for c in _SUMMED])
 
     _run(events, f"{state}/partials", f"{state}/checkpoint", to_partials)
     schema = "month date, country_key int, country string, region string, " + _PARTIAL_SUMS
