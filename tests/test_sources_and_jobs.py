@@ -165,3 +165,11 @@ def test_jdbc_partitioned_read_needs_bounds(spark):
     from ledgerlens.sources.jdbc import jdbc_scan
     with pytest.raises(ValueError):
         jdbc_scan(spark, "jdbc:unused://nowhere", "t", partition_column="id", num_partitions=4)
+
+
+def test_fallback_prefers_the_gzip_copy(spark, sf01, scratch):
+    from ledgerlens.plans import products
+    df = products.report_csv_fallback_load(spark, sf01, out_dir=scratch)
+    files = {r.f for r in df.select(F.input_file_name().alias("f")).distinct().collect()}
+    assert files and all(f.endswith(".csv.gz") for f in files)
+    assert glob.glob(f"{scratch}/product_revenue_csv/*.csv")
