@@ -185,7 +185,8 @@ def _trend(spark: SparkSession, location: str, report: str | None = None) -> Dat
 
 
 def trend_columns(spark: SparkSession, location: str,
-                  columns: Sequence[str] = BROWSE_COLUMNS + ("no_such_column",), report: str | None = None) -> DataFrame:
+                  columns: Sequence[str] = BROWSE_COLUMNS + ("no_such_column",),
+                  report: str | None = None) -> DataFrame:
     """The revenue trend projected to the requested columns that exist, in that order."""
     return select_existing(_trend(spark, location, report), columns)
 
@@ -209,7 +210,8 @@ def trend_preview(spark: SparkSession, location: str, n: int = 3, report: str |
     return with_position(first, F.col("month")).select("position", *TREND_COLUMNS)
 
 
-def kpi_summary(spark: SparkSession, location: str, timerange: str = "All", report: str | None = None) -> DataFrame:
+def kpi_summary(spark: SparkSession, location: str, timerange: str = "All",
+                report: str | None = None) -> DataFrame:
     """Headline figures of a trend slice; no row when the slice is empty."""
     view = trend_view(spark, location, timerange, report)
     summary = view.agg(

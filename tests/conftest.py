@@ -79,7 +79,8 @@ def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, keys: list[st
             same_nan = np.isnan(a_f) == np.isnan(e_f)
             close = np.isclose(a_f, e_f, rtol=rtol, atol=atol, equal_nan=True)
             bad = ~(same_nan & close)
-            assert not bad.any(), f"{col}: {actual[bad].head(3).to_dict('records')} vs {expected[bad].head(3).to_dict('records')}"
+            shown = (actual[bad].head(3).to_dict("records"), expected[bad].head(3).to_dict("records"))
+            assert not bad.any(), f"{col}: {shown[0]} vs {shown[1]}"
         else:
             a_o = a.astype(object).where(a.notna(), None)
             e_o = e.astype(object).where(e.notna(), None)

@@ -120,7 +120,8 @@ def test_thresholds_are_strict(spark, tmp_path_factory, scratch):
     from ledgerlens.operators.anomaly import strictly_above
     df = spark.createDataFrame([(30.0, 20.0, 2.0, -2.0)], "chg double, dev double, z double, nz double")
     r = df.select(strictly_above(F.abs("chg"), 30.0).alias("a"), strictly_above(F.abs("dev"), 20.0).alias("b"),
-                  strictly_above(F.abs("z"), 2.0).alias("c"), strictly_above(F.abs("nz"), 2.0).alias("d")).collect()[0]
+                  strictly_above(F.abs("z"), 2.0).alias("c"),
+                  strictly_above(F.abs("nz"), 2.0).alias("d")).collect()[0]
     assert not any(r)
 
 

@@ -47,7 +47,8 @@ def test_no_python_in_plans(spark, sf01, scratch, query):
 
 def test_skew_aware_join_matches_plain_join(spark):
     # Made-up facts: key 1 holds over a third of the rows; key 99 has no dimension row; one key is NULL.
-    facts = [(i, 1) for i in range(400)] + [(1000 + i, i % 50 + 2) for i in range(700)] + [(5000, 99), (5001, None)]
+    facts = ([(i, 1) for i in range(400)] + [(1000 + i, i % 50 + 2) for i in range(700)]
+             + [(5000, 99), (5001, None)])
     fact = spark.createDataFrame(facts, "fact_id long, k long").repartition(7)
     dim = spark.createDataFrame([(k, f"name{k}") for k in range(1, 60)], "dk long, name string")
     hot = {r["__hot_key"] for r in hot_keys(fact, "k", 0.1).collect()}

@@ -61,8 +61,8 @@ def test_product_mix_shares_use_selected_types(spark, product_case):
 def test_choices_pin_world_first(spark, product_case):
     assert [r.country for r in products.country_choices(spark, product_case).orderBy("position").collect()] == [
         "World", "KENYA"]
-    assert [r.product_type for r in products.product_type_choices(spark, product_case).orderBy("position").collect()] \
-        == ["OAK", "STEEL", "TIN"]
+    choices = products.product_type_choices(spark, product_case).orderBy("position").collect()
+    assert [r.product_type for r in choices] == ["OAK", "STEEL", "TIN"]
     profile = products.report_profile(spark, product_case).collect()[0]
     assert (profile.row_count, profile.country_count, profile.product_type_count) == (4, 2, 3)
 
@@ -146,7 +146,8 @@ def test_views_read_saved_reports(spark, sf01, scratch):
         rows(products.product_mix_share(spark, sf01))
     assert rows(products.country_choices(spark, sf01, report=saved_product)) == \
         rows(products.country_choices(spark, sf01))
-    assert rows(trend.trend_view(spark, sf01, "1Y", report=saved_trend)) == rows(trend.trend_view(spark, sf01, "1Y"))
+    assert rows(trend.trend_view(spark, sf01, "1Y", report=saved_trend)) == \
+        rows(trend.trend_view(spark, sf01, "1Y"))
     assert rows(trend.kpi_summary(spark, sf01, report=saved_trend)) == rows(trend.kpi_summary(spark, sf01))
     assert rows(alerts.anomaly_explorer(spark, sf01, report=saved_scores)) == \
         rows(alerts.anomaly_explorer(spark, sf01))
