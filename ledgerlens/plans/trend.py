@@ -15,7 +15,7 @@ from ledgerlens.functions.dates import period_label
 from ledgerlens.functions.numbers import currency_label, fixed_decimals, money_resum, money_sum, safe_ratio
 from ledgerlens.operators.aggregates import monthly_totals
 from ledgerlens.operators.relational import (
-    date_range_filter, preview, select_existing, trailing_range, with_position,
+    date_range_filter, preview, select_existing, table_profile, trailing_range, with_position,
 )
 from ledgerlens.operators.windows import growth_pct, mask_warmup, moving_average, previous_value
 from ledgerlens.plans import schemas
@@ -132,6 +132,9 @@ REVENUE_LABELS_SQL = trend_sql(
     "format('{:.1f}', mom_growth_pct) || '%' AS growth_label")
 # The trend projected to the requested columns that exist, in DuckDB's dialect.
 TREND_COLUMNS_SQL = trend_sql("month, revenue, order_count, unique_customers, revenue_ma3, mom_growth_pct")
+# Number of months and the first and last month of the trend, in DuckDB's dialect.
+TREND_PROFILE_SQL = trend_sql(
+    "CAST(COUNT(*) AS BIGINT) AS row_count, MIN(month) AS first_month, MAX(month) AS last_month")
 # Every stored order row, in DuckDB's dialect.
 TABLE_SCAN_SQL = "SELECT * FROM sales_orders"
 BROWSE_COLUMNS = ("month", "revenue", "order_count", "unique_customers", "revenue_ma3", "mom_growth_pct")
@@ -198,6 +201,11 @@ def trend_view(spark: SparkSession, location: str, timerange: str = "All", repor
     return mask_warmup(sliced, "revenue_ma3", "month", 2).select(*TREND_COLUMNS)
 
 
+def trend_profile(spark: SparkSession, location: str, report: str | None = None) -> DataFrame:
+    """Size and span of the revenue trend: months covered, first and last month."""
+    return table_profile(_trend(spark, location, report), [], "month")
+
+
 def trend_explorer(spark: SparkSession, location: str, report: str | None = None) -> DataFrame:
     """The trend for browsing: newest month first, without the previous-month column."""
     trend = _trend(spark, location, report)

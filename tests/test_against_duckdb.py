@@ -77,6 +77,7 @@ VIEW_CASES = [
     ("anomaly_map_data", alerts.anomaly_map_data, alerts.ANOMALY_MAP_DATA_SQL, ["country_key"]),
     ("trend_explorer", trend.trend_explorer, trend.TREND_EXPLORER_SQL, ["position"]),
     ("trend_preview", trend.trend_preview, trend.TREND_PREVIEW_SQL, ["position"]),
+    ("trend_profile", trend.trend_profile, trend.TREND_PROFILE_SQL, None),
     ("trend_view", trend.trend_view, trend.TREND_VIEW_SQL, ["month"]),
     ("kpi_summary", trend.kpi_summary, trend.KPI_SUMMARY_SQL, None),
     ("revenue_labels", trend.revenue_labels, trend.REVENUE_LABELS_SQL, ["month"]),
