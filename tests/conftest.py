@@ -19,12 +19,9 @@ DATA_DIR = os.environ["TEST_DATA_DIR"]
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", app_name="ledgerlens-tests", shuffle_partitions=4)
+    session = build_session("local[4]", app_name="ledgerlens-tests", shuffle_partitions=4,
+                            spark__sql__warehouse__dir=tempfile.mkdtemp(prefix="ledgerlens-warehouse-"))
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="ledgerlens-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
     yield session
 
 
