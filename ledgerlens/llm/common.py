@@ -55,3 +55,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 def id_bucket(doc_id: str, modulus: int) -> Column:
     """The CRC-32 of the id written as text, modulo ``modulus``; tells training rows from held-out ones."""
     return F.crc32(F.col(doc_id).cast("string")) % modulus
+
+
+def training_rows(docs: DataFrame, labels: DataFrame, label: str, rows: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """``doc_id, text, label`` of about ``rows`` labelled documents outside the held-out fifth.
+
+    The sample follows from a hash of the ids, so reruns agree. Its ids, whose number the
+    parameter bounds, are broadcast to the documents; the texts are not shuffled.
+    """
+    known = labels.where(F.col(label).isNotNull() & F.col(doc_id).isNotNull() & (id_bucket(doc_id, 5) != 0)) \
+        .groupBy(F.col(doc_id).alias("labelled_id")).agg(F.max(label).alias("label"))
+    share = min(1.0, rows / max(1, known.count()))
+    sample = known.where(F.pmod(F.xxhash64(F.lit("training rows"), "labelled_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    return docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")) \
+        .join(F.broadcast(sample), F.col("doc_id") == F.col("labelled_id")).select("doc_id", "text", "label")
