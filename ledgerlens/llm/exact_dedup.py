@@ -169,12 +169,13 @@ def find_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     """One row per document: which document of equal text stays, how many there are, and whether this one stays.
 
     Rows that repeat both id and text can't be told apart: if that id stays, all of them are marked
-    as kept. A large group of copies meets its one index entry in a join that Spark can split.
+    as kept. A large group of copies meets its one index entry in a join that Spark can split. The join is a
+    shuffle join by a hint: Spark can't see how many entries the index files hold and would broadcast them.
     """
     folder = work_dir(docs.sparkSession, "text-index")
     folder = folder if "://" in folder else f"file://{folder}"
     entries = index_entries(build_index(docs, folder, doc_id, text), folder)
-    return docs.select(F.col(doc_id).alias("doc_id"), text_digest(text).alias("text_sha256")).join(entries, "text_sha256") \
+    return docs.select(F.col(doc_id).alias("doc_id"), text_digest(text).alias("text_sha256")).join(entries.hint("merge"), "text_sha256") \
         .select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
 
 
