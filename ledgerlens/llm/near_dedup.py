@@ -30,6 +30,8 @@ BAND_ROWS = 5
 SLACK = 0.2
 PIECE_BYTES = 1 << 20
 PAIRS_PER_TASK = 500
+STRAGGLERS = 256
+ROWS_PER_SLICE = 20_000
 BASE = np.uint64(0x9E3779B97F4A7C15)
 BLANK = np.zeros(256, bool)
 BLANK[[32, *range(9, 14)]] = True
@@ -123,33 +125,105 @@ def likely_similar(one: Column, other: Column, threshold: float) -> Column:
     return (agreed / HASHES - 0.25) / 0.75 >= threshold - SLACK
 
 
-def confirm(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Those of the pairs ``a, b`` whose full sets are similar: 100 x intersection >= percent x union.
+def trials_with_hubs(pairs: DataFrame) -> DataFrame:
+    """Trials (see :func:`confirm`) of pairs ``a, b`` in which few nodes ``a`` have many partners.
 
-    Each ``a`` travels once to every task that compares it. A node in very many pairs has as many
-    tasks as it needs.
+    A node in very many pairs is compared by as many tasks as it needs.
     """
+    counts = pairs.groupBy("a").agg(F.floor(F.count("*") / PAIRS_PER_TASK + 1).alias("tasks"))
+    dealt = pairs.join(counts, "a").withColumn("arena", F.xxhash64("a", F.pmod(F.xxhash64("b"), "tasks")))
+    return dealt.select("arena", F.col("b").alias("node"), F.array("a").alias("against")) \
+        .union(dealt.select("arena", "a", F.lit(None).cast("array<long>")).distinct())
+
+
+def trials_across(members: DataFrame, threshold: float) -> DataFrame:
+    """Trials of all likely pairs of one bucket whose nodes lie in different components.
+
+    ``members`` has a row for each bucket and node. Most nodes of a bucket lie in its ``main``
+    component. The others, in blocks of about ``STRAGGLERS``, are compared with all nodes of the
+    bucket by their signatures; so a bucket costs its size times its stragglers, not its size squared.
+    A pair with several common buckets is left to the first.
+    """
+    least = (0.25 + 0.75 * (threshold - SLACK)) * HASHES
+    even = np.uint64(0x5555555555555555)
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hub = np.zeros(0, np.uint64)
+        arena, held, found = None, [], set()
+
+        def close() -> pa.RecordBatch:
+            return trial_rows([(arena, a, None) for a in sorted(found)])
+
+        for batch in batches:
+            columns = [batch[c].to_numpy(zero_copy_only=False) for c in ("arena", "straggler", "bucket", "node", "component", "in_main")]
+            signatures = batch["signature"].flatten().to_numpy().view(np.uint64).reshape(-1, HASHES // 32)
+            bands = batch["bands"].flatten().to_numpy().reshape(-1, HASHES // BAND_ROWS)
+            rows: list[tuple[int, int, list[int] | None]] = []
+            for i, (own, straggler, bucket, node, component, in_main) in enumerate(zip(*columns)):
+                if own != arena:
+                    yield close()
+                    arena, held, found, stacked = own, [], set(), None
+                if straggler:
+                    held.append((node, component, signatures[i], bands[i]))
+                    continue
+                if stacked is None:
+                    stacked = [np.array(c) for c in zip(*held)]
+                nodes, components, theirs, their_bands = stacked
+                differ = theirs ^ signatures[i]
+                agreed = HASHES - np.bitwise_count((differ | differ >> np.uint64(1)) & even).sum(axis=1, dtype=np.int64)
+                likely = np.flatnonzero((agreed >= least) & (components != component) & (in_main | (nodes < node)))
+                first = (their_bands[likely] == bands[i]).argmax(axis=1)
+                likely = likely[bands[i][first] == bucket]
+                if len(likely):
+                    found.update(nodes[likely].tolist())
+                    rows.append((own, node, nodes[likely].tolist()))
+            yield trial_rows(rows)
+        yield close()
+
+    strays = F.count(F.when(F.col("component") != F.col("main"), 1))
+    sizes = members.groupBy("bucket").agg(F.floor(strays / STRAGGLERS + 1).alias("blocks"), F.floor(F.count("*") / ROWS_PER_SLICE + 1).alias("slices"))
+    sized = members.join(sizes, "bucket").withColumn("in_main", F.col("component") == F.col("main"))
+    block, part = F.pmod(F.xxhash64("node"), "blocks"), F.pmod(F.xxhash64("node", F.lit(1)), "slices")
+    columns = ["bucket", "node", "component", "in_main", "signature", "bands"]
+    dealt = sized.where("not in_main").select(*columns, block.alias("block"), F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"), F.lit(True).alias("straggler")) \
+        .union(sized.select(*columns, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), part.alias("slice"), F.lit(False).alias("straggler")))
+    dealt = dealt.withColumn("arena", F.xxhash64("bucket", "block", "slice"))
+    return dealt.repartition("arena").sortWithinPartitions("arena", F.col("straggler").desc()).mapInArrow(
+        compare, "arena long, node long, against array<long>")
+
+
+def trial_rows(rows: list[tuple]) -> pa.RecordBatch:
+    columns = zip(*rows) if rows else ((), (), ())
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, (pa.int64(), pa.int64(), pa.list_(pa.int64())))],
+                                      ["arena", "node", "against"])
+
+
+def confirm(trials: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs ``a, b`` whose full sets are similar: 100 x intersection >= percent x union.
+
+    An arena is a group of trials for one task. In it, a row without ``against`` brings in a node that
+    others are compared with; any other row names the nodes to compare its own with.
+    """
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        arena, sets = None, {}
         for batch in batches:
             linked: tuple[list, list] = ([], [])
-            for a, b, body in zip(*(batch[c] for c in ("a", "b", "text"))):
-                own = shingle_set(body.as_py(), words)
-                if b.as_py() is None:
-                    hub = own
+            for own, node, against, body in zip(*(batch[c] for c in ("arena", "node", "against", "text"))):
+                if own.as_py() != arena:
+                    arena, sets = own.as_py(), {}
+                shingles = shingle_set(body.as_py(), words)
+                if not against.is_valid:
+                    sets[node.as_py()] = shingles
                     continue
-                common = len(np.intersect1d(hub, own, assume_unique=True))
-                if 100 * common >= percent * (len(hub) + len(own) - common):
-                    linked[0].append(a.as_py())
-                    linked[1].append(b.as_py())
+                for other in against.as_py():
+                    most = len(sets[other]) + len(shingles)
+                    common = most - len(np.union1d(sets[other], shingles))
+                    if 100 * common >= percent * (most - common):
+                        linked[0].append(other)
+                        linked[1].append(node.as_py())
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in linked], ["a", "b"])
 
-    counts = pairs.groupBy("a").agg(F.floor(F.count("*") / PAIRS_PER_TASK + 1).alias("tasks"))
-    dealt = pairs.join(counts, "a").select("a", "b", F.pmod(F.xxhash64("b"), "tasks").alias("task"))
-    visits = dealt.select("a", "b", "task", F.col("b").alias("node")) \
-        .union(dealt.select("a", F.lit(None).cast("long"), "task", "a").distinct())
-    return visits.join(texts, "node").select("a", "task", "b", "text").repartition("a", "task") \
-        .sortWithinPartitions("a", "task", F.col("b").asc_nulls_first()).mapInArrow(compare, "a long, b long")
+    return trials.join(texts, "node").select("arena", "node", "against", "text").repartition("arena") \
+        .sortWithinPartitions("arena", F.col("against").isNotNull()).mapInArrow(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -174,22 +248,16 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, doc_id:
     pairs = pairs.join(signed.select(F.col("node").alias("a"), F.col("signature").alias("sa")), "a") \
         .join(signed.select(F.col("node").alias("b"), F.col("signature").alias("sb")), "b") \
         .where(likely_similar(F.col("sa"), F.col("sb"), percent / 100)).select("a", "b").distinct()
-    tested = staged(pairs)
-    links = staged(confirm(tested, texts, words, percent))
+    links = staged(confirm(trials_with_hubs(staged(pairs)), texts, words, percent))
 
     found = connected_components(links)
     labelled = members.join(found, "node", "left").join(
         found.select(F.col("node").alias("hub"), F.col("component").alias("hub_component")), "hub", "left") \
         .select("bucket", "node", F.coalesce("component", "node").alias("component"), F.coalesce("hub_component", "hub").alias("main"))
     apart = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    labelled = staged(labelled.join(apart, "bucket", "left_semi").join(signed, "node"))
-    one, other = labelled.where("component != main").alias("one"), labelled.alias("other")
-    missed = one.join(other, (F.col("one.bucket") == F.col("other.bucket")) & (F.col("one.component") != F.col("other.component"))
-                      & ((F.col("other.component") == F.col("other.main")) | (F.col("one.node") < F.col("other.node")))
-                      & likely_similar(F.col("one.signature"), F.col("other.signature"), percent / 100)) \
-        .select(F.least("one.node", "other.node").alias("a"), F.greatest("one.node", "other.node").alias("b")).distinct() \
-        .join(tested, ["a", "b"], "left_anti")
-    links = links.union(staged(confirm(staged(missed), texts, words, percent)))
+    mixed_buckets = staged(labelled.join(apart.select("bucket"), "bucket", "left_semi").join(nodes.drop("set_id"), "node"))
+    trials = staged(trials_across(mixed_buckets, percent / 100))
+    links = links.union(staged(confirm(trials, texts, words, percent)))
 
     found = connected_components(links)
     groups = classes.join(found, "node", "left").select("set_id", F.coalesce("component", "node").alias("component_id"))
