@@ -69,9 +69,15 @@ def with_baselines(panel: DataFrame, entity: str = "country_key", period: str =
     return attach_group_stats(panel, (entity,), baseline_aggregates(), (period,))
 
 
+# Deviations below this share of the mean come from rounding, not from the data.
+ROUNDING = 1e-12
+
+
 def zscore(value: str, mean: str, sd: str) -> Column:
-    """``(value - mean) / sd`` when ``sd > 0``, else 0 (also for a NULL ``sd``)."""
-    return F.when(F.col(sd) > 0, (F.col(value).cast("double") - F.col(mean)) / F.col(sd)).otherwise(F.lit(0.0))
+    """``(value - mean) / sd`` when ``sd > 0``, else 0 (also for a NULL ``sd`` or a deviation by rounding)."""
+    deviation = F.col(value).cast("double") - F.col(mean)
+    noise = F.coalesce(F.abs(deviation) <= ROUNDING * F.abs(mean), F.lit(False))
+    return F.when((F.col(sd) > 0) & ~noise, deviation / F.col(sd)).otherwise(F.lit(0.0))
 
 
 def strictly_above(c: Column, threshold: float) -> Column:
@@ -150,8 +156,8 @@ def fulfillment_flag(spec: ScoringSpec = DEFAULT_SPEC) -> dict[str, Column]:
     k = F.lit(spec.rate_band_k)
     lo = F.col("avg_fulfillment_rate") - k * F.col("stddev_fulfillment_rate")
     hi = F.col("avg_fulfillment_rate") + k * F.col("stddev_fulfillment_rate")
-    rate = F.col("fulfillment_rate")
-    return {"fulfillment_anomaly": F.coalesce((rate < lo) | (rate > hi), F.lit(False))}
+    rate, noise = F.col("fulfillment_rate"), ROUNDING * F.abs("avg_fulfillment_rate")
+    return {"fulfillment_anomaly": F.coalesce((rate < lo - noise) | (rate > hi + noise), F.lit(False))}
 
 
 def component_values(spec: ScoringSpec = DEFAULT_SPEC) -> dict[str, Column]:

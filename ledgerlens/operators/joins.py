@@ -7,47 +7,14 @@ from pyspark.sql import functions as F
 
 from ledgerlens.settings import ISO3_CODES
 
-# A key is hot when it holds more than this share of the fact rows. At most
-# 1 / HOT_SHARE keys can qualify, which bounds what the hot path broadcasts.
-HOT_SHARE = 0.002
 
+def dimension_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, how: str = "inner") -> DataFrame:
+    """Join a fact table to a dimension on the dimension's unique key, reading each side once.
 
-def hot_keys(source: DataFrame, key: str, hot_share: float = HOT_SHARE) -> DataFrame:
-    """Keys of ``source`` holding more than ``hot_share`` of its non-NULL keys, as ``__hot_key``.
-
-    The count is partially aggregated on the map side and the total is a
-    scalar subquery over the same per-key counts, so the key column is
-    scanned and shuffled once. At most
-    ``1 / hot_share`` keys can qualify, which makes the result safe to
-    broadcast at any scale.
-    """
-    counts = (source.select(F.col(key).alias("__hot_key")).where(F.col("__hot_key").isNotNull())
-              .groupBy("__hot_key").count())
-    total = counts.select(F.sum("count")).scalar()
-    return counts.where(F.col("count") > total * F.lit(hot_share)).select("__hot_key")
-
-
-def skew_aware_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, how: str = "inner",
-                    key_source: DataFrame | None = None, hot_share: float = HOT_SHARE) -> DataFrame:
-    """Join a fact table to a dimension on the dimension's unique key, splitting hot keys.
-
-    A sort-merge join sends every row of one key to one task, so a buyer that
-    places a third of all orders would become a single straggler task. Keys
-    holding more than ``hot_share`` of the rows of ``key_source`` (the base
-    table the fact key comes from; the fact itself by default) are joined
-    map-side against a broadcast of their dimension rows, which number at
-    most ``1 / hot_share`` because the dimension key is unique. All other
-    rows take the ordinary shuffle join, where Spark may still broadcast the
-    dimension after measuring it. ``how`` is ``inner`` or ``left``.
+    A key with very many rows is left to adaptive execution, which splits its
+    partition among several tasks and repeats only the dimension's side.
     """
-    hot = F.broadcast(hot_keys(key_source if key_source is not None else fact, fact_key, hot_share))
-    is_hot = F.col(fact_key) == F.col("__hot_key")
-    fact_hot = fact.join(hot, is_hot, "left_semi")
-    fact_cold = fact.join(hot, is_hot, "left_anti")
-    dim_hot = dim.join(hot, F.col(dim_key) == F.col("__hot_key"), "left_semi")
-    hot_part = fact_hot.join(F.broadcast(dim_hot), F.col(fact_key) == F.col(dim_key), how)
-    cold_part = fact_cold.join(dim, F.col(fact_key) == F.col(dim_key), how)
-    return hot_part.unionByName(cold_part)
+    return fact.join(dim, F.col(fact_key) == F.col(dim_key), how)
 
 
 def nation_geography(nations: DataFrame, regions: DataFrame) -> DataFrame:

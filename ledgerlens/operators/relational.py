@@ -77,10 +77,15 @@ def member_filter(df: DataFrame, column: str, value, member_column: str,
 def latest_period(df: DataFrame, column: str = "month") -> DataFrame:
     """Rows at the table-wide greatest value of ``column``.
 
-    The maximum is a scalar subquery evaluated with a distributed aggregate,
-    not a value pulled back to the Spark driver.
+    For reports with a bounded number of rows: a window finds the maximum in one
+    task, so the report is computed only once.
     """
-    return df.where(F.col(column) == df.select(F.max(column)).scalar())
+    return _with_latest(df, column).where(F.col(column) == F.col("__latest")).drop("__latest")
+
+
+def _with_latest(df: DataFrame, column: str) -> DataFrame:
+    everything = Window.partitionBy().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return df.withColumn("__latest", F.max(column).over(everything))
 
 
 def trailing_range(df: DataFrame, timerange: str = "All", column: str = "month") -> DataFrame:
@@ -92,8 +97,7 @@ def trailing_range(df: DataFrame, timerange: str = "All", column: str = "month")
     months = TRAILING_RANGES.get(timerange)
     if months is None:
         return df
-    latest = df.select(F.max(column)).scalar()
-    return df.where(F.col(column) >= shift_months(latest, -months))
+    return _with_latest(df, column).where(F.col(column) >= shift_months(F.col("__latest"), -months)).drop("__latest")
 
 
 def with_position(df: DataFrame, *order: Column, name: str = "position") -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import types as T
 
 from ledgerlens.functions.dates import month_bucket
 from ledgerlens.operators.relational import date_range_filter, distinct_orders
-from ledgerlens.session import job_dir
+from ledgerlens.session import job_dir, range_tag
+from ledgerlens.settings import DEFAULT_END, DEFAULT_START
 from ledgerlens.sources.files import load_report, save_report
 from ledgerlens.sources.tables import Tables
 
@@ -45,9 +46,9 @@ def orders_for_reports(t: Tables, start, end, columns=ORDER_COLUMNS, with_month:
     return orders.withColumn("month", month_bucket("o_orderdate")) if with_month else orders
 
 
-def report_dir(spark: SparkSession, location: str, out_dir: str | None) -> str:
-    """Where the reports computed from ``location`` are saved."""
-    return out_dir or job_dir(spark, "reports", location)
+def report_dir(spark: SparkSession, location: str, out_dir: str | None, start=DEFAULT_START, end=DEFAULT_END) -> str:
+    """Where the reports computed from ``location`` over one date range are saved."""
+    return out_dir or f"{job_dir(spark, 'reports', location)}/{range_tag(start, end)}"
 
 
 def save_and_reload(df: DataFrame, path: str, schema: T.StructType) -> DataFrame:

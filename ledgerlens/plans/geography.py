@@ -23,7 +23,7 @@ from ledgerlens.operators.anomaly import (
     baselines, hover_text, score_panel,
 )
 from ledgerlens.operators.joins import (
-    buyer_geography, lookup_codes, skew_aware_join, unmapped_keys,
+    buyer_geography, dimension_join, lookup_codes, unmapped_keys,
 )
 from ledgerlens.operators.relational import date_range_filter, distinct_orders, period_index, top_n
 from ledgerlens.operators.windows import cumulative_share, rank_by
@@ -411,12 +411,12 @@ def geographic_anomalies(spark: SparkSession, location: str, start=DEFAULT_START
     Nations without an ISO code get a NULL code; they are logged as a data
     quality warning and saved beside the report as ``unmapped_countries``.
     """
-    folder = report_dir(spark, location, out_dir)
+    folder = report_dir(spark, location, out_dir, start, end)
     scored = compute_scored_panel(_tables(spark, location), start, end, spec)
     saved = save_and_reload(scored, f"{folder}/geographic_anomalies", schemas.GEOGRAPHIC_ANOMALIES)
     unmapped = unmapped_keys(saved, "country")
     unmapped.write.mode("overwrite").parquet(f"{folder}/unmapped_countries")
-    names = [r.country for r in spark.read.parquet(f"{folder}/unmapped_countries").limit(100).collect()]
+    names = [r.country for r in spark.read.parquet(f"{folder}/unmapped_countries").collect()]
     if names:
         log.warning("countries without an ISO code: %s", ", ".join(sorted(names)))
     return saved
@@ -460,7 +460,7 @@ def geographic_revenue(spark: SparkSession, location: str, start=DEFAULT_START,
                        out_dir: str | None = None) -> DataFrame:
     """Compute the revenue-by-nation report, save it over any earlier copy, and return it."""
     df = compute_geographic_revenue(_tables(spark, location), start, end)
-    return save_and_reload(df, f"{report_dir(spark, location, out_dir)}/geographic_revenue",
+    return save_and_reload(df, f"{report_dir(spark, location, out_dir, start, end)}/geographic_revenue",
                            schemas.GEOGRAPHIC_REVENUE)
 
 
@@ -489,7 +489,7 @@ def customer_segments(spark: SparkSession, location: str, start=DEFAULT_START, e
                       out_dir: str | None = None) -> DataFrame:
     """Compute the market-segment report, save it over any earlier copy, and return it."""
     df = compute_customer_segments(_tables(spark, location), start, end)
-    return save_and_reload(df, f"{report_dir(spark, location, out_dir)}/customer_segments",
+    return save_and_reload(df, f"{report_dir(spark, location, out_dir, start, end)}/customer_segments",
                            schemas.CUSTOMER_SEGMENTS)
 
 
@@ -529,7 +529,7 @@ def top_customers(spark: SparkSession, location: str, n: int = 100, start=DEFAUL
                   out_dir: str | None = None) -> DataFrame:
     """Compute the top-buyer ranking, save it over any earlier copy, and return it."""
     df = compute_top_customers(_tables(spark, location), n, start, end)
-    return save_and_reload(df, f"{report_dir(spark, location, out_dir)}/top_customers", schemas.TOP_CUSTOMERS)
+    return save_and_reload(df, f"{report_dir(spark, location, out_dir, start, end)}/top_customers", schemas.TOP_CUSTOMERS)
 
 
 def approx_country_customers(spark: SparkSession, location: str, start=DEFAULT_START, end=DEFAULT_END,
@@ -543,8 +543,7 @@ def approx_country_customers(spark: SparkSession, location: str, start=DEFAULT_S
     t = _tables(spark, location)
     raw = date_range_filter(t.orders.select("o_custkey", "o_orderdate"), "o_orderdate", start, end)
     raw = raw.select("o_custkey", month_bucket("o_orderdate").alias("month"))
-    tagged = skew_aware_join(raw, buyer_geography(t.buyers, t.nations, t.regions), "o_custkey", "c_custkey",
-                             key_source=t.orders)
+    tagged = dimension_join(raw, buyer_geography(t.buyers, t.nations, t.regions), "o_custkey", "c_custkey")
     return tagged.groupBy("month", F.col("n_nationkey").alias("country_key"), F.col("n_name").alias("country")) \
         .agg(F.approx_count_distinct("o_custkey", rsd).cast("double").alias("approx_unique_customers"))
 
@@ -554,21 +553,21 @@ def order_geography(spark: SparkSession, location: str) -> DataFrame:
     t = _tables(spark, location)
     orders = distinct_orders(t.orders.select(
         "o_orderkey", "o_custkey", "o_orderdate", "o_totalprice", "o_orderstatus"))
-    joined = skew_aware_join(orders, buyer_geography(t.buyers, t.nations, t.regions), "o_custkey", "c_custkey",
-                             key_source=t.orders)
+    joined = dimension_join(orders, buyer_geography(t.buyers, t.nations, t.regions), "o_custkey", "c_custkey")
     return joined.select("o_orderkey", "o_custkey", "o_orderdate", "o_totalprice", "o_orderstatus",
                          "n_nationkey", "n_name", "r_name")
 
 
-def sql_table_load(spark: SparkSession, location: str, schema: str = "ledgerlens",
+def sql_table_load(spark: SparkSession, location: str, schema: str | None = None,
                    table: str = "country_month_metrics") -> DataFrame:
     """Store the nation-month panel as a catalog table by SQL statements, then read it back.
 
     The table is created over a folder in the shared directory if missing and
     its contents are replaced on every run (``INSERT OVERWRITE``), so reruns
-    never append.
+    never append. By default each location has a schema of its own.
     """
     folder = job_dir(spark, "tables", location)
+    schema = schema or "ledgerlens_" + folder.rsplit("-", 1)[-1]
     create_schema(spark, schema, f"{folder}/{schema}.db")
     view = f"panel_{uuid.uuid4().hex[:8]}"
     compute_country_panel(_tables(spark, location)).createOrReplaceTempView(view)

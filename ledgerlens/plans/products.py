@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.numbers import money_sum
 from ledgerlens.functions.text import last_token
 from ledgerlens.operators.aggregates import regroup_sum
-from ledgerlens.operators.joins import buyer_geography, skew_aware_join
+from ledgerlens.operators.joins import buyer_geography, dimension_join
 from ledgerlens.operators.relational import (
     distinct_lines, distinct_orders, distinct_values, member_filter, pinned_values, table_profile, with_position,
 )
@@ -130,8 +130,7 @@ def compute_product_revenue(t: Tables, start=DEFAULT_START, end=DEFAULT_END) ->
     grouping-sets aggregate over a single pass of the joined lines.
     """
     orders = orders_for_reports(t, start, end, ("o_orderkey", "o_custkey", "o_orderdate"))
-    tagged = skew_aware_join(orders, buyer_geography(t.buyers, t.nations), "o_custkey", "c_custkey", how="left",
-                             key_source=t.orders)
+    tagged = dimension_join(orders, buyer_geography(t.buyers, t.nations), "o_custkey", "c_custkey", how="left")
     lines = distinct_lines(t.lines.select(*LINE_COLUMNS), t.prepartitioned)
     joined = lines.join(tagged.select("o_orderkey", "month", "n_name"),
                         F.col("l_orderkey") == F.col("o_orderkey"))
@@ -154,7 +153,7 @@ def product_revenue_by_country(spark: SparkSession, location: str, start=DEFAULT
                                out_dir: str | None = None) -> DataFrame:
     """Compute the product revenue report, save it over any earlier copy, and return it."""
     df = compute_product_revenue(Tables(spark, location), start, end)
-    return save_and_reload(df, f"{report_dir(spark, location, out_dir)}/product_revenue_by_country",
+    return save_and_reload(df, f"{report_dir(spark, location, out_dir, start, end)}/product_revenue_by_country",
                            schemas.PRODUCT_REVENUE)
 
 
@@ -217,16 +216,14 @@ def _lines_with_orders(t: Tables, orders: DataFrame) -> DataFrame:
     """
     lines = distinct_lines(t.lines.select(*LINE_COLUMNS), t.prepartitioned)
     joined = lines.join(orders, F.col("l_orderkey") == F.col("o_orderkey"))
-    return skew_aware_join(joined, t.parts.select("p_partkey", "p_type"), "l_partkey", "p_partkey",
-                           key_source=t.lines)
+    return dimension_join(joined, t.parts.select("p_partkey", "p_type"), "l_partkey", "p_partkey")
 
 
 def sales_line_country(spark: SparkSession, location: str) -> DataFrame:
     """Distinct order lines joined to their order, part, buyer and buyer nation (no date filter)."""
     t = Tables(spark, location)
     orders = distinct_orders(t.orders.select("o_orderkey", "o_orderdate", "o_custkey"))
-    orders = skew_aware_join(orders, buyer_geography(t.buyers, t.nations), "o_custkey", "c_custkey",
-                             key_source=t.orders)
+    orders = dimension_join(orders, buyer_geography(t.buyers, t.nations), "o_custkey", "c_custkey")
     return _lines_with_orders(t, orders).select(
         "l_orderkey", "l_linenumber", "l_partkey", "l_extendedprice", "o_orderdate", "o_custkey", "p_type",
         "n_nationkey", "n_name")

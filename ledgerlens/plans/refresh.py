@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.plans import schemas
-from ledgerlens.plans.alerts import run_alert_check
+from ledgerlens.plans.alerts import outbox_path, run_alert_check
 from ledgerlens.plans.common import stage_orders
 from ledgerlens.plans.geography import COUNTRY_MONTH_METRICS_SQL, compute_scored_panel
 from ledgerlens.plans.products import PRODUCT_REVENUE_BY_COUNTRY_SQL, compute_product_revenue
@@ -36,8 +36,8 @@ def monthly_refresh(spark: SparkSession, location: str, start=DEFAULT_START, end
     """Recompute the trend, product and anomaly reports, save them, then check for alerts.
 
     Each report overwrites its earlier copy, so a rerun (also after a stop at
-    any point) leaves the same three reports. Reports and the outbox go to
-    ``out_dir`` (default: this job's folder in the shared directory). The alert check reads the saved
+    any point) leaves the same three reports. Reports go to
+    ``out_dir`` (default: this job's folder in the shared directory), alerts to the one outbox of the location. The alert check reads the saved
     anomaly report and writes at most one outbox entry per month. Returns one
     row per saved report with the number of rows written. The orders are
     de-duplicated once and written beside the reports; all three reports
@@ -64,5 +64,5 @@ def monthly_refresh(spark: SparkSession, location: str, start=DEFAULT_START, end
     with ThreadPoolExecutor(max_workers=len(REFRESHED)) as pool:
         counts = list(pool.map(lambda item: save_and_count(*item), REFRESHED))
     saved_scores = load_report(spark, f"{folder}/geographic_anomalies", schemas.GEOGRAPHIC_ANOMALIES)
-    run_alert_check(saved_scores, outbox or f"{folder}/outbox")
+    run_alert_check(saved_scores, outbox or outbox_path(spark, location))
     return spark.createDataFrame(counts, "report string, row_count bigint")

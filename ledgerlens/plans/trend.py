@@ -160,7 +160,7 @@ def revenue_trend(spark: SparkSession, location: str, start=DEFAULT_START, end=D
                   out_dir: str | None = None) -> DataFrame:
     """Compute the revenue trend, save it over any earlier copy, and return the saved report."""
     df = compute_revenue_trend(Tables(spark, location), start, end)
-    return save_and_reload(df, f"{report_dir(spark, location, out_dir)}/revenue_trend", schemas.REVENUE_TREND)
+    return save_and_reload(df, f"{report_dir(spark, location, out_dir, start, end)}/revenue_trend", schemas.REVENUE_TREND)
 
 
 def table_scan_orders(spark: SparkSession, location: str, name: str = "sales_orders") -> DataFrame:
@@ -275,7 +275,7 @@ def fulfillment_metrics(spark: SparkSession, location: str, start=DEFAULT_START,
                         out_dir: str | None = None) -> DataFrame:
     """Compute the fulfillment report, save it over any earlier copy, and return it."""
     df = compute_fulfillment_metrics(Tables(spark, location), start, end)
-    return save_and_reload(df, f"{report_dir(spark, location, out_dir)}/fulfillment_metrics",
+    return save_and_reload(df, f"{report_dir(spark, location, out_dir, start, end)}/fulfillment_metrics",
                            schemas.FULFILLMENT_METRICS)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -69,3 +70,8 @@ def job_dir(spark: SparkSession, job: str, source: str) -> str:
     tag = hashlib.sha1(full.encode()).hexdigest()[:10]
     base = full.rsplit("/", 1)[-1] or "data"
     return f"{shared_dir(spark)}/ledgerlens/{job}/{base}-{tag}"
+
+
+def range_tag(start, end) -> str:
+    """A folder name for results over ``[start, end)``, so that other date ranges don't replace them."""
+    return re.sub(r"[^0-9A-Za-z]+", "-", f"{start}_{end}")

@@ -16,7 +16,6 @@ result is the sum of all partials. Distinct counts stay exact because a
 
 from __future__ import annotations
 
-import os
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +26,7 @@ from ledgerlens.functions.numbers import money_sum, safe_ratio
 from ledgerlens.operators.joins import buyer_geography
 from ledgerlens.operators.relational import date_range_filter
 from ledgerlens.plans.trend import trend_sql
-from ledgerlens.session import job_dir
+from ledgerlens.session import job_dir, range_tag
 from ledgerlens.settings import DEFAULT_END, DEFAULT_START
 from ledgerlens.sources.files import path_missing
 from ledgerlens.sources.tables import TABLE_SCHEMAS, Tables, table_path
@@ -38,7 +37,9 @@ def order_file_stream(spark: SparkSession, source: str, max_files_per_trigger: i
     reader = spark.readStream.schema(TABLE_SCHEMAS["sales_orders"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if source.endswith(".parquet") and (os.path.isfile(source) or "://" in source):
+    path = spark._jvm.org.apache.hadoop.fs.Path(source)
+    store = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if store.exists(path) and store.getFileStatus(path).isFile():
         folder, name = source.rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(source)
@@ -116,7 +117,7 @@ def revenue_trend_stream(spark: SparkSession, location: str, start=DEFAULT_START
     holds the checkpoint and the partial sums and defaults to a folder in the
     shared directory.
     """
-    state = state_dir or f"{job_dir(spark, 'streams', location)}/revenue_trend_{STATE_VERSION}"
+    state = state_dir or f"{job_dir(spark, 'streams', location)}/revenue_trend_{STATE_VERSION}_{range_tag(start, end)}"
     source = source or table_path(location, "sales_orders")
     events = dedup_events(order_file_stream(spark, source, max_files_per_trigger), start, end)
     _run(events, f"{state}/partials", f"{state}/checkpoint", lambda b: _partial_sums(b, ["month"]))
@@ -138,7 +139,7 @@ def country_metrics_stream(spark: SparkSession, location: str, start=DEFAULT_STA
     keys, which the buyer's nation cannot change.
     """
     t = Tables(spark, location)
-    state = state_dir or f"{job_dir(spark, 'streams', location)}/country_metrics_{STATE_VERSION}"
+    state = state_dir or f"{job_dir(spark, 'streams', location)}/country_metrics_{STATE_VERSION}_{range_tag(start, end)}"
     source = source or table_path(location, "sales_orders")
     events = dedup_events(order_file_stream(spark, source, max_files_per_trigger), start, end)
     keys = ["month", F.col("n_nationkey").alias("country_key"), F.col("n_name").alias("country"),

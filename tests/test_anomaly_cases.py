@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.anomaly import severity_band, with_baselines, with_iqr_outliers, with_mom_changes
-from ledgerlens.plans import alerts, geography
+from ledgerlens.plans import alerts, geography, trend
 from ledgerlens.sources.outbox import read_outbox
+from ledgerlens.streaming import orders as streams
 from tests.builders import buyer, month_start, months, nation, order, write_tables
 
 
@@ -200,3 +201,32 @@ def test_severe_only_in_earlier_month_gives_no_alert(spark, tmp_path_factory, sc
     assert alerts.alert_digest(spark, folder).count() == 0
     assert alerts.severe_alert_check(spark, folder, outbox=f"{scratch}/outbox").count() == 0
     assert alerts.alert_outbox(spark, folder, path=f"{scratch}/outbox").count() == 0
+
+
+def test_rounding_is_no_anomaly(spark, scratch):
+    """A constant order value and a constant rate of one in three stay at 0 and unflagged, whatever the number of orders."""
+    rows, key = [], 1
+    for i, (y, m) in enumerate(months((1995, 1), 12)):
+        for n in range(3 * (i % 4 + 1)):
+            rows.append(order(key, 1, month_start(y, m, 1 + n), 100.10, "F" if n % 3 == 0 else "O"))
+            key += 1
+    folder = write_tables(spark, f"{scratch}/tables", geo_nations=[nation(7, "FRANCE")], buyers=[buyer(1, 7)], sales_orders=rows)
+    for r in geography.geographic_anomalies(spark, folder, out_dir=f"{scratch}/out").collect():
+        assert r.aov_zscore == 0 and not r.aov_anomaly and not r.fulfillment_anomaly
+
+
+def test_results_of_other_ranges_and_places_stay(spark, severe_case, scratch):
+    one = write_tables(spark, f"{scratch}/one", geo_nations=[nation(7, "FRANCE")], buyers=[buyer(1, 7)],
+                       sales_orders=[order(1, 1, month_start(1996, 1), 5.0)])
+    early = trend.revenue_trend(spark, severe_case, end="1995-07-01 00:00:00")
+    late = trend.revenue_trend(spark, severe_case, start="1998-01-01 00:00:00")
+    assert (early.count(), late.count()) == (6, 7)
+    loaded = geography.sql_table_load(spark, severe_case)
+    assert (geography.sql_table_load(spark, one).count(), loaded.count()) == (1, 43)
+
+
+def test_stream_reads_a_folder_given_as_uri(spark, severe_case, scratch):
+    got = streams.revenue_trend_stream(spark, f"file://{severe_case}", state_dir=f"{scratch}/a")
+    assert got.count() == 43
+    half = streams.revenue_trend_stream(spark, severe_case, end="1995-07-01 00:00:00")
+    assert (half.count(), streams.revenue_trend_stream(spark, severe_case).count()) == (6, 43)

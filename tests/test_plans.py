@@ -1,4 +1,4 @@
-"""Physical plans: pushdown, single scans and shuffles, no Python evaluation, and hot-key joins."""
+"""Physical plans: pushdown, single scans and shuffles, no Python evaluation, and dimension joins."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.joins import hot_keys, skew_aware_join
+from ledgerlens.operators.joins import dimension_join
 from ledgerlens.plans import alerts, geography, products, trend
 from ledgerlens.sources.tables import Tables
 
@@ -45,19 +45,23 @@ def test_no_python_in_plans(spark, sf01, scratch, query):
         assert node not in plan
 
 
-def test_skew_aware_join_matches_plain_join(spark):
+def test_dimension_join_with_a_hot_key(spark):
     # Made-up facts: key 1 holds over a third of the rows; key 99 has no dimension row; one key is NULL.
     facts = ([(i, 1) for i in range(400)] + [(1000 + i, i % 50 + 2) for i in range(700)]
              + [(5000, 99), (5001, None)])
     fact = spark.createDataFrame(facts, "fact_id long, k long").repartition(7)
     dim = spark.createDataFrame([(k, f"name{k}") for k in range(1, 60)], "dk long, name string")
-    hot = {r["__hot_key"] for r in hot_keys(fact, "k", 0.1).collect()}
-    assert hot == {1}
-    for how in ("inner", "left"):
-        got = sorted(tuple(r) for r in skew_aware_join(fact, dim, "k", "dk", how, hot_share=0.1).collect())
-        want = sorted(tuple(r) for r in fact.join(dim, F.col("k") == F.col("dk"), how).collect())
-        assert got == want
-    assert fact.count() == 1102
+    matched = {(i, k, k, f"name{k}") for i, k in facts if k is not None and k < 60}
+    unmatched = {(5000, 99, None, None), (5001, None, None, None)}
+    assert {tuple(r) for r in dimension_join(fact, dim, "k", "dk").collect()} == matched
+    assert {tuple(r) for r in dimension_join(fact, dim, "k", "dk", "left").collect()} == matched | unmatched
+
+
+@pytest.mark.parametrize("query, table", [
+    (products.sales_line_country, "l_orderkey"), (products.sales_line_product, "l_orderkey"),
+    (geography.order_geography, "o_orderkey"), (alerts.alert_digest, "o_orderkey")])
+def test_facts_are_scanned_once(spark, sf01, query, table):
+    assert len(re.findall(rf"Relation \[{table}", optimized_text(query(spark, sf01)))) == 1
 
 
 def test_bucketed_layout_removes_fact_shuffles(spark, sf01, scratch):
