@@ -69,7 +69,7 @@ def plan_mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHT_CYCLE, max_epo
     limits = draws.join(sources, F.col("source").eqNullSafe(F.col("of"))) \
         .select("of", block.alias("block"), "draw", "words", "epochs").withColumn("left", budget - before) \
         .groupBy("of", "block").agg(F.max(F.when(F.col("left") > 0, F.struct(
-            "draw", F.least(F.col("left") / F.col("words"), F.lit(1.0)).alias("share")))).alias("limit"))
+            "draw", F.least(F.coalesce(F.try_divide("left", "words"), F.lit(1.0)), F.lit(1.0)).alias("share")))).alias("limit"))
     limits = staged(limits.select(F.col("of").alias("limit_of"), F.col("block").alias("limit_block"), "limit"))
     placed = keyed.join(sources, F.col("source").eqNullSafe(F.col("of"))) \
         .join(limits, F.col("source").eqNullSafe(F.col("limit_of")) & (block == F.col("limit_block")))
