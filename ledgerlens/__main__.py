@@ -2,6 +2,7 @@
 
     python -m ledgerlens refresh /data/sales [--out /shared/reports] [--catalog SCHEMA]
     python -m ledgerlens report revenue_trend /data/sales [--out /shared/reports]
+    python -m ledgerlens alert /data/sales [--report /shared/reports/geographic_anomalies]
     python -m ledgerlens bucket /data/sales SCHEMA /shared/bucketed --buckets 4096
 
 Use it as the application of ``spark-submit``; the session takes its master
@@ -12,7 +13,7 @@ from __future__ import annotations
 
 import argparse
 
-from ledgerlens.plans import geography, products, refresh, trend
+from ledgerlens.plans import alerts, geography, products, refresh, trend
 from ledgerlens.session import build_session
 from ledgerlens.sources.layout import write_bucketed_tables
 
@@ -38,6 +39,10 @@ def main(argv: list[str] | None = None) -> None:
     one.add_argument("name", choices=sorted(REPORTS))
     one.add_argument("location")
     one.add_argument("--out")
+    check = commands.add_parser("alert", help="publish the latest month's severe anomalies to the outbox")
+    check.add_argument("location")
+    check.add_argument("--report", help="the saved anomaly report; recomputed when not given")
+    check.add_argument("--outbox")
     layout = commands.add_parser("bucket", help="write the bucketed layout of the base tables")
     layout.add_argument("location")
     layout.add_argument("schema")
@@ -50,6 +55,8 @@ def main(argv: list[str] | None = None) -> None:
         refresh.monthly_refresh(spark, args.location, out_dir=args.out, catalog=args.catalog).show(truncate=False)
     elif args.command == "report":
         print(REPORTS[args.name](spark, args.location, out_dir=args.out).count(), "rows saved")
+    elif args.command == "alert":
+        alerts.severe_alert_check(spark, args.location, report=args.report, outbox=args.outbox).show(truncate=False)
     else:
         write_bucketed_tables(spark, args.location, args.schema, args.folder, args.buckets)
 

@@ -24,11 +24,6 @@ def month_bucket(c: Column | str) -> Column:
     return F.trunc(F.col(c) if isinstance(c, str) else c, "month")
 
 
-def parse_period(c: Column | str) -> Column:
-    """Parse ISO ``yyyy-MM-dd`` text into a date; malformed text is an error."""
-    return F.to_date(F.col(c) if isinstance(c, str) else c, "yyyy-MM-dd")
-
-
 def shift_months(c: Column | str, months: int) -> Column:
     """Calendar-month arithmetic on a date (negative ``months`` go back)."""
     return F.add_months(F.col(c) if isinstance(c, str) else c, months)

@@ -83,15 +83,6 @@ def entity_period_panel(per_buyer: DataFrame, buyer_geo: DataFrame) -> DataFrame
     )
 
 
-def share_of_total(df: DataFrame, value: str, out: str) -> DataFrame:
-    """``out = 100 * value / sum(value)`` over all rows, NULL when the total is 0.
-
-    The total is a scalar subquery computed with a distributed aggregate.
-    """
-    total = df.select(F.sum(value)).scalar()
-    return df.withColumn(out, safe_ratio(F.col(value), total, 100.0))
-
-
 def shares_in_bounded_table(df: DataFrame, pairs: dict[str, str]) -> DataFrame:
     """Percentages of the column totals on a small, dimension-bounded result.
 

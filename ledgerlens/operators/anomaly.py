@@ -219,11 +219,6 @@ def reasons_value() -> dict[str, Column]:
     return {"anomaly_types": F.expr(_REASONS_SQL)}
 
 
-def with_zscores(df: DataFrame, spec: ScoringSpec = DEFAULT_SPEC) -> DataFrame:
-    """Z-scores of revenue, orders, buyers and order value, and a flag for each."""
-    return df.withColumns(zscore_values()).withColumns(zscore_flags(spec))
-
-
 def with_iqr_outliers(df: DataFrame, spec: ScoringSpec = DEFAULT_SPEC) -> DataFrame:
     """Tukey fences ``q1 - k*iqr`` and ``q3 + k*iqr`` and a 0/1 outside-the-fences flag."""
     return df.withColumns(iqr_fences(spec)).withColumns(iqr_flag())
@@ -241,31 +236,6 @@ def with_mom_changes(df: DataFrame, spec: ScoringSpec = DEFAULT_SPEC, entity: st
     return df.withColumns(values).withColumns(mom_flags(spec))
 
 
-def with_expected_deviation(df: DataFrame, spec: ScoringSpec = DEFAULT_SPEC) -> DataFrame:
-    """Revenue expected from the order count at the mean order value, and the gap to it."""
-    return df.withColumns(expected_values()).withColumns(expected_flag(spec))
-
-
-def with_fulfillment_flag(df: DataFrame, spec: ScoringSpec = DEFAULT_SPEC) -> DataFrame:
-    """The month's fulfillment rate and a flag outside mean +/- k deviations."""
-    return df.withColumns(fulfillment_values()).withColumns(fulfillment_flag(spec))
-
-
-def with_score(df: DataFrame, spec: ScoringSpec = DEFAULT_SPEC) -> DataFrame:
-    """Weighted components, their sum as a 0-100 score, and the severity band.
-
-    A NULL input makes its component NULL and the score NULL, as on each
-    entity's first period.
-    """
-    df = df.withColumns(component_values(spec)).withColumns(score_value(spec))
-    return df.withColumn("anomaly_severity", severity_band(F.col("anomaly_score"), spec.severity_edges))
-
-
-def with_reasons(df: DataFrame) -> DataFrame:
-    """``anomaly_types``: the phrases of the detectors that fired, or ``None``."""
-    return df.withColumns(reasons_value())
-
-
 # The hover text of a nation-month, as one SQL expression. NULL score and
 # severity print as 'n/a'; a NULL revenue or z-score prints as 'nan'.
 _HOVER_SQL = f"""concat(

@@ -46,11 +46,6 @@ def buyer_geography(buyers: DataFrame, nations: DataFrame, regions: DataFrame |
     )
 
 
-def iso3_lookup_table(spark) -> DataFrame:
-    """The country-code map as a two-column table ``country, country_code``."""
-    return spark.createDataFrame(list(ISO3_CODES.items()), "country string, country_code string")
-
-
 def lookup_codes(df: DataFrame, key: str = "country", codes: dict[str, str] | None = None,
                  out: str = "country_code") -> DataFrame:
     """Add the ISO code of ``key`` by exact, case- and space-sensitive match; NULL if unknown.

@@ -109,12 +109,6 @@ def with_position(df: DataFrame, *order: Column, name: str = "position") -> Data
     return df.withColumn(name, F.row_number().over(Window.orderBy(*order)))
 
 
-def sort_rows(df: DataFrame, keys: Sequence[str], ascending: Sequence[bool]) -> DataFrame:
-    """Sort by several keys with mixed directions, NULLs last in both directions."""
-    order = [F.col(k).asc_nulls_last() if up else F.col(k).desc_nulls_last() for k, up in zip(keys, ascending)]
-    return df.orderBy(*order)
-
-
 def preview(df: DataFrame, order: Sequence[Column], n: int) -> DataFrame:
     """The first ``n`` rows in the given order (a distributed top-k, not a full sort)."""
     return df.orderBy(*order).limit(n)
@@ -162,8 +156,3 @@ def table_profile(df: DataFrame, dims: Sequence[str], date_column: str) -> DataF
         F.min(date_column).alias(f"first_{date_column}"),
         F.max(date_column).alias(f"last_{date_column}"),
     )
-
-
-def union_subtotal(detail: DataFrame, subtotal: DataFrame) -> DataFrame:
-    """Detail rows followed by subtotal rows with the same columns (``UNION ALL`` by name)."""
-    return detail.unionByName(subtotal)

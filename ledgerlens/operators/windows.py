@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.numbers import MONEY_RESUM, pct_change
+from ledgerlens.functions.numbers import MONEY_RESUM
 
 
 def _ordered(order: str, keys: tuple[str, ...] = ()):
@@ -27,11 +27,6 @@ def growth_pct(value: str, previous: str) -> Column:
     return F.try_divide(F.col(value) - F.col(previous), F.col(previous)) * F.lit(100.0)
 
 
-def grouped_pct_change(value: str, order: str, keys: tuple[str, ...]) -> Column:
-    """Per-partition ``(value / previous - 1) * 100`` with infinities for a zero previous."""
-    return pct_change(F.col(value), F.lag(value, 1).over(_ordered(order, keys)))
-
-
 def share_within_group(df: DataFrame, value: str, keys: tuple[str, ...], out: str) -> DataFrame:
     """Each row's percentage of its group's money total; NULL when the total is 0.
 

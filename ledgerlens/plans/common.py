@@ -21,13 +21,12 @@ def stage_orders(t: Tables, start, end, path: str) -> None:
 
     Every report starts by de-duplicating the orders, a full shuffle of the
     order table. A job that builds several reports over the same window
-    writes the de-duplicated orders to ``path`` (replacing an earlier copy)
-    and registers them on ``t``; ``orders_for_reports`` then reads that table
+    writes the de-duplicated orders to the new folder ``path`` and registers them on ``t``; ``orders_for_reports`` then reads that table
     instead of shuffling the raw orders again, and the written table cuts the
     lineage of everything built on it.
     """
     orders = distinct_orders(date_range_filter(t.orders.select(*STAGED_COLUMNS), "o_orderdate", start, end))
-    orders.write.mode("overwrite").parquet(path)
+    orders.write.parquet(path)
     t.staged_orders[(str(start), str(end))] = t.spark.read.parquet(path)
 
 

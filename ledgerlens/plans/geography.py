@@ -404,6 +404,14 @@ def anomaly_descriptions(spark: SparkSession, location: str, report: str | None
     return _scored(spark, location, report).select("month", "country_key", hover_text().alias("hover_text"))
 
 
+def warn_unmapped(saved: DataFrame, folder: str) -> None:
+    """Save the nations of a scored panel that have no ISO code as ``unmapped_countries`` and log their names."""
+    unmapped_keys(saved, "country").write.mode("overwrite").parquet(f"{folder}/unmapped_countries")
+    names = [r.country for r in saved.sparkSession.read.parquet(f"{folder}/unmapped_countries").collect()]
+    if names:
+        log.warning("countries without an ISO code: %s", ", ".join(sorted(names)))
+
+
 def geographic_anomalies(spark: SparkSession, location: str, start=DEFAULT_START, end=DEFAULT_END,
                          spec: ScoringSpec = DEFAULT_SPEC, out_dir: str | None = None) -> DataFrame:
     """Score the nation-month panel, save it over any earlier copy, and return the saved report.
@@ -414,11 +422,7 @@ def geographic_anomalies(spark: SparkSession, location: str, start=DEFAULT_START
     folder = report_dir(spark, location, out_dir, start, end)
     scored = compute_scored_panel(_tables(spark, location), start, end, spec)
     saved = save_and_reload(scored, f"{folder}/geographic_anomalies", schemas.GEOGRAPHIC_ANOMALIES)
-    unmapped = unmapped_keys(saved, "country")
-    unmapped.write.mode("overwrite").parquet(f"{folder}/unmapped_countries")
-    names = [r.country for r in spark.read.parquet(f"{folder}/unmapped_countries").collect()]
-    if names:
-        log.warning("countries without an ISO code: %s", ", ".join(sorted(names)))
+    warn_unmapped(saved, folder)
     return saved
 
 

@@ -238,9 +238,12 @@ def sales_line_product(spark: SparkSession, location: str) -> DataFrame:
 
 
 def report_csv_fallback_load(spark: SparkSession, location: str, out_dir: str | None = None) -> DataFrame:
-    """Export the product report as gzip and plain CSV, then load the gzip copy, else the plain one."""
+    """Export the product report as gzip and plain CSV, then load the gzip copy, else the plain one.
+
+    The report is computed and saved once; both exports read the saved copy.
+    """
     folder = report_dir(spark, location, out_dir)
-    product = _product(spark, location)
+    product = save_and_reload(_product(spark, location), f"{folder}/product_revenue_for_csv", schemas.PRODUCT_REVENUE)
     csv_sink(product, f"{folder}/product_revenue_csv_gz", compression="gzip")
     csv_sink(product, f"{folder}/product_revenue_csv")
     return csv_scan_fallback(spark, [f"{folder}/product_revenue_csv_gz", f"{folder}/product_revenue_csv"],

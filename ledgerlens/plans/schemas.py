@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _TYPES = {
@@ -61,9 +60,3 @@ FULFILLMENT_METRICS = schema_of(
     "month date, fulfilled_orders bigint, open_orders bigint, pending_orders bigint, total_orders bigint, "
     "fulfillment_rate double, urgent_orders bigint, high_priority_orders bigint, "
     "fulfilled_revenue double, open_revenue double")
-
-
-def conform(df, schema: T.StructType):
-    """Select and cast ``df`` to the columns and types of ``schema``, in order."""
-
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])

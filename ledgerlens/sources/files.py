@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -9,12 +10,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
-def save_report(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write a report as Parquet, replacing any earlier copy at ``path``."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the calling job made itself, on whatever file system it lies."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def save_report(df: DataFrame, path: str) -> None:
+    """Write a report as Parquet, replacing any earlier copy at ``path`` once the new one is computed.
+
+    The report is computed into a new folder beside ``path`` and copied from
+    there, so a failing computation leaves the earlier copy as it was. If the
+    copying itself fails, the complete new report stays in that folder.
+    """
+    fresh = f"{path}.new-{uuid.uuid4().hex}"
+    df.write.parquet(fresh)
+    df.sparkSession.read.schema(df.schema).parquet(fresh).write.mode("overwrite").parquet(path)
+    remove_folder(df.sparkSession, fresh)
 
 
 def load_report(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerlens.operators.joins import dimension_join
 from ledgerlens.plans import alerts, geography, products, trend

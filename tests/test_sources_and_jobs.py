@@ -7,14 +7,16 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
 from ledgerlens.plans import geography, refresh, schemas, trend
-from ledgerlens.sources.files import csv_scan, csv_scan_fallback
+from ledgerlens.sources.files import csv_scan, csv_scan_fallback, save_report
 from ledgerlens.sources.sql import list_tables
 from ledgerlens.sources.tables import TABLE_NAMES, Tables, table_path, table_scan
 from ledgerlens.streaming import orders as streams
+from tests.builders import buyer, month_start, nation, order, write_tables
 
 
 def test_table_scan_keeps_every_row(spark, odd):
@@ -33,7 +35,7 @@ def test_csv_read_fails_on_malformed_month(spark, scratch):
     with open(path, "w") as f:
         f.write("month,revenue,order_count,unique_customers,revenue_ma3,prev_month_revenue,mom_growth_pct\n")
         f.write("July 1998,1.0,1,1,1.0,,\n")
-    with pytest.raises(Exception):
+    with pytest.raises(Py4JJavaError, match="MALFORMED_RECORD_IN_PARSING"):
         csv_scan(spark, path, schemas.REVENUE_TREND).collect()
 
 
@@ -47,7 +49,7 @@ def test_csv_fallback_only_on_missing_path(spark, sf01, scratch):
     with open(f"{bad}/part.csv", "w") as f:
         f.write("month,revenue,order_count,unique_customers,revenue_ma3,prev_month_revenue,mom_growth_pct\n")
         f.write("not-a-date,1.0,1,1,1.0,,\n")
-    with pytest.raises(Exception):
+    with pytest.raises(Py4JJavaError, match="MALFORMED_RECORD_IN_PARSING"):
         csv_scan_fallback(spark, [bad, plain], schemas.REVENUE_TREND).collect()
     with pytest.raises(AnalysisException):
         csv_scan_fallback(spark, [f"{scratch}/nope1", f"{scratch}/nope2"], schemas.REVENUE_TREND)
@@ -74,10 +76,31 @@ def test_monthly_refresh_is_repeatable(spark, sf01, scratch):
     assert first == second
     assert first["revenue_trend"] == 43
     assert first["geographic_anomalies"] == geography.country_month_metrics(spark, sf01).count()
+    assert not glob.glob(f"{scratch}/*staged*") and not glob.glob(f"{scratch}/*.new-*")
     stored = spark.read.parquet(outbox).groupBy("month").count().collect()
     assert all(r["count"] == 1 for r in stored)
 
 
+def test_failed_save_keeps_the_earlier_report(spark, scratch):
+    path = f"{scratch}/report"
+    save_report(spark.range(3), path)
+    with pytest.raises(PySparkException):
+        save_report(spark.range(5).select(F.when(F.col("id") == 4, F.raise_error(F.lit("stop"))).otherwise(F.col("id"))
+                                          .alias("id")), path)
+    assert spark.read.parquet(path).count() == 3
+    save_report(spark.read.parquet(path).where("id > 0"), path)
+    assert spark.read.parquet(path).count() == 2
+
+
+def test_refresh_warns_of_nations_without_a_code(spark, scratch, caplog):
+    tables = write_tables(spark, f"{scratch}/tables", geo_nations=[nation(1, "ATLANTIS"), nation(2, "FRANCE")],
+                          buyers=[buyer(1, 1), buyer(2, 2)],
+                          sales_orders=[order(1, 1, month_start(1996, 1), 10.0), order(2, 2, month_start(1996, 1), 20.0)])
+    refresh.monthly_refresh(spark, tables, out_dir=f"{scratch}/out", outbox=f"{scratch}/outbox")
+    assert "ATLANTIS" in caplog.text and "FRANCE" not in caplog.text
+    assert [r.country for r in spark.read.parquet(f"{scratch}/out/unmapped_countries").collect()] == ["ATLANTIS"]
+
+
 def test_stream_matches_batch_across_restarts(spark, sf01, scratch):
     """Feed the orders in several files, stopping between them; totals must equal the batch report."""
     source = f"{scratch}/feed"
@@ -149,7 +172,6 @@ def test_sql_parameters_are_bound_values(spark, sf01):
 def test_date_window_is_half_open_on_the_full_timestamp(spark, tmp_path_factory):
     import datetime as dt
 
-    from tests.builders import order, write_tables
     stamps = [dt.datetime(1994, 12, 31, 23, 59), dt.datetime(1995, 1, 1, 0, 0), dt.datetime(1998, 7, 31, 23, 59),
               dt.datetime(1998, 8, 1, 0, 0), dt.datetime(1998, 8, 2, 10, 0)]
     folder = write_tables(spark, str(tmp_path_factory.mktemp("window")),
