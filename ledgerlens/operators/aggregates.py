@@ -114,9 +114,9 @@ def attach_group_stats(df: DataFrame, keys: tuple[str, ...], stats: dict,
     return df.withColumns({name: agg.over(whole_group(keys, order)) for name, agg in stats.items()})
 
 
-def whole_group(keys: tuple[str, ...], order: tuple[str, ...] = ()) -> Window:
-    """A window over each whole group, optionally visited in ``order``."""
+def whole_group(keys: tuple[str, ...], order: tuple[str, ...] = (), last: int = Window.unboundedFollowing) -> Window:
+    """A window over each whole group, optionally visited in ``order`` and then only up to row ``last``."""
     w = Window.partitionBy(*keys)
     if order:
-        w = w.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        w = w.orderBy(*order).rowsBetween(Window.unboundedPreceding, last)
     return w

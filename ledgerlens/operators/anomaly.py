@@ -262,7 +262,7 @@ def hover_text() -> Column:
 
 
 def score_panel(panel: DataFrame, spec: ScoringSpec = DEFAULT_SPEC, entity: str = "country_key",
-                period: str = "month") -> DataFrame:
+                period: str = "month", as_it_stood: bool = False) -> DataFrame:
     """Run every detector over the panel: baselines, z-scores, fences, changes, score, reasons.
 
     The baseline window and the ordered change window share the entity
@@ -270,8 +270,11 @@ def score_panel(panel: DataFrame, spec: ScoringSpec = DEFAULT_SPEC, entity: str
     and one sort of the panel, and its statistics are reproducible. The
     detectors are applied in five projection layers (each layer only uses
     columns of the layers before it), which keeps the plan shallow.
+
+    With ``as_it_stood`` the baselines of a row leave out later periods, which
+    gives the scores as they were at the end of its own period.
     """
-    whole = whole_group((entity,), (period,))
+    whole = whole_group((entity,), (period,), Window.currentRow if as_it_stood else Window.unboundedFollowing)
     ordered = Window.partitionBy(entity).orderBy(period)
     df = panel.withColumns({
         **{n: c.over(whole) for n, c in baseline_aggregates().items()},

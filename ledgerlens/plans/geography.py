@@ -157,7 +157,7 @@ FROM sales_orders o JOIN buyers c ON o.o_custkey = c.c_custkey
 SCORED_COLUMNS = schemas.GEOGRAPHIC_ANOMALIES.fieldNames()
 
 # The ISO lookup as a SQL CASE over the same fixed map.
-_ISO3_CASE = "CASE country " + " ".join(
+ISO3_CASE_SQL = "CASE country " + " ".join(
     f"WHEN '{name}' THEN '{code}'" for name, code in ISO3_CODES.items()) + " END"
 
 # The full 53-column scored nation-month panel, in DuckDB's dialect.
@@ -270,7 +270,7 @@ SELECT month, country, country_key, region, order_count, unique_customers, total
        fulfillment_anomaly, revenue_anomaly, orders_anomaly, customers_anomaly, aov_anomaly, revenue_component,
        orders_component, customers_component, aov_component, mom_component, deviation_component, anomaly_score,
        anomaly_severity, CASE WHEN reasons = '' THEN 'None' ELSE reasons END AS anomaly_types,
-       """ + _ISO3_CASE + """ AS country_code
+       """ + ISO3_CASE_SQL + """ AS country_code
 FROM r
 """
 
@@ -314,7 +314,7 @@ MONTH_INDEX_SQL = scored_panel_sql(
     "GROUP BY month")
 # The ISO code of every nation by exact name, in DuckDB's dialect.
 COUNTRY_CODES_SQL = ("SELECT n_nationkey AS country_key, n_name AS country, "
-                     + _ISO3_CASE.replace("CASE country", "CASE n_name") + " AS country_code FROM geo_nations")
+                     + ISO3_CASE_SQL.replace("CASE country", "CASE n_name") + " AS country_code FROM geo_nations")
 
 
 def _tables(spark: SparkSession, location: str) -> Tables:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerlens.plans import alerts, geography, products, refresh, trend
+from ledgerlens.plans import alerts, audit, baskets, customers, geography, outlook, products, refresh, trend
 from ledgerlens.streaming import orders as streams
 from tests.conftest import assert_same_rows, duck
 
@@ -34,6 +34,14 @@ CASES = [
     ("monthly_refresh", refresh.monthly_refresh, refresh.MONTHLY_REFRESH_SQL, ["report"]),
     ("country_metrics_stream", streams.country_metrics_stream, geography.COUNTRY_MONTH_METRICS_SQL,
      ["month", "country_key"]),
+    ("refresh_audit", audit.refresh_audit, audit.REFRESH_AUDIT_SQL, ["source", "reason"]),
+    ("bought_together", baskets.bought_together, baskets.BOUGHT_TOGETHER_SQL, ["product_id", "partner_rank"]),
+    ("customer_retention", customers.customer_retention, customers.CUSTOMER_RETENTION_SQL,
+     ["cohort_month", "months_since"]),
+    ("customer_rfm", customers.customer_rfm, customers.CUSTOMER_RFM_SQL, ["customer_id"]),
+    ("anomaly_drivers", outlook.anomaly_drivers, outlook.ANOMALY_DRIVERS_SQL,
+     ["month", "country_key", "driver_rank"]),
+    ("revenue_forecast", outlook.revenue_forecast, outlook.REVENUE_FORECAST_SQL, ["month", "country_key"]),
 ]
 
 
