@@ -4,9 +4,9 @@ Orders can arrive months late and copies of an order can arrive again later,
 so no event-time watermark may drop anything. Each order is turned into two
 de-duplication events: one keyed by the order (its money and status count
 once) and one keyed by (month, buyer) (the buyer counts once per month).
-Spark's streaming de-duplication keeps the seen keys in the checkpointed
-state store, so every micro-batch handles only its own rows and restarts
-neither lose nor double-count anything.
+A streaming aggregate keeps the seen events in the checkpointed state store,
+so every micro-batch handles only its own rows and restarts neither lose nor
+double-count anything.
 
 Each micro-batch writes additive partial sums into its own ``epoch=N``
 folder, replacing that folder if the batch is replayed after a failure; the
@@ -16,7 +16,6 @@ result is the sum of all partials. Distinct counts stay exact because a
 
 from __future__ import annotations
 
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,21 +45,23 @@ def order_file_stream(spark: SparkSession, source: str, max_files_per_trigger: i
 
 
 def dedup_events(orders: DataFrame, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
-    """Orders in range as ``order`` and ``buyer`` events, de-duplicated across the whole stream."""
-    ranged = date_range_filter(orders, "o_orderdate", start, end).withColumn("month", month_bucket("o_orderdate"))
-
-    def event(kind, key):
-        return F.struct(
-            F.lit(kind).alias("kind"), key.alias("dkey"), F.col("month").alias("month"),
-            F.col("o_custkey").alias("o_custkey"), F.col("o_totalprice").alias("o_totalprice"),
-            F.col("o_orderstatus").alias("o_orderstatus"))
+    """Orders in range as ``order`` and ``buyer`` events that no earlier micro-batch has seen.
 
-    buyer_key = F.concat_ws("|", F.col("month").cast("string"), F.col("o_custkey").cast("string"))
-    events = ranged.select(F.explode(F.array(
-        event("order", F.col("o_orderkey").cast("string")),
-        event("buyer", F.when(F.col("o_custkey").isNotNull(), buyer_key)),
-    )).alias("e")).select("e.*")
-    return events.where(F.col("dkey").isNotNull()).dropDuplicates(["kind", "dkey"])
+    Events are grouped by all they hold, so copies collapse before the shuffle
+    however many there are. The state keeps when each event was first and last
+    seen; every row of a micro-batch, also of a repeated one, has the same time.
+    """
+    ranged = date_range_filter(orders, "o_orderdate", start, end).withColumn("month", month_bucket("o_orderdate"))
+    is_order = F.col("kind") == "order"
+    events = ranged.withColumn("kind", F.explode(F.array(F.lit("order"), F.lit("buyer")))).where(
+        is_order | F.col("o_custkey").isNotNull())
+    key = ["kind", "month", "o_custkey", *[F.when(is_order, F.col(c)).alias(c)
+                                           for c in ("o_orderkey", "o_totalprice", "o_orderstatus")]]
+    seen = events.select(*key, F.current_timestamp().alias("seen")).groupBy(
+        "kind", "month", "o_custkey", "o_orderkey", "o_totalprice", "o_orderstatus"
+    ).agg(F.min("seen").alias("first_seen"), F.max("seen").alias("last_seen"))
+    now = F.current_timestamp()
+    return seen.where((F.col("first_seen") == now) & (F.col("last_seen") == now)).drop("first_seen", "last_seen")
 
 
 def _partial_sums(batch: DataFrame, keys: list) -> DataFrame:
@@ -79,7 +80,7 @@ def _run(events: DataFrame, partials: str, checkpoint: str, to_partials) -> None
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
         to_partials(batch).write.mode("overwrite").parquet(f"{partials}/epoch={epoch_id}")
 
-    query = (events.writeStream.foreachBatch(write_batch)
+    query = (events.writeStream.outputMode("update").foreachBatch(write_batch)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 
@@ -98,7 +99,7 @@ REVENUE_TREND_STREAM_SQL = trend_sql("month, revenue, order_count, unique_custom
 
 # Version of the state layout (checkpoint and partial sums). A new version
 # starts from fresh folders instead of reading state written in another shape.
-STATE_VERSION = "v2"
+STATE_VERSION = "v3"
 
 # Partial revenue sums are stored in the widest money type, so re-summing
 # them across batches never changes their type.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ledgerlens.plans import geography, refresh, schemas, trend
 from ledgerlens.sources.files import csv_scan, csv_scan_fallback, save_report
 from ledgerlens.sources.sql import list_tables
-from ledgerlens.sources.tables import TABLE_NAMES, Tables, table_path, table_scan
+from ledgerlens.sources.tables import TABLE_NAMES, TABLE_SCHEMAS, Tables, table_path, table_scan
 from ledgerlens.streaming import orders as streams
 from tests.builders import buyer, month_start, nation, order, write_tables
 
@@ -195,3 +195,28 @@ def test_fallback_prefers_the_gzip_copy(spark, sf01, scratch):
     files = {r.f for r in df.select(F.input_file_name().alias("f")).distinct().collect()}
     assert files and all(f.endswith(".csv.gz") for f in files)
     assert glob.glob(f"{scratch}/product_revenue_csv/*.csv")
+
+
+def test_stream_replays_a_stopped_batch_with_copies_once(spark, scratch):
+    """Copies within a batch, in a later batch and in a batch that is run again count once."""
+    feed, state = f"{scratch}/feed", f"{scratch}/state"
+    january = month_start(1996, 1)
+    schema = TABLE_SCHEMAS["sales_orders"]
+
+    def deliver(*orders):
+        rows = [tuple(o.get(f.name) for f in schema.fields) for o in orders]
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(feed)
+
+    def totals():
+        row = streams.revenue_trend_stream(spark, scratch, source=feed, state_dir=state).first()
+        return row.revenue, row.order_count, row.unique_customers
+
+    first, second = order(1, 7, january, 10.0), order(2, 7, january, 5.0)
+    deliver(*[first] * 50)
+    assert totals() == (10.0, 1, 1)
+    deliver(first, second, second)
+    assert totals() == (15.0, 2, 1)
+    # A job that stopped before it could record its last batch.
+    for name in ("1", ".1.crc"):
+        os.remove(f"{state}/checkpoint/commits/{name}")
+    assert totals() == (15.0, 2, 1)
