@@ -138,8 +138,7 @@ def compare_sources(docs: DataFrame, top: int = 50, least_documents: int = LEAST
                    .select("lang", "term", "block", "id", "count", "n_terms", "n_words"))
 
     lists = F.array_sort(F.collect_list(F.struct("id", "count"))).alias("terms")
-    used = counts.select("lang", "source", "term", F.col("count").alias("own")).join(terms.select("lang", "term", "block", "id"), ["lang", "term"]) \
-        .select("lang", "source", "block", "id", F.col("own").alias("count"))
+    used = staged(counts.select("lang", "source", "term", "count").join(terms.select("lang", "term", "block", "id"), ["lang", "term"]).drop("term"))
     smoothed = (F.coalesce("n_words", F.lit(0)) + SMOOTHING * F.col("n_terms")).alias("total")
     sources = docs.select("lang", "source").distinct() \
         .join(used.groupBy("lang", "source").agg(F.sum("count").alias("n_words")), ["lang", "source"], "left") \

@@ -4,8 +4,8 @@ A phrase can only be frequent if all phrases inside it are. A sample of the docu
 proposes phrases, and one pass over all documents counts exactly the proposed ones and their
 negative border: every phrase that wasn't proposed itself although both phrases one word shorter
 were. If a phrase of the border turns out frequent, longer ones may have been missed, and a further
-pass counts what it makes possible, until nothing new is frequent. So the sample decides how many
-passes there are, never the result.
+pass counts all that it makes possible. So the sample decides whether there is a further pass, never
+the result.
 
 Proposals travel as a bit filter of fixed size. Two phrases that share a bit make a task count a
 few phrases needlessly; none is lost.
@@ -47,6 +47,11 @@ def words_and_ends(text: bytes) -> Iterator[list[bytes]]:
         start = end
 
 
+def has_bit(bits: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Which of ``places`` are set in a packed filter."""
+    return (bits[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+
 class Chunk:
     """The words of some documents of one language as numbers, 0 where a piece ends, with a hash of each word."""
 
@@ -59,16 +64,24 @@ class Chunk:
         seed = zlib.crc32(lang.encode())
         self.hashes = np.fromiter((zlib.crc32(w, seed) for w in self.names), np.uint64, len(self.names))[self.ids]
 
-    def places(self, proposed: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For each number of words from 1: where phrases start that are proposed or in the border, their slots, which are proposed."""
+    def places(self, before: np.ndarray | None, proposed: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """For each number of words from 1: where phrases start that are proposed or in the border, their slots, which count as proposed, and which are new.
+
+        Phrases that an earlier pass with the filter ``before`` counted aren't new. In a further pass, each new phrase counts
+        as proposed, so everything that missed phrases make possible is found at once, whatever its length.
+        """
         at = np.flatnonzero(self.ids)
-        slots = mixed(self.hashes[at])
+        slots, counted = mixed(self.hashes[at]), np.full(len(at), before is not None)
         for length in range(1, LONGEST + 1):
             bits = slots % np.uint64(FILTER_BITS)
-            inside = (proposed[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-            yield at, bits, inside
+            inside = has_bit(proposed, bits)
+            was_inside = counted if before is None else counted & has_bit(before, bits)
+            if before is not None:
+                inside |= ~counted
+            yield at, bits, inside, ~counted
             # A longer phrase is looked at if it starts with one proposed phrase and ends with another.
             goes_on = inside[:-1] & inside[1:] & (at[1:] == at[:-1] + 1)
+            counted = (was_inside[:-1] & was_inside[1:])[goes_on]
             at, slots = at[:-1][goes_on], slots[:-1][goes_on]
             slots = mixed(slots * np.uint64(0x9E3779B97F4A7C15) + self.hashes[at + length])
 
@@ -80,27 +93,24 @@ class Chunk:
         _, first, counts = np.unique(key, return_index=True, return_counts=True)
         return first, counts
 
-    def rows(self, before: np.ndarray | None, proposed: np.ndarray, stop: int) -> Iterator[tuple]:
+    def rows(self, before: np.ndarray | None, proposed: np.ndarray, stop: int, only: int | None) -> Iterator[tuple]:
         """The columns of all phrases to count that start before ``stop`` and that an earlier pass with the filter ``before`` didn't count.
 
         The first pass also gives the number of words, as the count of an empty phrase.
         """
-        done = self.places(before) if before is not None else None
-        if done is None:
+        if before is None and only is None:
             yield 0, [b""], np.zeros(1, np.int64), np.ones(1, bool), np.array([np.count_nonzero(self.ids[:stop])])
-        for length, (at, slots, inside) in enumerate(self.places(proposed), 1):
-            new = at < stop
-            if done is not None:
-                new &= ~np.isin(at, next(done)[0], assume_unique=True)
+        for length, (at, slots, inside, new) in enumerate(self.places(before, proposed), 1):
+            new &= at < stop
             at, slots, inside = at[new], slots[new], inside[new]
-            if len(at):
+            if len(at) and only in (None, length):
                 first, counts = self.tally(at, length)
                 words = [map(self.names.__getitem__, self.ids[at[first] + step].tolist()) for step in range(length)]
                 yield length, list(map(b" ".join, zip(*words))), slots[first].astype(np.int64), inside[first], counts
 
 
-def count_phrases(docs: DataFrame, before: np.ndarray | None, proposed: np.ndarray) -> DataFrame:
-    """Exact counts, in all of ``docs`` (``lang, text``), of the phrases that ``proposed`` asks for and ``before`` didn't."""
+def count_phrases(docs: DataFrame, before: np.ndarray | None, proposed: np.ndarray, only: int | None = None) -> DataFrame:
+    """Exact counts, in all of ``docs`` (``lang, text``), of the phrases (of ``only`` so many words) that ``proposed`` asks for and ``before`` didn't."""
     schema = pa.schema([("lang", pa.string()), ("n_words", pa.int32()), ("phrase", pa.string()), ("slot", pa.int64()),
                         ("proposed", pa.bool_()), ("count", pa.int64())])
 
@@ -112,7 +122,7 @@ def count_phrases(docs: DataFrame, before: np.ndarray | None, proposed: np.ndarr
             """Count what is held; phrases that start in the last words of an unfinished text are left for later."""
             for lang, words in held.items():
                 stop = len(words) - (LONGEST - 1 if lang == unfinished else 0)
-                for length, phrases, slots, inside, counts in Chunk(lang, words).rows(before, proposed, stop):
+                for length, phrases, slots, inside, counts in Chunk(lang, words).rows(before, proposed, stop, only):
                     yield from pa.Table.from_arrays(
                         [pa.array([lang] * len(phrases)), pa.array([length] * len(phrases), pa.int32()), pa.array(phrases, pa.binary()).cast(pa.string()),
                          pa.array(slots), pa.array(inside), pa.array(counts)], schema=schema).to_batches(max_chunksize=100_000)
@@ -142,19 +152,27 @@ def bit_filter(phrases: DataFrame) -> np.ndarray:
     return out.view(np.uint8)
 
 
-def frequent_phrases(docs: DataFrame, least: int, proposed: np.ndarray | None = None) -> DataFrame:
+def frequent_phrases(docs: DataFrame, least: int, proposed: np.ndarray) -> DataFrame:
     """``lang, n_words, phrase, slot, count`` of all phrases with at least ``least`` occurrences, and each language's word total.
 
     The total is a row with ``n_words`` 0. Passes go on until no phrase that wasn't proposed is frequent.
     """
-    before, now = None, np.zeros(FILTER_BITS // 8, np.uint8) if proposed is None else proposed
-    found = []
+    before, found = None, []
     while True:
-        found.append(staged(count_phrases(docs, before, now).where((F.col("count") >= least) | (F.col("n_words") == 0))))
+        found.append(staged(count_phrases(docs, before, proposed).where((F.col("count") >= least) | (F.col("n_words") == 0))))
         missed = found[-1].where(~F.col("proposed") & (F.col("n_words") < LONGEST))
         if missed.isEmpty():
             return reduce(DataFrame.union, found).drop("proposed")
-        before, now = now, now | bit_filter(missed)
+        before, proposed = proposed, proposed | bit_filter(missed)
+
+
+def propose_phrases(sample: DataFrame, least: int) -> np.ndarray:
+    """A filter of the phrases with at least ``least`` occurrences in a sample, found one word longer at a time."""
+    proposed = np.zeros(FILTER_BITS // 8, np.uint8)
+    for length in range(1, LONGEST):
+        counts = count_phrases(sample, None, proposed, length)
+        proposed = proposed | bit_filter(counts.where(F.col("count") >= least))
+    return proposed
 
 
 def collocations(docs: DataFrame, least: int = 100, top: int = 2000, lang: str = "lang", text: str = "text", doc_id: str = "doc_id") -> DataFrame:
@@ -170,8 +188,7 @@ def collocations(docs: DataFrame, least: int = 100, top: int = 2000, lang: str =
     """
     docs = docs.select(F.coalesce(lang, F.lit("und")).alias("lang"), F.col(text).alias("text"), F.xxhash64(F.lit("sample"), doc_id).alias("draw"))
     sample = staged(docs.where(F.pmod("draw", F.lit(1000)) < int(1000 * SAMPLE_SHARE)))
-    proposals = frequent_phrases(sample, max(2, int(least * SAMPLE_SHARE / 3)))
-    known = staged(frequent_phrases(docs, least, bit_filter(proposals.where("n_words > 0"))))
+    known = staged(frequent_phrases(docs, least, propose_phrases(sample, max(2, int(least * SAMPLE_SHARE / 3)))))
 
     phrases = known.where("n_words > 0").select("lang", "phrase", "count")
     candidates = known.where("n_words > 1").select("lang", "phrase", "n_words", F.col("count").alias("a"))
