@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerlens.plans import alerts, audit, baskets, customers, geography, outlook, products, refresh, trend
+from ledgerlens.plans import (alerts, audit, baskets, customers, geography, operations, outlook, prices, products, refresh,
+                              trend)
 from ledgerlens.streaming import orders as streams
 from tests.conftest import assert_same_rows, duck
 
@@ -42,6 +43,9 @@ CASES = [
     ("anomaly_drivers", outlook.anomaly_drivers, outlook.ANOMALY_DRIVERS_SQL,
      ["month", "country_key", "driver_rank"]),
     ("revenue_forecast", outlook.revenue_forecast, outlook.REVENUE_FORECAST_SQL, ["month", "country_key"]),
+    ("open_orders_daily", operations.open_orders_daily, operations.OPEN_ORDERS_DAILY_SQL, ["day"]),
+    ("delivery_performance", operations.delivery_performance, operations.DELIVERY_PERFORMANCE_SQL, ["month", "country_key"]),
+    ("price_since_last_sale", prices.price_since_last_sale, prices.PRICE_SINCE_LAST_SALE_SQL, ["order_id", "line_number"]),
 ]
 
 
