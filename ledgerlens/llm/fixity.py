@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import Window as W
 
 from ledgerlens.llm.common import staged
 
@@ -41,13 +42,28 @@ def hash_tree(records: DataFrame, height: int) -> list[DataFrame]:
     return levels
 
 
+def unmatched_records(first: DataFrame, second: DataFrame) -> DataFrame:
+    """``archive, offset, first_sha256, second_sha256`` of the records that only one of two replicas has at an offset.
+
+    Equal records at one offset cancel each other out as often as both replicas have them. What is left is put
+    side by side in the order of the digests.
+    """
+    sides = first.select("archive", "place", "digest", F.lit(1).alias("copies")).union(second.select("archive", "place", "digest", F.lit(-1)))
+    left = sides.where(F.col("digest").isNotNull()).groupBy("archive", "place", "digest").agg(F.sum("copies").alias("copies")) \
+        .where("copies != 0").withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), F.abs("copies"))))
+    number = F.row_number().over(W.partitionBy("archive", "place", F.signum("copies")).orderBy("digest", "copy"))
+    return left.withColumn("number", number).groupBy("archive", F.col("place").alias("offset"), "number").agg(
+        F.max(F.when(F.col("copies") > 0, F.col("digest"))).alias("first_sha256"),
+        F.max(F.when(F.col("copies") < 0, F.col("digest"))).alias("second_sha256")).drop("number")
+
+
 def audit_replicas(first: DataFrame, second: DataFrame) -> DataFrame:
     """Where two replicas differ: ``archive, offset, first_sha256, second_sha256``.
 
     Both tables have ``archive``, ``offset`` and the bytes ``record``; other columns are ignored. A
     digest is NULL where a replica lacks the record or holds NULL. Rows with a NULL archive or offset
-    are left out. If records repeat an offset, each differing combination is listed. Equal or empty
-    replicas give no rows.
+    are left out. Records may repeat an offset: those that both replicas have, equally often, aren't
+    listed, and a lost copy is. Equal or empty replicas give no rows; then only the roots are compared.
     """
     first, second = (x.where("archive is not null and offset is not null") for x in (first, second))
     end = first.select("offset").union(second.select("offset")).agg(F.max("offset")).first()[0] or 0
@@ -59,11 +75,13 @@ def audit_replicas(first: DataFrame, second: DataFrame) -> DataFrame:
     for level in range(height, -1, -1):
         left, right = one[level], other[level]
         if suspects is not None:
+            if suspects.isEmpty():
+                return unmatched_records(left.limit(0), right.limit(0))
             inside = F.floor(F.col("place") / (FANOUT if level else LEAF_BYTES)).alias("range")
             left, right = (x.select("*", inside).join(suspects, ["archive", "range"], "left_semi") for x in (left, right))
-        differ = left.select("archive", "place", F.col("digest").alias("one")).join(
-            right.select("archive", "place", F.col("digest").alias("other")), ["archive", "place"], "full") \
-            .where(~F.col("one").eqNullSafe(F.col("other")))
         if level:
+            differ = left.select("archive", "place", F.col("digest").alias("one")).join(
+                right.select("archive", "place", F.col("digest").alias("other")), ["archive", "place"], "full") \
+                .where(~F.col("one").eqNullSafe(F.col("other")))
             suspects = staged(differ.select("archive", F.col("place").alias("range")))
-    return differ.select("archive", F.col("place").alias("offset"), F.col("one").alias("first_sha256"), F.col("other").alias("second_sha256"))
+    return unmatched_records(left, right)
