@@ -16,7 +16,6 @@ from __future__ import annotations
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,11 +29,11 @@ from ledgerlens.llm.near_dedup import mixed
 LONGEST = 5
 FILTER_BITS = 1 << 26
 SAMPLE_SHARE = 1 / 8
-CHUNK_WORDS = 1_500_000
+CHUNK_WORDS = 500_000
 PIECE_BYTES = 4 << 20
 # Lower-cases A to Z and turns tabs into blanks. The byte of "A" is then free to mark where a piece of text ends.
 WORDS = bytes(65 if chr(c) in ".,;:!?\n\v\f\r" else 32 if c == 9 else c + 32 if 65 <= c <= 90 else c for c in range(256))
-COUNTS = "lang string, n_words int, phrase string, slot long, proposed boolean, count long"
+STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 def words_and_ends(text: bytes) -> Iterator[list[bytes]]:
@@ -65,7 +64,7 @@ class Chunk:
         self.hashes = np.fromiter((zlib.crc32(w, seed) for w in self.names), np.uint64, len(self.names))[self.ids]
 
     def places(self, before: np.ndarray | None, proposed: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """For each number of words from 1: where phrases start that are proposed or in the border, their slots, which count as proposed, and which are new.
+        """For each number of words from 1: where phrases start that are proposed or in the border, and which of them are new.
 
         Phrases that an earlier pass with the filter ``before`` counted aren't new. In a further pass, each new phrase counts
         as proposed, so everything that missed phrases make possible is found at once, whatever its length.
@@ -78,12 +77,12 @@ class Chunk:
             was_inside = counted if before is None else counted & has_bit(before, bits)
             if before is not None:
                 inside |= ~counted
-            yield at, bits, inside, ~counted
+            yield at, ~counted
             # A longer phrase is looked at if it starts with one proposed phrase and ends with another.
             goes_on = inside[:-1] & inside[1:] & (at[1:] == at[:-1] + 1)
             counted = (was_inside[:-1] & was_inside[1:])[goes_on]
             at, slots = at[:-1][goes_on], slots[:-1][goes_on]
-            slots = mixed(slots * np.uint64(0x9E3779B97F4A7C15) + self.hashes[at + length])
+            slots = mixed(slots * STEP + self.hashes[at + length])
 
     def tally(self, at: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
         """One place of each distinct phrase that starts at ``at``, and how often it occurs there."""
@@ -93,27 +92,27 @@ class Chunk:
         _, first, counts = np.unique(key, return_index=True, return_counts=True)
         return first, counts
 
-    def rows(self, before: np.ndarray | None, proposed: np.ndarray, stop: int, only: int | None) -> Iterator[tuple]:
-        """The columns of all phrases to count that start before ``stop`` and that an earlier pass with the filter ``before`` didn't count.
+    def counts(self, before: np.ndarray | None, proposed: np.ndarray, stop: int, only: int | None) -> Iterator[tuple[list[bytes], np.ndarray]]:
+        """All phrases to count that start before ``stop`` and that an earlier pass with the filter ``before`` didn't count, with their counts.
 
         The first pass also gives the number of words, as the count of an empty phrase.
         """
         if before is None and only is None:
-            yield 0, [b""], np.zeros(1, np.int64), np.ones(1, bool), np.array([np.count_nonzero(self.ids[:stop])])
-        for length, (at, slots, inside, new) in enumerate(self.places(before, proposed), 1):
-            new &= at < stop
-            at, slots, inside = at[new], slots[new], inside[new]
+            yield [b""], np.array([np.count_nonzero(self.ids[:stop])])
+        for length, (at, new) in enumerate(self.places(before, proposed), 1):
+            at = at[new & (at < stop)]
             if len(at) and only in (None, length):
                 first, counts = self.tally(at, length)
                 words = [map(self.names.__getitem__, self.ids[at[first] + step].tolist()) for step in range(length)]
-                yield length, list(map(b" ".join, zip(*words))), slots[first].astype(np.int64), inside[first], counts
+                yield list(map(b" ".join, zip(*words))), counts
 
 
 def count_phrases(docs: DataFrame, before: np.ndarray | None, proposed: np.ndarray, only: int | None = None) -> DataFrame:
-    """Exact counts, in all of ``docs`` (``lang, text``), of the phrases (of ``only`` so many words) that ``proposed`` asks for and ``before`` didn't."""
-    schema = pa.schema([("lang", pa.string()), ("n_words", pa.int32()), ("phrase", pa.string()), ("slot", pa.int64()),
-                        ("proposed", pa.bool_()), ("count", pa.int64())])
+    """Exact counts, in all of ``docs`` (``lang, text``), of the phrases (of ``only`` so many words) that ``proposed`` asks for and ``before`` didn't.
 
+    Tasks merge the counts of half a million words at a time. What is left hardly repeats, so it is shuffled
+    as it is rather than merged once more before.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: defaultdict[str, list[bytes]] = defaultdict(list)
         waiting = 0
@@ -122,10 +121,9 @@ def count_phrases(docs: DataFrame, before: np.ndarray | None, proposed: np.ndarr
             """Count what is held; phrases that start in the last words of an unfinished text are left for later."""
             for lang, words in held.items():
                 stop = len(words) - (LONGEST - 1 if lang == unfinished else 0)
-                for length, phrases, slots, inside, counts in Chunk(lang, words).rows(before, proposed, stop, only):
-                    yield from pa.Table.from_arrays(
-                        [pa.array([lang] * len(phrases)), pa.array([length] * len(phrases), pa.int32()), pa.array(phrases, pa.binary()).cast(pa.string()),
-                         pa.array(slots), pa.array(inside), pa.array(counts)], schema=schema).to_batches(max_chunksize=100_000)
+                for phrases, counts in Chunk(lang, words).counts(before, proposed, stop, only):
+                    yield from pa.table({"lang": [lang] * len(phrases), "phrase": pa.array(phrases, pa.binary()).cast(pa.string()), "count": counts}
+                                        ).to_batches(max_chunksize=50_000)
                 held[lang] = words[stop:]
 
         for batch in batches:
@@ -139,8 +137,25 @@ def count_phrases(docs: DataFrame, before: np.ndarray | None, proposed: np.ndarr
                 held[lang].append(b"A")
         yield from close()
 
-    return docs.select("lang", F.col("text").cast("binary").alias("text")).mapInArrow(count, COUNTS) \
-        .groupBy("lang", "n_words", "phrase", "slot", "proposed").agg(F.sum("count").alias("count"))
+    return docs.select("lang", F.col("text").cast("binary").alias("text")).mapInArrow(count, "lang string, phrase string, count long") \
+        .repartition("lang", "phrase").groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
+
+
+def with_slots(phrases: DataFrame, proposed: np.ndarray) -> DataFrame:
+    """``phrases`` with their number of words, their slot in the filter and whether ``proposed`` has it."""
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = [p.encode().split(b" ") if p else [] for p in batch["phrase"].to_pylist()]
+            sizes, slots = np.array([len(w) for w in words], np.int32), np.zeros(len(words), np.uint64)
+            seeds = [zlib.crc32(lang.encode()) for lang in batch["lang"].to_pylist()]
+            for step in range(LONGEST):
+                word = np.array([zlib.crc32(w[step], seed) if step < len(w) else 0 for w, seed in zip(words, seeds)], np.uint64)
+                slots = np.where(step < sizes, mixed(slots * STEP + word), slots)
+            slots %= np.uint64(FILTER_BITS)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(sizes), pa.array(slots.astype(np.int64)), pa.array(has_bit(proposed, slots))],
+                                             ["lang", "phrase", "count", "n_words", "slot", "proposed"])
+
+    return phrases.mapInArrow(look, "lang string, phrase string, count long, n_words int, slot long, proposed boolean")
 
 
 def bit_filter(phrases: DataFrame) -> np.ndarray:
@@ -152,29 +167,29 @@ def bit_filter(phrases: DataFrame) -> np.ndarray:
     return out.view(np.uint8)
 
 
-def frequent_phrases(docs: DataFrame, least: int, proposed: np.ndarray) -> DataFrame:
-    """``lang, n_words, phrase, slot, count`` of all phrases with at least ``least`` occurrences, and each language's word total.
-
-    The total is a row with ``n_words`` 0. Passes go on until no phrase that wasn't proposed is frequent.
-    """
-    before, found = None, []
-    while True:
-        found.append(staged(count_phrases(docs, before, proposed).where((F.col("count") >= least) | (F.col("n_words") == 0))))
-        missed = found[-1].where(~F.col("proposed") & (F.col("n_words") < LONGEST))
-        if missed.isEmpty():
-            return reduce(DataFrame.union, found).drop("proposed")
-        before, proposed = proposed, proposed | bit_filter(missed)
-
-
 def propose_phrases(sample: DataFrame, least: int) -> np.ndarray:
     """A filter of the phrases with at least ``least`` occurrences in a sample, found one word longer at a time."""
     proposed = np.zeros(FILTER_BITS // 8, np.uint8)
     for length in range(1, LONGEST):
-        counts = count_phrases(sample, None, proposed, length)
-        proposed = proposed | bit_filter(counts.where(F.col("count") >= least))
+        frequent = count_phrases(sample, None, proposed, length).where(F.col("count") >= least)
+        proposed = proposed | bit_filter(with_slots(frequent, proposed))
     return proposed
 
 
+def frequent_phrases(docs: DataFrame, least: int, proposed: np.ndarray) -> DataFrame:
+    """``lang, phrase, count, n_words`` of all phrases with at least ``least`` occurrences, and each language's word total.
+
+    The total is a row with ``n_words`` 0. If a phrase that wasn't proposed is frequent, a further pass
+    counts all longer ones that may be frequent with it, which closes the search.
+    """
+    found = staged(with_slots(count_phrases(docs, None, proposed).where((F.col("count") >= least) | (F.col("phrase") == "")), proposed))
+    missed = found.where(~F.col("proposed") & F.col("n_words").between(1, LONGEST - 1))
+    if not missed.isEmpty():
+        more = count_phrases(docs, proposed, proposed | bit_filter(missed)).where(F.col("count") >= least)
+        found = found.union(staged(with_slots(more, proposed)))
+    return found.drop("slot", "proposed")
+
+
 def collocations(docs: DataFrame, least: int = 100, top: int = 2000, lang: str = "lang", text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """The ``top`` phrases of two to five words of each language whose parts occur together far more often than by chance.
 
