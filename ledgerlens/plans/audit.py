@@ -69,13 +69,14 @@ def left_out_orders(t: Tables, start=DEFAULT_START, end=DEFAULT_END) -> DataFram
 def left_out_lines(t: Tables, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Order lines without an order, and lines of orders in ``[start, end)`` without a part, each once.
 
-    Copies are only dropped among the few lines left out, so nothing but the
-    two joins shuffles the line table.
+    Copies of orders are dropped before the join, which would multiply them with
+    copies of lines. Those are only dropped among the few lines left out, so
+    nothing but the two joins shuffles the line table.
     """
     columns = ("l_orderkey", "l_linenumber", "l_partkey", "l_quantity", "l_extendedprice")
     when = F.col("o_orderdate")
     orders = t.orders.select(
-        "o_orderkey", ((when >= timestamp_literal(start)) & (when < timestamp_literal(end))).alias("in_range"))
+        "o_orderkey", ((when >= timestamp_literal(start)) & (when < timestamp_literal(end))).alias("in_range")).distinct()
     reason = (F.when(F.col("o_orderkey").isNull(), "unknown order")
               .when(F.col("in_range") & F.col("l_partkey").isNull(), "no part id")
               .when(F.col("in_range") & F.col("p_partkey").isNull(), "unknown part"))

@@ -1,7 +1,8 @@
-"""Products bought together in one order."""
+"""Products bought together in one order: pairs and larger bundles."""
 
 from __future__ import annotations
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -32,6 +33,51 @@ SELECT product_id, partner_rank, partner_id, orders_together, 100.0 * orders_tog
 FROM ranked JOIN held a ON a.p = product_id JOIN held b ON b.p = partner_id WHERE partner_rank <= 5
 """
 
+# All sets of three or more products that at least three orders hold, in DuckDB's dialect.
+PRODUCT_BUNDLES_SQL = """
+WITH RECURSIVE basket AS (
+    SELECT DISTINCT l_orderkey AS o, l_partkey AS p FROM order_lines
+    WHERE l_partkey IN (SELECT p_partkey FROM catalog_parts) AND l_orderkey IN (
+        SELECT o_orderkey FROM sales_orders
+        WHERE o_orderdate >= TIMESTAMP '1995-01-01 00:00:00' AND o_orderdate < TIMESTAMP '1998-08-01 00:00:00')
+),
+held AS (
+    SELECT o, [p] AS parts FROM basket
+    UNION ALL SELECT held.o, list_append(parts, p) FROM held JOIN basket ON basket.o = held.o AND p > parts[-1]
+)
+SELECT array_to_string(parts, ',') AS products, CAST(len(parts) AS INTEGER) AS product_count, COUNT(*) AS order_count
+FROM held WHERE len(parts) >= 3 GROUP BY parts HAVING COUNT(*) >= 3
+"""
+
+
+def parts_in_orders(t: Tables, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """``order, part``: the known parts of each order in ``[start, end)``, each once however many lines name it."""
+    orders = date_range_filter(t.orders.select("o_orderkey", "o_orderdate"), "o_orderdate", start, end)
+    return (
+        t.lines.select(F.col("l_orderkey").alias("order"), F.col("l_partkey").alias("part")).distinct()
+        .join(orders, F.col("order") == F.col("o_orderkey"), "left_semi")
+        .join(t.parts.select("p_partkey"), F.col("part") == F.col("p_partkey"), "left_semi"))
+
+
+def product_bundles(spark: SparkSession, location: str, start=DEFAULT_START, end=DEFAULT_END, min_orders: int = 3,
+                    min_products: int = 3) -> DataFrame:
+    """Every set of at least ``min_products`` products that at least ``min_orders`` orders hold together.
+
+    Frequent-itemset mining deals the products out to tasks; each grows the sets that end in its products from a
+    prefix tree of the orders that hold them, so sets that are too rare are never built. Orders with fewer
+    products than a set needs are left out first. The list of products that are frequent by themselves is
+    held in memory; the orders and sets are not.
+    """
+    shared_dir(spark)
+    baskets = parts_in_orders(Tables(spark, location), start, end).groupBy("order").agg(F.collect_list("part").alias("items")) \
+        .where(F.size("items") >= min_products).checkpoint()
+    total = baskets.count()
+    # Half an order below the limit, so that no rounding of the share can move it.
+    mined = FPGrowth(minSupport=min(1.0, (min_orders - 0.5) / max(total, 1))).fit(baskets).freqItemsets
+    return mined.where((F.size("items") >= min_products) & (F.col("freq") >= min_orders)).select(
+        F.array_join(F.transform(F.array_sort("items"), lambda p: p.cast("string")), ",").alias("products"),
+        F.size("items").alias("product_count"), F.col("freq").alias("order_count"))
+
 
 def bought_together(spark: SparkSession, location: str, start=DEFAULT_START, end=DEFAULT_END, k: int = 5) -> DataFrame:
     """The ``k`` products most often bought in the same order as each product, with confidence and lift.
@@ -43,12 +89,7 @@ def bought_together(spark: SparkSession, location: str, start=DEFAULT_START, end
     """
     shared_dir(spark)
     t = Tables(spark, location)
-    orders = date_range_filter(t.orders.select("o_orderkey", "o_orderdate"), "o_orderdate", start, end)
-    baskets = (
-        t.lines.select(F.col("l_orderkey").alias("order"), F.col("l_partkey").alias("part")).distinct()
-        .join(orders, F.col("order") == F.col("o_orderkey"), "left_semi")
-        .join(t.parts.select("p_partkey"), F.col("part") == F.col("p_partkey"), "left_semi")
-        .checkpoint())
+    baskets = parts_in_orders(t, start, end).checkpoint()
     others = baskets.select(F.col("order").alias("same_order"), F.col("part").alias("other"))
     pairs = (baskets.join(others, (F.col("order") == F.col("same_order")) & (F.col("part") < F.col("other")))
              .groupBy("part", "other").agg(F.count(F.lit(1)).alias("orders_together")))

@@ -31,9 +31,9 @@ from ledgerlens.sources.files import path_missing
 from ledgerlens.sources.tables import TABLE_SCHEMAS, Tables, table_path
 
 
-def order_file_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of order rows from Parquet files at ``source`` (a folder or a single file)."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS["sales_orders"])
+def file_stream(spark: SparkSession, source: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of rows from Parquet files at ``source`` (a folder or a single file)."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = spark._jvm.org.apache.hadoop.fs.Path(source)
@@ -44,24 +44,33 @@ def order_file_stream(spark: SparkSession, source: str, max_files_per_trigger: i
     return reader.parquet(source)
 
 
-def dedup_events(orders: DataFrame, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
-    """Orders in range as ``order`` and ``buyer`` events that no earlier micro-batch has seen.
+def order_file_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of order rows from Parquet files at ``source``."""
+    return file_stream(spark, source, TABLE_SCHEMAS["sales_orders"], max_files_per_trigger)
 
-    Events are grouped by all they hold, so copies collapse before the shuffle
-    however many there are. The state keeps when each event was first and last
+
+def unseen_rows(rows: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """The distinct rows of a stream that no earlier micro-batch has seen.
+
+    Rows are grouped by all they hold, so copies collapse before the shuffle
+    however many there are. The state keeps when each row was first and last
     seen; every row of a micro-batch, also of a repeated one, has the same time.
     """
+    seen = rows.withColumn("seen", F.current_timestamp()).groupBy(*columns).agg(
+        F.min("seen").alias("first_seen"), F.max("seen").alias("last_seen"))
+    now = F.current_timestamp()
+    return seen.where((F.col("first_seen") == now) & (F.col("last_seen") == now)).drop("first_seen", "last_seen")
+
+
+def dedup_events(orders: DataFrame, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Orders in range as ``order`` and ``buyer`` events that no earlier micro-batch has seen."""
     ranged = date_range_filter(orders, "o_orderdate", start, end).withColumn("month", month_bucket("o_orderdate"))
     is_order = F.col("kind") == "order"
     events = ranged.withColumn("kind", F.explode(F.array(F.lit("order"), F.lit("buyer")))).where(
         is_order | F.col("o_custkey").isNotNull())
     key = ["kind", "month", "o_custkey", *[F.when(is_order, F.col(c)).alias(c)
                                            for c in ("o_orderkey", "o_totalprice", "o_orderstatus")]]
-    seen = events.select(*key, F.current_timestamp().alias("seen")).groupBy(
-        "kind", "month", "o_custkey", "o_orderkey", "o_totalprice", "o_orderstatus"
-    ).agg(F.min("seen").alias("first_seen"), F.max("seen").alias("last_seen"))
-    now = F.current_timestamp()
-    return seen.where((F.col("first_seen") == now) & (F.col("last_seen") == now)).drop("first_seen", "last_seen")
+    return unseen_rows(events.select(*key), ("kind", "month", "o_custkey", "o_orderkey", "o_totalprice", "o_orderstatus"))
 
 
 def _partial_sums(batch: DataFrame, keys: list) -> DataFrame:

@@ -45,6 +45,7 @@ CASES = [
     ("revenue_forecast", outlook.revenue_forecast, outlook.REVENUE_FORECAST_SQL, ["month", "country_key"]),
     ("open_orders_daily", operations.open_orders_daily, operations.OPEN_ORDERS_DAILY_SQL, ["day"]),
     ("delivery_performance", operations.delivery_performance, operations.DELIVERY_PERFORMANCE_SQL, ["month", "country_key"]),
+    ("product_bundles", baskets.product_bundles, baskets.PRODUCT_BUNDLES_SQL, ["products"]),
     ("price_since_last_sale", prices.price_since_last_sale, prices.PRICE_SINCE_LAST_SALE_SQL, ["order_id", "line_number"]),
 ]
 
