@@ -1,9 +1,10 @@
 """Toxicity scores by a factorization machine over hashed terms.
 
 Each distinct word of a text stands for itself and for its beginnings, so that inflected forms
-share terms. Terms whose documents are labelled toxic far more or less often than others become
-features. Besides a weight for each feature, the model learns a short vector whose products
-weigh every pair of them: two terms together can count for more than both alone.
+share terms. Every hashed term is a feature; training leaves the weight of those that tell nothing
+at 0. Each term with a weight also has a short vector, and the products of these weigh every pair
+of them: two terms together can count for more than both alone, such as an insult and the name of
+the group that it is aimed at.
 """
 
 from __future__ import annotations
@@ -16,15 +17,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.common import cut_lineage, id_bucket, read_table, training_rows
+from ledgerlens.llm.common import id_bucket, read_table, training_rows
 from ledgerlens.llm.decontamination import words_of
 
 SLOTS = 1 << 20
 BEGINNINGS = (4, 5, 6, 8)
-MOST_FEATURES = 4096
-LEAST_DOCUMENTS = 3
-LEAST_DEVIATION = 4.0
 FACTORS = 4
+SETTLED = 0.02
 KNOWN_WORDS = 500_000
 
 
@@ -37,8 +36,14 @@ def distinct_words(text: str | None) -> set[bytes]:
     return {w for part in words_of((text or "").encode()) for w in part}
 
 
+def text_terms(text: str | None) -> np.ndarray:
+    """The hash slots of all words of a text, ascending."""
+    found = set().union(*map(terms, distinct_words(text)))
+    return np.sort(np.fromiter(found, np.int32, len(found)))
+
+
 class ToxicityModel:
-    """Features by hash slot, their weights and their vectors."""
+    """The hash slots of the terms that have a weight, their weights and their vectors."""
 
     def __init__(self, slots: list[int], bias: float, weights: np.ndarray, vectors: np.ndarray):
         self.places = {slot: i for i, slot in enumerate(slots)}
@@ -68,63 +73,59 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(self.bias + self.weights[features].sum() + pairs, -30, 30))))
 
 
-def train(model: ToxicityModel, rows: list[list[int]], labels: np.ndarray, rate: float = 0.1, decay: float = 1e-4) -> None:
-    """Fit the weights and vectors to the labels by stochastic gradient steps with per-weight rates.
+def train(rows: list[np.ndarray], labels: np.ndarray, rate: float = 0.2, penalty: float = 5.0, vector_rate: float = 0.05) -> ToxicityModel:
+    """Fit a model to texts, given by their hash slots, and their labels.
 
-    The fewer rows there are, the more often each is visited.
+    Weights follow the sum of their gradients (FTRL-Proximal) and stay at 0 until it exceeds
+    ``penalty``, so that rare and meaningless terms add no noise. The second half of the passes also
+    moves the vectors of terms that have a weight. The fewer rows there are, the more often each is
+    visited; rows that the model already gets right to within ``SETTLED`` change nothing.
     """
-    draw = np.random.default_rng(5)
-    speed_w, speed_v = np.full(len(model.weights), 1e-6), np.full(model.vectors.shape, 1e-6)
-    for _ in range(int(np.clip(80_000 / max(1, len(rows)), 4, 30))):
+    draw = np.random.default_rng(3)
+    weights, sums, squares = np.zeros((3, SLOTS), np.float32)
+    vectors, speeds = draw.normal(0, 0.05, (SLOTS, FACTORS)).astype(np.float32), np.full((SLOTS, FACTORS), 0.1, np.float32)
+    bias = float(np.log((labels.sum() + 0.5) / (len(rows) - labels.sum() + 0.5))) if rows else -5.0
+    passes = int(np.clip(60_000 / max(1, len(rows)), 4, 100))
+    for number in range(passes):
         for i in draw.permutation(len(rows)):
             at = rows[i]
-            error = model.score(at) - labels[i]
-            model.bias -= 0.01 * error
-            if at:
-                vectors = model.vectors[at]
-                step_w = error + decay * model.weights[at]
-                step_v = error * (vectors.sum(axis=0) - vectors) + decay * vectors
-                speed_w[at] += step_w ** 2
-                speed_v[at] += step_v ** 2
-                model.weights[at] -= rate * step_w / np.sqrt(speed_w[at])
-                model.vectors[at] -= rate / 4 * step_v / np.sqrt(speed_v[at])
+            weight = weights[at]
+            paired = at[weight != 0] if 2 * number >= passes else at[:0]
+            vector = vectors[paired]
+            total = vector.sum(axis=0)
+            score = bias + weight.sum() + (total @ total - (vector ** 2).sum()) / 2
+            error = float(1 / (1 + np.exp(-np.clip(score, -30, 30))) - labels[i])
+            if abs(error) < SETTLED:
+                continue
+            bias -= 0.3 * error
+            before, after = np.sqrt(squares[at]), np.sqrt(squares[at] + error ** 2)
+            pull = sums[at] + error - (after - before) / rate * weight
+            sums[at], squares[at] = pull, after ** 2
+            weights[at] = -np.sign(pull) * np.maximum(np.abs(pull) - penalty, 0) * rate / (1 + after)
+            slope = error * (total - vector)
+            speeds[paired] += slope ** 2
+            vectors[paired] = vector - vector_rate * slope / np.sqrt(speeds[paired])
+    slots = np.flatnonzero(weights)
+    return ToxicityModel(slots.tolist(), bias, weights[slots].astype(float), vectors[slots].astype(float))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", rows: int = 20_000) -> ToxicityModel:
     """Fit a model on about ``rows`` labelled documents; the held-out fifth of the ids is never read.
 
-    Without any labelled document the model gives every text a score near 0.
+    Tasks turn the texts into hash slots; only these, at most ``SLOTS`` numbers a text, and the labels
+    go to the driver. Without any labelled document the model gives every text a score near 0.
     """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros((2, SLOTS), np.int64)
-        for batch in batches:
-            for text, toxic in zip(*(c.to_pylist() for c in batch.columns)):
-                at = list(set().union(*map(terms, distinct_words(text))))
-                seen[0, at] += 1
-                seen[1, at] += toxic
-        slots = np.flatnonzero(seen[0])
-        yield pa.RecordBatch.from_arrays([pa.array(slots), *map(pa.array, seen[:, slots])], ["slot", "seen", "toxic"])
-
-    sample = cut_lineage(training_rows(docs, labels, label, rows).select("text", F.col("label").cast("long").alias("label")))
-    size, toxic = sample.agg(F.count("*"), F.coalesce(F.avg("label"), F.lit(0.0))).first()
-    expected = F.col("seen") * F.lit(toxic)
-    deviation = (F.col("toxic") - expected) / F.sqrt(expected * F.lit(1 - toxic) + 1e-9)
-    slots = [row["slot"] for row in sample.mapInArrow(count, "slot long, seen long, toxic long")
-             .groupBy("slot").agg(F.sum("seen").alias("seen"), F.sum("toxic").alias("toxic"))
-             .where((F.col("seen") >= LEAST_DOCUMENTS) & (F.abs(deviation) > LEAST_DEVIATION))
-             .orderBy(F.abs(deviation).desc(), "slot").limit(MOST_FEATURES).collect()]
-    draw = np.random.default_rng(3)
-    model = ToxicityModel(slots, float(np.log((toxic * size + 0.5) / (size - toxic * size + 0.5))) if size else -5.0,
-                          np.zeros(len(slots)), draw.normal(0, 0.01, (len(slots), FACTORS)))
-
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([model.features(t.as_py()) for t in batch["text"]], pa.list_(pa.int64())), batch["label"]], ["features", "label"])
-
-    described = sample.mapInArrow(describe, "features array<long>, label long").orderBy("label", "features").collect() if slots else []
-    train(model, [x["features"] for x in described], np.array([x["label"] for x in described]))
-    return model
+            found = [text_terms(t.as_py()) for t in batch["text"]]
+            yield pa.RecordBatch.from_arrays([batch["place"], pa.array(found, pa.list_(pa.int32())), batch["label"]], ["place", "slots", "label"])
+
+    found = training_rows(docs, labels, label, rows).select(F.xxhash64("text").alias("place"), "text", F.col("label").cast("long").alias("label")) \
+        .mapInArrow(describe, "place long, slots array<int>, label long").toArrow()
+    toxic = found["label"].to_numpy()
+    order = np.lexsort((toxic, found["place"].to_numpy()))
+    slots = [x.values.to_numpy() if len(x) else np.zeros(0, np.int32) for x in found["slots"]]
+    return train([slots[i] for i in order], toxic[order])
 
 
 def toxicity_score(text: Column, model: ToxicityModel) -> Column:
