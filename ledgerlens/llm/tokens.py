@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import functools
 import io
+import itertools
 import os
 import re
 import struct
@@ -24,6 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -37,56 +39,97 @@ BLOCK = 1024
 PERCENTILE = 0.95
 END_ID = 2
 WRITE_IDS = 1 << 18
-KNOWN_PIECES = 400_000
+KNOWN_PIECES = 600_000
+ENCODE_BYTES = 1 << 24
+
+
+def gather(values: np.ndarray, starts: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stretches ``rows`` of ``values`` one after another, and where each ends; stretch i begins at ``starts[i]``."""
+    first, length = starts[rows], starts[rows + 1] - starts[rows]
+    ends = np.cumsum(length)
+    return values[np.repeat(first - ends + length, length) + np.arange(length.sum())], ends
 
 
 class PieceEncoder:
     """Encodes texts with a byte-level BPE tokenizer, each distinct piece of text only once.
 
     Such a tokenizer never merges across the places where a text is cut here: before white
-    space that follows other characters, and between a letter or digit and a full stop or comma.
-    Texts with unusual white space go to the tokenizer whole.
+    space that follows other characters, after a lone line feed, and between a letter or digit
+    and a full stop or comma. Pieces that are one word, one number or one run of signs go straight
+    to the tokenizer's merges, others through its own cutting rules. Texts with zero bytes, and all
+    texts of tokenizers of another kind, are encoded whole.
     """
 
-    PIECE = re.compile(r"[ \n\t\r]*[^ \n\t\r.,]*[^\W_](?=[.,])|[ \n\t\r]*[^ \n\t\r]+|[ \n\t\r]+")
-    UNUSUAL = re.compile(r"[^\S \n\t\r]|\x85")
+    SPACE = r"\s\x0b\x{85}\pZ"
+    ONE_RUN = rf"^ ?(\pL+|\pN+|[^{SPACE}\pL\pN]+)\z"
+    # Byte-level vocabularies write bytes without a visible Latin-1 character as the code points from 256.
+    WRITTEN = {b: b for b in range(256)} | {b: 256 + i for i, b in enumerate([*range(33), *range(127, 161), 173])}
 
     def __init__(self, tokenizer_file: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self._forget()
+        cutter = self.tokenizer.pre_tokenizer
+        added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.by_piece = isinstance(cutter, ByteLevel) and cutter.use_regex and not cutter.add_prefix_space \
+            and self.tokenizer.normalizer is None and all(re.fullmatch(r"[^\w\s.,]+\w+[^\w\s.,]+", x) for x in added)
+        self.known = pa.array([], pa.string())
+        self.ids, self.starts, self.uses = np.zeros(0, np.uint32), np.zeros(1, np.int64), np.zeros(0, np.int64)
 
     def _forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.ids = np.zeros(0, np.uint32)
-        self.starts = np.zeros(1, np.int64)
-
-    def _learn(self, pieces: list[str]) -> None:
-        found = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        found = [np.array(x.ids, np.uint32) for x in found]
-        self.known.update(zip(pieces, range(len(self.known), len(self.known) + len(pieces))))
-        self.ids = np.concatenate([self.ids, *found])
+        """Keep only the pieces that came up in several batches, or none if these are too many as well."""
+        keep = np.flatnonzero(self.uses > 1)
+        keep = keep if len(keep) < KNOWN_PIECES // 2 else keep[:0]
+        self.known = self.known.take(pa.array(keep))
+        self.ids, ends = gather(self.ids, self.starts, keep)
+        self.starts, self.uses = np.append(0, ends), np.ones(len(keep), np.int64)
+
+    def _whole(self, texts: list[str]) -> list[list[int]]:
+        return [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, new: pa.Array) -> None:
+        pieces, runs = new.to_pylist(), pc.match_substring_regex(new, self.ONE_RUN).to_pylist()
+        mixed = iter(self._whole([x for x, one in zip(pieces, runs) if not one]))
+        merge = self.tokenizer.model.tokenize
+        written = "\0".join(pieces).encode().decode("latin-1").translate(self.WRITTEN).split(chr(self.WRITTEN[0]))
+        found = [[t.id for t in merge(x)] if one else next(mixed) for x, one in zip(written, runs)]
+        self.known = pa.concat_arrays([self.known, new])
+        self.ids = np.concatenate([self.ids, np.fromiter(itertools.chain.from_iterable(found), np.uint32)])
         self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum([len(x) for x in found])])
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of every text."""
+        self.uses = np.append(self.uses, np.zeros(len(pieces), np.int64))
+
+    def _cut(self, texts: pa.Array) -> pa.Array:
+        """The texts with a zero byte at every cut."""
+        cut = pc.replace_substring(pc.replace_substring(texts, " ", "\0 "), "\n", "\0\n\0")
+        runs = pc.match_substring_regex(texts, f"[{self.SPACE}][{self.SPACE}]")
+        if pc.any(runs).as_py():
+            careful = pc.replace_substring_regex(texts.filter(runs), f"([^{self.SPACE}])([{self.SPACE}])", "\\1\0\\2")
+            cut = pc.replace_with_mask(cut, runs, careful)
+        return pc.replace_substring_regex(cut, r"([\pL\pN])([.,])", "\\1\0\\2")
+
+    def encode(self, texts: list[str | None] | pa.Array) -> list[np.ndarray]:
+        """The ids of every text; NULL counts as empty."""
+        texts = pc.fill_null(texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string()), "")
+        if not self.by_piece:
+            return [np.array(x, np.uint32) for x in self._whole(texts.to_pylist())]
         if len(self.known) > KNOWN_PIECES:
             self._forget()
-        cut = [[] if self.UNUSUAL.search(t) else self.PIECE.findall(t) for t in texts]
-        new = set().union(*cut).difference(self.known)
-        if new:
-            self._learn(sorted(new))
-        out = []
-        for text, pieces in zip(texts, cut):
-            if text and not pieces:
-                out.append(np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32))
-                continue
-            at = np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
-            first, length = self.starts[at], self.starts[at + 1] - self.starts[at]
-            ends = np.cumsum(length)
-            out.append(self.ids[np.repeat(first - ends + length, length) + np.arange(length.sum())])
+        cut = pc.split_pattern(self._cut(texts), "\0")
+        pieces = cut.flatten().dictionary_encode()
+        found = pc.index_in(pieces.dictionary, value_set=self.known)
+        new = pieces.dictionary.filter(found.is_null())
+        at = pc.fill_null(found, -1).to_numpy().astype(np.int64)
+        if len(new):
+            at[at < 0] = np.arange(len(self.known), len(self.known) + len(new))
+            self._learn(new)
+        self.uses[at] += 1
+        ids, ends = gather(self.ids, self.starts, at[pieces.indices.to_numpy()])
+        stops = np.append(0, ends)[cut.offsets.to_numpy() - cut.offsets[0].as_py()]
+        out = [ids[a:b] for a, b in zip(stops, stops[1:])]
+        for i in np.flatnonzero(pc.match_substring(texts, "\0").to_numpy(zero_copy_only=False)):
+            out[i] = np.array(self._whole([texts[int(i)].as_py()])[0], np.uint32)
         return out
 
 
@@ -207,15 +250,17 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, doc_id:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, out, path = encoder_for(tokenizer_file), None, ""
         for batch in batches:
-            for lo in range(0, batch.num_rows, 256):
-                ids, texts = (c.to_pylist() for c in batch.slice(lo, 256).columns)
+            sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy()
+            parts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // ENCODE_BYTES, prepend=-1))
+            for lo, hi in zip(parts, [*parts[1:], batch.num_rows]):
+                ids, texts = batch.slice(lo, hi - lo).columns
                 if out is None:
                     files, root = FileSystem.from_uri(folder)
                     files.create_dir(root)
                     path = f"{root}/{uuid.uuid4().hex}.ids"
                     out = files.open_output_stream(path)
                     writer = IdWriter(out)
-                for one, found in zip(ids, encoder.encode([t or "" for t in texts])):
+                for one, found in zip(ids.to_pylist(), encoder.encode(texts)):
                     writer.add(one, np.append(found, np.uint32(end_id)))
         if out is not None:
             count = writer.close()

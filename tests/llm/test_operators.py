@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import os
 import random
 import re
 
@@ -104,7 +105,6 @@ def test_id_files_round_trip(ids):
 
 
 def test_pieces_encode_like_whole_texts():
-    import os
     encoder = tokens.encoder_for(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     texts = ["", " ", "It's a.b, c..d  e\n\n f\t.", "x   y", "né 12,5%, don't<|endoftext|>!", "a \n", " ,a .b", "...and 3.14."]
     for text, ids in zip(texts, encoder.encode(texts)):
@@ -182,6 +182,38 @@ def test_models_on_held_out_documents(spark):
     assert ((plain.rude >= 0.5) == (plain.doc_id % 7 == 0)).mean() > 0.97
 
 
+def test_insult_counts_more_beside_a_group_name():
+    """Made-up texts in which an insult is toxic only beside the name of one of 20 groups."""
+    draw = random.Random(4)
+    common = ["".join(draw.choices("aeklmnrst", k=5)) for _ in range(2000)]
+    groups = ["".join(draw.choices("bcdfgh", k=4)) + "folk" for _ in range(20)]
+    texts, toxic = [], []
+    for _ in range(5000):
+        insult, group = draw.random() < 0.4, draw.random() < 0.4
+        texts.append(" ".join(draw.choices(common, k=40) + ["vermin"] * insult + [draw.choice(groups)] * group))
+        toxic.append(insult and group)
+    toxic = np.array(toxic, np.int64)
+    model = toxicity.train([toxicity.text_terms(t) for t in texts[:4000]], toxic[:4000])
+    scores = np.array([model.score(model.features(t)) for t in texts[4000:]])
+    assert (scores[toxic[4000:] == 1] >= 0.5).mean() > 0.75 and (scores[toxic[4000:] == 0] < 0.5).mean() > 0.98
+    both, insult, group = (np.mean([model.score(model.features(t)) for t in x])
+                           for x in ([f"vermin {g}" for g in groups], ["vermin"], groups))
+    assert both > 0.5 > max(insult, group)
+
+
+@pytest.mark.parametrize("cases", [["a", "b", "Ab", "don't", "'s", " ", " ", "  ", "\n", "\n\n", "\t", ".", ",", "...", "3", "é", "<|endoftext|>",
+                                    "\0", "\x85", "\u3000", "\x0b", "-", "\r\n", "²", "_"]])
+def test_encoder_equals_the_tokenizer_and_forgets(cases, monkeypatch):
+    monkeypatch.setattr(tokens, "KNOWN_PIECES", 3000)
+    encoder = tokens.PieceEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    draw = random.Random(7)
+    for _ in range(5):
+        texts = ["".join(draw.choices(cases, k=draw.randint(0, 20))) for _ in range(2000)] + [None]
+        for text, ids in zip(texts, encoder.encode(texts)):
+            assert ids.tolist() == encoder.tokenizer.encode(text or "", add_special_tokens=False).ids, text
+    assert len(encoder.known) < 20_000 and encoder.encode([]) == []
+
+
 def test_audit_finds_each_damage(spark):
     records = spark.range(300).select(F.lit(3).alias("archive"), (F.col("id") * 5000).alias("offset"),
                                       fixity.warc_record(F.col("id").cast("string"), F.lit("body")).alias("record"))
