@@ -111,22 +111,36 @@ def test_pieces_encode_like_whole_texts():
         assert ids.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids, text
 
 
-def test_benchmark_windows_by_brute_force():
-    draw = random.Random(4)
-    items = [(i, "".join(draw.choices("ab", k=n)).replace("", " ").encode().split()) for i, n in enumerate((3, 14, 20, 6))]
-    block = decontamination.Block(items, 5)
-    texts = ["".join(draw.choices("abc", k=n)).replace("", " ") for n in (0, 2, 60, 200)] + [None]
-    for text, (n, hit, found, longest, _) in zip(texts, decontamination.search(texts, [block])):
-        words = (text or "").encode().split()
-        covered, seen = set(), set()
-        for item, own in items:
-            size = min(5, len(own))
-            for at in range(len(own) - size + 1):
-                for place in range(len(words) - size + 1):
-                    if words[place:place + size] == own[at:at + size]:
-                        covered.update(range(place, place + size))
-                        seen.add(item)
-        assert (n, hit, found) == (len(words), len(covered), sorted(seen)) and longest <= hit
+def benchmark_matches(words: list[bytes], items: list[tuple[int, list[bytes]]], window: int) -> tuple:
+    """What a text holds of the items, by comparing all places with all places."""
+    covered, seen, longest = set(), set(), (0, 0)
+    for item, own in items:
+        size = min(window, len(own))
+        for at in range(len(own) - size + 1):
+            for place in range(len(words) - size + 1):
+                if words[place:place + size] == own[at:at + size]:
+                    covered.update(range(place, place + size))
+                    seen.add(item)
+                    while words[place:place + size + 1] == own[at:at + size + 1] and place + size < len(words) and at + size < len(own):
+                        size += 1
+                    longest = max(longest, (size, -place))
+                    size = min(window, len(own))
+    return len(words), len(covered), sorted(seen), longest[0], -longest[1]
+
+
+@pytest.mark.parametrize("seed", range(12))
+def test_benchmark_windows_by_brute_force(seed, monkeypatch):
+    """Made-up texts of few letters, so that items repeat within themselves and in each other."""
+    monkeypatch.setattr(decontamination, "SHARD_BYTES", 150)
+    draw = random.Random(seed)
+    items = [(i, "".join(draw.choices("ab" if i % 3 else "a", k=n)).replace("", " ").encode().split()) for i, n in enumerate((1, 14, 20, 6, 5, 60))]
+    items = items[seed % 2:]
+    copied = b" ".join(items[-1][1][7:50]).decode()
+    texts = ["".join(draw.choices("abc", k=n)).replace("", " ") for n in (0, 2, 60, 200)] + [None, "a " * 90, "A-" * 7, f"{copied} c {copied} b"]
+    blocks = [decontamination.Block(items[:3], 5), decontamination.Block(items[3:], 5)]
+    for text, found in zip(texts, decontamination.search(pa.array(texts), blocks)):
+        words = [w for part in decontamination.words_of((text or "").encode()) for w in part]
+        assert found == benchmark_matches(words, items, 5), text
 
 
 def test_clean_documents_keep_their_rows(spark, odd_docs):
