@@ -5,7 +5,8 @@ copies that it reads itself, then one row per distinct text travels to the task
 range of its hash. The owner merges copies by comparing their bytes, chains different texts of
 one hash, and puts an entry for each text into an extendible-hash index: a directory of buckets,
 where an overfull bucket splits by one more bit of the hash and the directory doubles when it has
-no bit to spare. Each owner writes its index to a file that all executors can read.
+no bit to spare. Each owner writes its index to a file that all executors can read. Then every
+document finds its group by a lookup: the directory names the one bucket that can hold its text.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.common import LOWER, UPPER, cut_lineage, read_table, work_dir
+from ledgerlens.llm.common import LOWER, UPPER, cut_lineage, read_table, staged, work_dir
 
 BUCKET_ENTRIES = 1024
 MERGE_BYTES = 32 << 20
@@ -74,13 +75,24 @@ def place(digest: bytes, owners: int) -> tuple[int, int]:
     return divmod(int.from_bytes(digest[:8], "big") * owners, 1 << 64)
 
 
-def find(file, digest: bytes, owners: int) -> list[dict]:
-    """The entries of a digest in its owner's open index file; reads one bucket."""
-    index = pa.ipc.open_file(file)
-    depth, directory = int(index.schema.metadata[b"depth"]), np.frombuffer(index.schema.metadata[b"directory"], "<i8")
-    key = place(digest, owners)[1]
-    bucket = index.get_batch(int(directory[key >> (64 - depth) if depth else 0]))
-    return [x for x in bucket.to_pylist() if x["digest"] == digest]
+class IndexFile:
+    """An open index file; keeps the bucket that was read last."""
+
+    def __init__(self, file):
+        self.file = pa.ipc.open_file(file)
+        self.depth = int(self.file.schema.metadata[b"depth"])
+        self.directory = np.frombuffer(self.file.schema.metadata[b"directory"], "<i8")
+        self.bucket, self.entries = -1, {}
+
+    def find(self, digest: bytes, owners: int) -> list[tuple[int | None, int]]:
+        """``keep_id, group_size`` of every text with this digest; reads one bucket at most."""
+        key = place(digest, owners)[1]
+        bucket = int(self.directory[key >> (64 - self.depth) if self.depth else 0])
+        if bucket != self.bucket:
+            self.bucket, self.entries = bucket, {}
+            for one, keep, size in zip(*(c.to_pylist() for c in self.file.get_batch(bucket).columns)):
+                self.entries.setdefault(one, []).append((keep, size))
+        return self.entries.get(digest, [])
 
 
 def build_index(docs: DataFrame, folder: str, doc_id: str = "doc_id", text: str = "text",
@@ -144,20 +156,32 @@ def build_index(docs: DataFrame, folder: str, doc_id: str = "doc_id", text: str
                        .mapInArrow(own, "owner long, path string"))
 
 
-def index_entries(files: DataFrame, folder: str) -> DataFrame:
-    """``text_sha256, keep_id, group_size`` of every distinct text in the index."""
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def look_up(digests: DataFrame, files: DataFrame, folder: str) -> DataFrame:
+    """``doc_id, digest, keep_id, group_size`` of each row of ``digests`` (``doc_id, digest``), from the index.
+
+    Rows are dealt out in the order of their digests, and those of one text by id, so that a task
+    reads neighbouring buckets once each and a large group of copies is shared by several tasks.
+    There is one file per owner, and so at most as many paths as there are shuffle partitions.
+    """
+    owners = int(digests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    paths = {row["owner"]: row["path"] for row in files.toLocalIterator()}
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, _ = FileSystem.from_uri(folder)
+        owner, index = None, None
         for batch in batches:
-            for path in batch["path"].to_pylist():
-                with store.open_input_file(path) as file:
-                    index = pa.ipc.open_file(file)
-                    for i in range(index.num_record_batches):
-                        bucket = index.get_batch(i)
-                        yield pa.RecordBatch.from_arrays([bucket[0].cast(pa.binary()), *bucket.columns[1:]], ["digest", "keep_id", "group_size"])
+            found = []
+            for digest in batch["digest"].to_pylist():
+                if place(digest, owners)[0] != owner:
+                    owner = place(digest, owners)[0]
+                    index = IndexFile(store.open_input_file(paths[owner]))
+                found.append(index.find(digest, owners)[0])
+            keep, size = zip(*found) if found else ((), ())
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(keep, pa.int64()), pa.array(size, pa.int64())],
+                                             ["doc_id", "digest", "keep_id", "group_size"])
 
-    return files.repartition(max(1, files.count())).mapInArrow(read, "digest binary, keep_id long, group_size long") \
-        .select(F.lower(F.hex("digest")).alias("text_sha256"), "keep_id", "group_size")
+    return digests.repartitionByRange("digest", "doc_id").sortWithinPartitions("digest") \
+        .mapInArrow(search, "doc_id long, digest binary, keep_id long, group_size long")
 
 
 def text_digest(text: str) -> Column:
@@ -169,14 +193,14 @@ def find_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     """One row per document: which document of equal text stays, how many there are, and whether this one stays.
 
     Rows that repeat both id and text can't be told apart: if that id stays, all of them are marked
-    as kept. A large group of copies meets its one index entry in a join that Spark can split. The join is a
-    shuffle join by a hint: Spark can't see how many entries the index files hold and would broadcast them.
+    as kept. NULL counts as an empty text. An empty table gives no rows.
     """
     folder = work_dir(docs.sparkSession, "text-index")
     folder = folder if "://" in folder else f"file://{folder}"
-    entries = index_entries(build_index(docs, folder, doc_id, text), folder)
-    return docs.select(F.col(doc_id).alias("doc_id"), text_digest(text).alias("text_sha256")).join(entries.hint("merge"), "text_sha256") \
-        .select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
+    files = build_index(docs, folder, doc_id, text)
+    digests = staged(docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.unhex(text_digest(text)).alias("digest")))
+    return look_up(digests, files, folder).select(
+        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), F.lower(F.hex("digest")).alias("text_sha256"))
 
 
 def document_copies(spark: SparkSession, location: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import io
 import os
 import random
@@ -10,6 +11,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import (components, decontamination, exact_dedup, fixity, language, mixing, near_dedup, quality, sharding,
@@ -56,6 +58,47 @@ def test_manifest_numbers_every_row(spark, odd_docs, monkeypatch):
     assert dict(sharding.assign_shards(odd_docs, 2).dtypes)["shard"] == "int"
 
 
+def jump(key: int, shards: int) -> int:
+    """The shard of a key, jump by jump."""
+    at, ahead, step = -1, 0, 0
+    while ahead < shards:
+        at, step = ahead, step + 1
+        seed = xxhash.xxh64_intdigest(key.to_bytes(8, "little", signed=True), 42)
+        ahead = int((at + 1) * (1 << 31) / ((xxhash.xxh64_intdigest(step.to_bytes(4, "little"), seed) >> 33) + 1))
+    return at
+
+
+@pytest.mark.parametrize("shards", [1, 2, 16, 17, 90])
+def test_shards_equal_jumps_one_by_one(spark, shards):
+    keys = [-5, 0, 1, 2**62, -(2**63), *range(10, 400)]
+    found = spark.createDataFrame([(k,) for k in keys], "k long").select("k", sharding.jump_shard(F.col("k"), shards).alias("s")).collect()
+    assert {r.k: r.s for r in found} == {k: jump(k, shards) for k in keys}
+
+
+def water_levels(sizes: dict, weights: tuple, most: float) -> dict:
+    """Targets by sharing out what is left again and again until no source is above its cap."""
+    names = sorted(sizes, key=lambda s: (s is None, (s or "").encode()))
+    weight = {s: weights[i % len(weights)] for i, s in enumerate(names)}
+    full: dict = {}
+    while True:
+        rest = [s for s in names if s not in full]
+        left = sum(sizes.values()) - sum(full.values())
+        shares = {s: left * weight[s] / sum(weight[r] for r in rest) for s in rest}
+        above = [s for s in rest if shares[s] > most * sizes[s]]
+        if not above:
+            return full | shares
+        full |= {s: most * sizes[s] for s in above}
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_targets_equal_repeated_sharing(spark, seed):
+    draw = random.Random(seed)
+    sizes = {s: draw.choice([1, 10, 100, 5000, 90_000]) for s in ["a", "b", "é", "Z", "", None, "zz", "c"][seed:]}
+    table = spark.createDataFrame(list(sizes.items()), "source string, source_size long")
+    found = {r.source: r.target for r in mixing.source_targets(table, mixing.WEIGHT_CYCLE, 3.0).collect()}
+    assert found == pytest.approx(water_levels(sizes, mixing.WEIGHT_CYCLE, 3.0))
+
+
 def test_mix_meets_capped_targets(spark):
     docs = make(spark, [(i, " ".join(["w"] * (i % 7)), s) for i, s in enumerate(["a"] * 20 + ["b"] * 300 + [None] * 100)])
     plan = mixing.plan_mix(docs).select("source", "mix.*").toPandas()
@@ -80,7 +123,25 @@ def test_copies_by_bytes(spark, odd_docs):
     assert exact_dedup.find_copies(odd_docs.limit(0)).count() == 0
 
 
-def test_index_splits_and_chains(tmp_path):
+def test_copies_equal_grouping_in_memory(spark, odd_docs, monkeypatch):
+    """Half of the rows are copies of one text; buckets hold few entries, so that they split often."""
+    draw = random.Random(3)
+    texts = [draw.choice(["same old text", "SAME old text", f"Text {draw.randrange(400)}", f"straße É{i}", f"strasse é{i % 9}"]) for i in range(1500)]
+    docs = odd_docs.union(make(spark, [(1000 + i, t, "s") for i, t in enumerate(texts)]))
+    groups: dict[str, list] = {}
+    lower = str.maketrans(exact_dedup.UPPER, exact_dedup.LOWER)
+    for r in docs.collect():
+        groups.setdefault((r.text or "").translate(lower), []).append(r.doc_id)
+    expected = []
+    for text, ids in groups.items():
+        keep = max((i for i in ids if i is not None), default=None)
+        expected += [(i, keep, len(ids), i == keep, hashlib.sha256(text.encode()).hexdigest()) for i in ids]
+    monkeypatch.setattr(exact_dedup.build_index, "__defaults__", ("doc_id", "text", 4))
+    found = [tuple(r) for r in exact_dedup.find_copies(docs).collect()]
+    assert sorted(found, key=str) == sorted(expected, key=str)
+
+
+def test_index_splits_and_chains():
     index = exact_dedup.ExtendibleIndex(capacity=2)
     digests = [bytes([i * 7 % 256]) + bytes(31) for i in range(60)] + [bytes(32)] * 5
     for i, digest in enumerate(digests):
@@ -88,8 +149,10 @@ def test_index_splits_and_chains(tmp_path):
     assert len(index.directory) == 1 << index.depth and index.depth >= 5
     out = io.BytesIO()
     index.write(pa.PythonFile(out, "w"))
+    file = exact_dedup.IndexFile(pa.BufferReader(out.getvalue()))
     for digest in set(digests):
-        assert len(exact_dedup.find(pa.BufferReader(out.getvalue()), digest, 1)) == digests.count(digest)
+        assert sorted(file.find(digest, 1)) == [(i, 1) for i, d in enumerate(digests) if d == digest]
+    assert file.find(b"\xff" * 32, 1) == []
 
 
 @pytest.mark.parametrize("ids", [[], [5], [7] * 3000, list(range(5000)), [0, 2**32 - 1] * 900])
