@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
+from functools import reduce
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -63,20 +65,26 @@ def product_bundles(spark: SparkSession, location: str, start=DEFAULT_START, end
                     min_products: int = 3) -> DataFrame:
     """Every set of at least ``min_products`` products that at least ``min_orders`` orders hold together.
 
-    Frequent-itemset mining deals the products out to tasks; each grows the sets that end in its products from a
-    prefix tree of the orders that hold them, so sets that are too rare are never built. Orders with fewer
-    products than a set needs are left out first. The list of products that are frequent by themselves is
-    held in memory; the orders and sets are not.
+    Sets grow by one product at a time. Two sets that an order holds and that differ only in their last
+    product make a longer one, and only sets that enough orders hold are grown further, so most sets that
+    are too rare are never built. Orders and sets stay in joins and aggregates, which move to disk what
+    exceeds the memory.
     """
     shared_dir(spark)
-    baskets = parts_in_orders(Tables(spark, location), start, end).groupBy("order").agg(F.collect_list("part").alias("items")) \
-        .where(F.size("items") >= min_products).checkpoint()
-    total = baskets.count()
-    # Half an order below the limit, so that no rounding of the share can move it.
-    mined = FPGrowth(minSupport=min(1.0, (min_orders - 0.5) / max(total, 1))).fit(baskets).freqItemsets
-    return mined.where((F.size("items") >= min_products) & (F.col("freq") >= min_orders)).select(
-        F.array_join(F.transform(F.array_sort("items"), lambda p: p.cast("string")), ",").alias("products"),
-        F.size("items").alias("product_count"), F.col("freq").alias("order_count"))
+    held = parts_in_orders(Tables(spark, location), start, end).select("order", F.lit("").alias("others"), F.col("part").alias("last"))
+    found = []
+    for size in count(1):
+        sets = held.groupBy("others", "last").agg(F.count(F.lit(1)).alias("order_count")).where(F.col("order_count") >= min_orders).checkpoint()
+        done = sets.isEmpty()
+        if done or size >= min_products:
+            found.append(sets.select(F.concat("others", F.col("last").cast("string")).alias("products"),
+                                     F.lit(size).alias("product_count"), "order_count"))
+        if done:
+            return reduce(DataFrame.union, found)
+        held = held.join(sets, ["others", "last"], "left_semi").checkpoint()
+        longer = held.select("order", "others", F.col("last").alias("next"))
+        held = held.join(longer, ["order", "others"]).where(F.col("last") < F.col("next")).select(
+            "order", F.concat("others", F.col("last").cast("string"), F.lit(",")).alias("others"), F.col("next").alias("last"))
 
 
 def bought_together(spark: SparkSession, location: str, start=DEFAULT_START, end=DEFAULT_END, k: int = 5) -> DataFrame:

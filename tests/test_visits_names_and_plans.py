@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from collections import Counter
+from itertools import combinations
 
 import duckdb
 import numpy as np
 import pytest
+from pyspark.ml.fpm import FPGrowth
 
 from ledgerlens.plans import audit, baskets, duplicates, planning
 from ledgerlens.sources.tables import Tables
@@ -66,6 +69,20 @@ def test_bundles_of_an_empty_feed(spark, scratch):
     assert baskets.product_bundles(spark, write_tables(spark, scratch)).count() == 0
 
 
+def test_bundles_by_brute_force_without_trees_in_memory(spark, scratch, monkeypatch):
+    monkeypatch.setattr(FPGrowth, "fit", lambda *_: pytest.fail("the prefix trees of a large feed don't fit into memory"))
+    draw = random.Random(3)
+    held = {o: sorted(draw.sample([2, 3, 10, 11, 25, 100, 101, 1000], draw.randint(0, 6))) for o in range(60)}
+    lines = [{"l_orderkey": o, "l_partkey": p, "l_linenumber": i} for o, parts in held.items() for i, p in enumerate([*parts, *parts[:2], None])]
+    sales = write_tables(spark, scratch, order_lines=lines, sales_orders=[order(o, 1, month_start(1996, 5), 1.0) for o in [*held, 0]],
+                         catalog_parts=[{"p_partkey": p} for p in (2, 3, 10, 11, 25, 100, 101)])
+    for least, size in ((3, 3), (7, 2), (1, 1)):
+        sets = Counter(s for parts in held.values() for n in range(size, 7) for s in combinations([p for p in parts if p != 1000], n))
+        expected = {(",".join(map(str, s)), len(s), n) for s, n in sets.items() if n >= least}
+        found = baskets.product_bundles(spark, sales, min_orders=least, min_products=size).collect()
+        assert len(found) == len(expected) > 10 and set(map(tuple, found)) == expected
+
+
 def test_forecasts_add_up_and_know_nothing_of_the_backtest(spark, scratch):
     draw = np.random.default_rng(6)
     revenue = draw.integers(0, 10**7, (5, 30)).astype(float)
