@@ -1,14 +1,13 @@
-"""Fixed phrases of each language, found by Toivonen's sampling method.
+"""Fixed phrases of each language, found by counting hashes before texts.
 
-A phrase can only be frequent if all phrases inside it are. A sample of the documents therefore
-proposes phrases, and one pass over all documents counts exactly the proposed ones and their
-negative border: every phrase that wasn't proposed itself although both phrases one word shorter
-were. If a phrase of the border turns out frequent, longer ones may have been missed, and a further
-pass counts all that it makes possible. So the sample decides whether there is a further pass, never
-the result.
+Most phrases of a corpus are rare, and sending their texts to be counted would take several times the
+space of the corpus. A first pass therefore only adds up how often each of 2^32 hash slots occurs, at two
+bytes an occurrence. A phrase can only be frequent if its slot is, so a second pass counts the texts of
+the phrases in frequent slots alone. Phrases that share a slot make a task count a few needlessly; none
+is lost.
 
-Proposals travel as a bit filter of fixed size. Two phrases that share a bit make a task count a
-few phrases needlessly; none is lost.
+Slots that are frequent in a sample of the documents are so in all of them and needn't be sent again.
+The sample only saves work, it never decides the result. Frequent slots travel as a bit filter of fixed size.
 """
 
 from __future__ import annotations
@@ -30,6 +29,10 @@ LONGEST = 5
 FILTER_BITS = 1 << 26
 SAMPLE_SHARE = 1 / 8
 CHUNK_WORDS = 500_000
+# Slots are added up in groups of 64 blocks; a block has 2^16 slots, so that two bytes tell a slot within its block.
+GROUPS, BLOCKS, BLOCK_BITS = 1 << 10, 1 << 6, 16
+POOLED_SLOTS = 4_000_000
+HELD_PHRASES = 500_000
 PIECE_BYTES = 4 << 20
 # Lower-cases A to Z and turns tabs into blanks. The byte of "A" is then free to mark where a piece of text ends.
 WORDS = bytes(65 if chr(c) in ".,;:!?\n\v\f\r" else 32 if c == 9 else c + 32 if 65 <= c <= 90 else c for c in range(256))
@@ -52,35 +55,36 @@ def has_bit(bits: np.ndarray, places: np.ndarray) -> np.ndarray:
 
 
 class Chunk:
-    """The words of some documents of one language as numbers, 0 where a piece ends, with a hash of each word."""
+    """The words of some documents of one language as numbers, 0 where a piece ends, with a hash of each word.
 
-    def __init__(self, lang: str, words: list[bytes]):
+    Phrases that start at ``stop`` or later belong to the next chunk.
+    """
+
+    def __init__(self, lang: str, words: list[bytes], stop: int):
         names: defaultdict[bytes, int] = defaultdict(lambda: len(names))
         names[b"A"]
+        self.lang, self.stop = lang, stop
         self.ids = np.fromiter(map(names.__getitem__, words), np.int64, len(words))
         self.ids = np.concatenate([self.ids, np.zeros(LONGEST, np.int64)])
         self.names = list(names)
         seed = zlib.crc32(lang.encode())
         self.hashes = np.fromiter((zlib.crc32(w, seed) for w in self.names), np.uint64, len(self.names))[self.ids]
 
-    def places(self, before: np.ndarray | None, proposed: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """For each number of words from 1: where phrases start that are proposed or in the border, and which of them are new.
+    def phrases(self, frequent: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each number of words from 1: where phrases start, and their hashes.
 
-        Phrases that an earlier pass with the filter ``before`` counted aren't new. In a further pass, each new phrase counts
-        as proposed, so everything that missed phrases make possible is found at once, whatever its length.
+        With a filter ``frequent``, only phrases that it has, as well as all phrases inside them.
         """
         at = np.flatnonzero(self.ids)
-        slots, counted = mixed(self.hashes[at]), np.full(len(at), before is not None)
+        slots = mixed(self.hashes[at])
         for length in range(1, LONGEST + 1):
-            bits = slots % np.uint64(FILTER_BITS)
-            inside = has_bit(proposed, bits)
-            was_inside = counted if before is None else counted & has_bit(before, bits)
-            if before is not None:
-                inside |= ~counted
-            yield at, ~counted
-            # A longer phrase is looked at if it starts with one proposed phrase and ends with another.
-            goes_on = inside[:-1] & inside[1:] & (at[1:] == at[:-1] + 1)
-            counted = (was_inside[:-1] & was_inside[1:])[goes_on]
+            if frequent is not None:
+                inside = has_bit(frequent, slots % np.uint64(FILTER_BITS))
+                at, slots = at[inside], slots[inside]
+            own = np.searchsorted(at, self.stop)
+            yield at[:own], slots[:own]
+            # A longer phrase starts with one phrase and ends with the next.
+            goes_on = at[1:] == at[:-1] + 1
             at, slots = at[:-1][goes_on], slots[:-1][goes_on]
             slots = mixed(slots * STEP + self.hashes[at + length])
 
@@ -92,102 +96,132 @@ class Chunk:
         _, first, counts = np.unique(key, return_index=True, return_counts=True)
         return first, counts
 
-    def counts(self, before: np.ndarray | None, proposed: np.ndarray, stop: int, only: int | None) -> Iterator[tuple[list[bytes], np.ndarray]]:
-        """All phrases to count that start before ``stop`` and that an earlier pass with the filter ``before`` didn't count, with their counts.
-
-        The first pass also gives the number of words, as the count of an empty phrase.
-        """
-        if before is None and only is None:
-            yield [b""], np.array([np.count_nonzero(self.ids[:stop])])
-        for length, (at, new) in enumerate(self.places(before, proposed), 1):
-            at = at[new & (at < stop)]
-            if len(at) and only in (None, length):
+    def counts(self, frequent: np.ndarray) -> Iterator[tuple[list[bytes], np.ndarray]]:
+        """The phrases that ``frequent`` has with their counts, and the number of words as the count of an empty phrase."""
+        yield [b""], np.array([np.count_nonzero(self.ids[:self.stop])])
+        for length, (at, _) in enumerate(self.phrases(frequent), 1):
+            if len(at):
                 first, counts = self.tally(at, length)
                 words = [map(self.names.__getitem__, self.ids[at[first] + step].tolist()) for step in range(length)]
                 yield list(map(b" ".join, zip(*words))), counts
 
 
-def count_phrases(docs: DataFrame, before: np.ndarray | None, proposed: np.ndarray, only: int | None = None) -> DataFrame:
-    """Exact counts, in all of ``docs`` (``lang, text``), of the phrases (of ``only`` so many words) that ``proposed`` asks for and ``before`` didn't.
-
-    Tasks merge the counts of half a million words at a time. What is left hardly repeats, so it is shuffled
-    as it is rather than merged once more before.
-    """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: defaultdict[str, list[bytes]] = defaultdict(list)
-        waiting = 0
-
-        def close(unfinished: str | None = None) -> Iterator[pa.RecordBatch]:
-            """Count what is held; phrases that start in the last words of an unfinished text are left for later."""
-            for lang, words in held.items():
-                stop = len(words) - (LONGEST - 1 if lang == unfinished else 0)
-                for phrases, counts in Chunk(lang, words).counts(before, proposed, stop, only):
-                    yield from pa.table({"lang": [lang] * len(phrases), "phrase": pa.array(phrases, pa.binary()).cast(pa.string()), "count": counts}
-                                        ).to_batches(max_chunksize=50_000)
-                held[lang] = words[stop:]
+def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[Chunk]:
+    """The documents (``lang, text``) of a task in chunks of about half a million words, however long a text is."""
+    held: defaultdict[str, list[bytes]] = defaultdict(list)
+    waiting = 0
+
+    def close(unfinished: str | None = None) -> Iterator[Chunk]:
+        """All that is held; phrases that start in the last words of an unfinished text are left for later."""
+        for lang, words in held.items():
+            stop = len(words) - (LONGEST - 1 if lang == unfinished else 0)
+            yield Chunk(lang, words, stop)
+            held[lang] = words[stop:]
+
+    for batch in batches:
+        for lang, body in zip(batch["lang"].to_pylist(), batch["text"]):
+            for part in words_and_ends(body.as_py() or b""):
+                held[lang] += part
+                waiting += len(part)
+                if waiting > CHUNK_WORDS and len(held[lang]) > LONGEST:
+                    yield from close(lang)
+                    waiting = 0
+            held[lang].append(b"A")
+    yield from close()
+
+
+def packed_slots(slots: np.ndarray, least: int) -> pa.RecordBatch:
+    """Slots by group: how many lie in each of its blocks, and their places there. More than ``least`` of a slot tell nothing new."""
+    slots = np.sort(slots)
+    slots = np.concatenate([slots[:least], slots[least:][slots[least:] != slots[:-least]]])
+    sizes = np.bincount(slots >> BLOCK_BITS, minlength=GROUPS * BLOCKS).astype("<i4").reshape(GROUPS, BLOCKS)
+    places = np.split(slots.astype("<u2"), sizes.sum(axis=1).cumsum()[:-1])
+    some = [g for g in range(GROUPS) if len(places[g])]
+    return pa.RecordBatch.from_arrays([pa.array(some, pa.int32()), pa.array([sizes[g].tobytes() for g in some], pa.binary()),
+                                       pa.array([places[g].tobytes() for g in some], pa.binary())], ["group", "sizes", "places"])
+
+
+def frequent_slots(docs: DataFrame, least: int, known: np.ndarray) -> np.ndarray:
+    """``known`` with the slots added that phrases of ``docs`` (``lang, text``) hit at least ``least`` times, as a packed filter."""
+    def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pool: list[np.ndarray] = []
+        for chunk in chunks(batches):
+            for _, slots in chunk.phrases():
+                pool.append(slots[~has_bit(known, slots % np.uint64(FILTER_BITS))].astype(np.uint32))
+            if sum(map(len, pool)) > POOLED_SLOTS:
+                yield packed_slots(np.concatenate(pool), least)
+                pool = []
+        if pool:
+            yield packed_slots(np.concatenate(pool), least)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, current = np.zeros(BLOCKS << BLOCK_BITS, np.int32), None
+        starts = np.arange(BLOCKS) << BLOCK_BITS
+
+        def found() -> pa.RecordBatch:
+            slots = np.flatnonzero(counts >= least) + (current or 0) * len(counts)
+            return pa.RecordBatch.from_arrays([pa.array(slots % FILTER_BITS, pa.int64())], ["slot"])
 
         for batch in batches:
-            for lang, body in zip(batch["lang"].to_pylist(), batch["text"]):
-                for part in words_and_ends(body.as_py() or b""):
-                    held[lang] += part
-                    waiting += len(part)
-                    if waiting > CHUNK_WORDS and len(held[lang]) > LONGEST:
-                        yield from close(lang)
-                        waiting = 0
-                held[lang].append(b"A")
-        yield from close()
+            for group, sizes, places in zip(batch["group"].to_pylist(), batch["sizes"], batch["places"]):
+                if group != current:
+                    yield found()
+                    counts[:], current = 0, group
+                np.add.at(counts, np.repeat(starts, np.frombuffer(sizes.as_py(), "<i4")) + np.frombuffer(places.as_py(), "<u2"), 1)
+        yield found()
 
-    return docs.select("lang", F.col("text").cast("binary").alias("text")).mapInArrow(count, "lang string, phrase string, count long") \
-        .repartition("lang", "phrase").groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
+    return known | bit_filter(binary_texts(docs).mapInArrow(scatter, "group int, sizes binary, places binary")
+                              .repartition("group").sortWithinPartitions("group").mapInArrow(add_up, "slot long"))
 
 
-def with_slots(phrases: DataFrame, proposed: np.ndarray) -> DataFrame:
-    """``phrases`` with their number of words, their slot in the filter and whether ``proposed`` has it."""
-    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words = [p.encode().split(b" ") if p else [] for p in batch["phrase"].to_pylist()]
-            sizes, slots = np.array([len(w) for w in words], np.int32), np.zeros(len(words), np.uint64)
-            seeds = [zlib.crc32(lang.encode()) for lang in batch["lang"].to_pylist()]
-            for step in range(LONGEST):
-                word = np.array([zlib.crc32(w[step], seed) if step < len(w) else 0 for w, seed in zip(words, seeds)], np.uint64)
-                slots = np.where(step < sizes, mixed(slots * STEP + word), slots)
-            slots %= np.uint64(FILTER_BITS)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(sizes), pa.array(slots.astype(np.int64)), pa.array(has_bit(proposed, slots))],
-                                             ["lang", "phrase", "count", "n_words", "slot", "proposed"])
-
-    return phrases.mapInArrow(look, "lang string, phrase string, count long, n_words int, slot long, proposed boolean")
-
-
-def bit_filter(phrases: DataFrame) -> np.ndarray:
-    """The slots of ``phrases`` as a packed filter; Spark merges them first, so its size doesn't depend on their number."""
-    cells = phrases.groupBy(F.shiftright("slot", 5).alias("cell")) \
+def binary_texts(docs: DataFrame) -> DataFrame:
+    return docs.select("lang", F.col("text").cast("binary").alias("text"))
+
+
+def bit_filter(slots: DataFrame) -> np.ndarray:
+    """``slots`` as a packed filter; Spark merges them first, so its size doesn't depend on their number."""
+    cells = slots.groupBy(F.shiftright("slot", 5).alias("cell")) \
         .agg(F.expr("bit_or(shiftleft(1L, cast(slot & 31 AS INT)))").alias("bits")).toArrow()
     out = np.zeros(FILTER_BITS // 32, "<u4")
     out[cells["cell"].to_numpy()] = cells["bits"].to_numpy()
     return out.view(np.uint8)
 
 
-def propose_phrases(sample: DataFrame, least: int) -> np.ndarray:
-    """A filter of the phrases with at least ``least`` occurrences in a sample, found one word longer at a time."""
-    proposed = np.zeros(FILTER_BITS // 8, np.uint8)
-    for length in range(1, LONGEST):
-        frequent = count_phrases(sample, None, proposed, length).where(F.col("count") >= least)
-        proposed = proposed | bit_filter(with_slots(frequent, proposed))
-    return proposed
+def count_phrases(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
+    """``lang, phrase, count``: exact counts, in all of ``docs`` (``lang, text``), of the phrases that the filter ``frequent`` has.
+
+    Frequent phrases recur in every chunk, so a task merges the counts of its chunks until it holds half a million phrases.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: defaultdict[str, defaultdict[bytes, int]] = defaultdict(lambda: defaultdict(int))
+
+        def close() -> Iterator[pa.RecordBatch]:
+            for lang, counts in held.items():
+                phrases = pa.array(counts.keys(), pa.binary()).cast(pa.string())
+                yield from pa.table({"lang": [lang] * len(counts), "phrase": phrases, "count": pa.array(counts.values(), pa.int64())}
+                                    ).to_batches(max_chunksize=50_000)
+            held.clear()
+
+        for chunk in chunks(batches):
+            own = held[chunk.lang]
+            for phrases, counts in chunk.counts(frequent):
+                for phrase, n in zip(phrases, counts.tolist()):
+                    own[phrase] += n
+            if sum(map(len, held.values())) > HELD_PHRASES:
+                yield from close()
+        yield from close()
+
+    return binary_texts(docs).mapInArrow(count, "lang string, phrase string, count long").groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
 
 
-def frequent_phrases(docs: DataFrame, least: int, proposed: np.ndarray) -> DataFrame:
+def frequent_phrases(docs: DataFrame, sample: DataFrame, least: int) -> DataFrame:
     """``lang, phrase, count, n_words`` of all phrases with at least ``least`` occurrences, and each language's word total.
 
-    The total is a row with ``n_words`` 0. If a phrase that wasn't proposed is frequent, a further pass
-    counts all longer ones that may be frequent with it, which closes the search.
+    The total is a row with ``n_words`` 0.
     """
-    found = staged(with_slots(count_phrases(docs, None, proposed).where((F.col("count") >= least) | (F.col("phrase") == "")), proposed))
-    missed = found.where(~F.col("proposed") & F.col("n_words").between(1, LONGEST - 1))
-    if not missed.isEmpty():
-        more = count_phrases(docs, proposed, proposed | bit_filter(missed)).where(F.col("count") >= least)
-        found = found.union(staged(with_slots(more, proposed)))
-    return found.drop("slot", "proposed")
+    known = frequent_slots(sample, least, np.zeros(FILTER_BITS // 8, np.uint8))
+    return count_phrases(docs, frequent_slots(docs, least, known)).where((F.col("count") >= least) | (F.col("phrase") == "")) \
+        .withColumn("n_words", F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " "))))
 
 
 def collocations(docs: DataFrame, least: int = 100, top: int = 2000, lang: str = "lang", text: str = "text", doc_id: str = "doc_id") -> DataFrame:
@@ -202,8 +236,8 @@ def collocations(docs: DataFrame, least: int = 100, top: int = 2000, lang: str =
     table gives no rows.
     """
     docs = docs.select(F.coalesce(lang, F.lit("und")).alias("lang"), F.col(text).alias("text"), F.xxhash64(F.lit("sample"), doc_id).alias("draw"))
-    sample = staged(docs.where(F.pmod("draw", F.lit(1000)) < int(1000 * SAMPLE_SHARE)))
-    known = staged(frequent_phrases(docs, least, propose_phrases(sample, max(2, int(least * SAMPLE_SHARE / 3)))))
+    sample = docs.where(F.pmod("draw", F.lit(1000)) < int(1000 * SAMPLE_SHARE))
+    known = staged(frequent_phrases(docs, sample, least))
 
     phrases = known.where("n_words > 0").select("lang", "phrase", "count")
     candidates = known.where("n_words > 1").select("lang", "phrase", "n_words", F.col("count").alias("a"))

@@ -105,6 +105,23 @@ def test_phrases_that_the_sample_missed(spark, odd_docs, monkeypatch):
     assert sorted(map(tuple, found.collect())) == sorted(expected_phrases(odd_docs.collect(), 12, 40))
 
 
+def test_rare_phrases_of_frequent_words_are_not_sent(spark, monkeypatch):
+    draw, count_phrases, sent = random.Random(8), phrases.count_phrases, []
+
+    def watched(*args):
+        counts = count_phrases(*args)
+        sent.append(counts.count())
+        return counts
+
+    monkeypatch.setattr(phrases, "count_phrases", watched)
+    words = [f"w{i}" for i in range(300)]
+    docs = documents(spark, [(i, " ".join(draw.choices(words, k=100)) + " red oak", "en", "a") for i in range(400)])
+    found = phrases.collocations(docs, least=40, top=40).collect()
+    assert sorted(map(tuple, found)) == sorted(expected_phrases(docs.collect(), 40, 40)) and found[0].phrase == "red oak"
+    # Nearly 40,000 pairs of these words occur, each about once in 2,000 places.
+    assert sum(sent) < 1000
+
+
 @pytest.mark.parametrize("block", [4096, 20])
 def test_vector_groups_by_brute_force(spark, monkeypatch, block):
     monkeypatch.setattr(vector_groups, "BLOCK", block)
