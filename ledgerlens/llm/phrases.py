@@ -8,13 +8,18 @@ is lost.
 
 Slots that are frequent in a sample of the documents are so in all of them and needn't be sent again.
 The sample only saves work, it never decides the result. Frequent slots travel as a bit filter of fixed size.
+
+In much text most frequent phrases are common words that meet by chance, and every task would send its
+own count of each. A phrase can't score more than its first or last word allows, so a large language counts
+phrases between less common words first, then only those that their scores depend on. Where that leaves
+the last rank open, all frequent phrases are counted.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +39,10 @@ GROUPS, BLOCKS, BLOCK_BITS = 1 << 10, 1 << 6, 16
 POOLED_SLOTS = 4_000_000
 HELD_PHRASES = 500_000
 PIECE_BYTES = 4 << 20
+# Languages with fewer words have few frequent phrases, which are counted at once.
+LARGE_LANGUAGE = 10_000_000
+# A word is only taken for common if it makes up at least this share of the words.
+COMMON_SHARE = 1e-4
 # Lower-cases A to Z and turns tabs into blanks. The byte of "A" is then free to mark where a piece of text ends.
 WORDS = bytes(65 if chr(c) in ".,;:!?\n\v\f\r" else 32 if c == 9 else c + 32 if 65 <= c <= 90 else c for c in range(256))
 STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -54,6 +63,10 @@ def has_bit(bits: np.ndarray, places: np.ndarray) -> np.ndarray:
     return (bits[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
+# Tells which phrases to count from their number of words, their places in a chunk and their hashes.
+Wanted = Callable[[int, np.ndarray, np.ndarray], np.ndarray]
+
+
 class Chunk:
     """The words of some documents of one language as numbers, 0 where a piece ends, with a hash of each word.
 
@@ -71,7 +84,7 @@ class Chunk:
         self.hashes = np.fromiter((zlib.crc32(w, seed) for w in self.names), np.uint64, len(self.names))[self.ids]
 
     def phrases(self, frequent: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each number of words from 1: where phrases start, and their hashes.
+        """For each number of words from 1: where phrases start, in the words of the next chunk too, and their hashes.
 
         With a filter ``frequent``, only phrases that it has, as well as all phrases inside them.
         """
@@ -81,8 +94,7 @@ class Chunk:
             if frequent is not None:
                 inside = has_bit(frequent, slots % np.uint64(FILTER_BITS))
                 at, slots = at[inside], slots[inside]
-            own = np.searchsorted(at, self.stop)
-            yield at[:own], slots[:own]
+            yield at, slots
             # A longer phrase starts with one phrase and ends with the next.
             goes_on = at[1:] == at[:-1] + 1
             at, slots = at[:-1][goes_on], slots[:-1][goes_on]
@@ -96,10 +108,15 @@ class Chunk:
         _, first, counts = np.unique(key, return_index=True, return_counts=True)
         return first, counts
 
-    def counts(self, frequent: np.ndarray) -> Iterator[tuple[list[bytes], np.ndarray]]:
-        """The phrases that ``frequent`` has with their counts, and the number of words as the count of an empty phrase."""
+    def among(self, words: frozenset[bytes]) -> np.ndarray:
+        """Which words of the text are in ``words``."""
+        return np.fromiter(map(words.__contains__, self.names), bool, len(self.names))[self.ids]
+
+    def counts(self, frequent: np.ndarray, wanted: Wanted) -> Iterator[tuple[list[bytes], np.ndarray]]:
+        """The ``wanted`` phrases that ``frequent`` has with their counts, and the number of words as the count of an empty phrase."""
         yield [b""], np.array([np.count_nonzero(self.ids[:self.stop])])
-        for length, (at, _) in enumerate(self.phrases(frequent), 1):
+        for length, (at, slots) in enumerate(self.phrases(frequent), 1):
+            at = at[wanted(length, at, slots) & (at < self.stop)]
             if len(at):
                 first, counts = self.tally(at, length)
                 words = [map(self.names.__getitem__, self.ids[at[first] + step].tolist()) for step in range(length)]
@@ -146,7 +163,8 @@ def frequent_slots(docs: DataFrame, least: int, known: np.ndarray) -> np.ndarray
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pool: list[np.ndarray] = []
         for chunk in chunks(batches):
-            for _, slots in chunk.phrases():
+            for at, slots in chunk.phrases():
+                slots = slots[:np.searchsorted(at, chunk.stop)]
                 pool.append(slots[~has_bit(known, slots % np.uint64(FILTER_BITS))].astype(np.uint32))
             if sum(map(len, pool)) > POOLED_SLOTS:
                 yield packed_slots(np.concatenate(pool), least)
@@ -187,8 +205,62 @@ def bit_filter(slots: DataFrame) -> np.ndarray:
     return out.view(np.uint8)
 
 
-def count_phrases(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """``lang, phrase, count``: exact counts, in all of ``docs`` (``lang, text``), of the phrases that the filter ``frequent`` has.
+def common_words(sample: DataFrame, least: int) -> DataFrame:
+    """``lang, phrase``: words of large languages so common that two of them can meet ``least`` times by chance, judged by a sample."""
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches):
+            counts = np.bincount(chunk.ids[:chunk.stop], minlength=len(chunk.names))
+            counts[0] = 0
+            often = np.flatnonzero(counts > COMMON_SHARE * counts.sum())
+            words = pa.array([b"", *map(chunk.names.__getitem__, often.tolist())], pa.binary()).cast(pa.string())
+            yield pa.RecordBatch.from_arrays([pa.array([chunk.lang] * len(words)), words, pa.array([counts.sum(), *counts[often]], pa.int64())],
+                                             ["lang", "phrase", "count"])
+
+    counts = staged(binary_texts(sample).mapInArrow(tally, "lang string, phrase string, count long")
+                    .groupBy("lang", "phrase").agg((F.sum("count") / SAMPLE_SHARE).alias("count")))
+    totals = counts.where("phrase = ''").select("lang", F.col("count").alias("n")).where(F.col("n") >= LARGE_LANGUAGE)
+    return staged(counts.where("phrase != ''").join(totals, "lang")
+                  .where(F.col("count") >= F.greatest(F.sqrt(F.col("n") * least), F.col("n") * COMMON_SHARE)).select("lang", "phrase"))
+
+
+def between_uncommon(common: dict[str, frozenset[bytes]]) -> Callable[[Chunk], Wanted]:
+    """Phrases that neither start nor end with a common word; in languages without common words, all phrases and words."""
+    def choose(chunk: Chunk) -> Wanted:
+        if chunk.lang not in common:
+            return lambda length, at, slots: np.ones(len(at), bool)
+        usual = chunk.among(common[chunk.lang])
+        return lambda length, at, slots: ~(usual[at] | usual[at + length - 1]) & (length > 1)
+    return choose
+
+
+def around(found: DataFrame, common: dict[str, frozenset[bytes]]) -> Callable[[Chunk], Wanted]:
+    """The phrases ``found`` (``lang, phrase``), their beginnings and ends, all that are one word longer, and the common words."""
+    def slots_of(whole: bool) -> np.ndarray:
+        def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for chunk in chunks(batches):
+                for length, (at, slots) in enumerate(chunk.phrases(), 1):
+                    first, last = chunk.ids[at - 1] == 0, chunk.ids[at + length] == 0
+                    slots = slots[(first & last if whole else first | last) & (at < chunk.stop)]
+                    yield pa.RecordBatch.from_arrays([pa.array((slots % np.uint64(FILTER_BITS)).astype(np.int64))], ["slot"])
+        return bit_filter(binary_texts(found.withColumnRenamed("phrase", "text")).mapInArrow(slots, "slot long"))
+
+    phrases, parts = slots_of(True), slots_of(False)
+
+    def choose(chunk: Chunk) -> Wanted:
+        usual, shorter = chunk.among(common[chunk.lang]), np.zeros(len(chunk.ids) + 1, bool)
+
+        def wanted(length: int, at: np.ndarray, slots: np.ndarray) -> np.ndarray:
+            places = slots % np.uint64(FILTER_BITS)
+            chosen = shorter[at] | shorter[at + 1] | has_bit(parts, places) | (usual[at] & (length == 1))
+            shorter[:] = False
+            shorter[at] = has_bit(phrases, places)
+            return chosen
+        return wanted
+    return choose
+
+
+def count_phrases(docs: DataFrame, frequent: np.ndarray, choose: Callable[[Chunk], Wanted]) -> DataFrame:
+    """``lang, phrase, count``: exact counts, in all of ``docs`` (``lang, text``), of the chosen phrases that the filter ``frequent`` has.
 
     Frequent phrases recur in every chunk, so a task merges the counts of its chunks until it holds half a million phrases.
     """
@@ -204,7 +276,7 @@ def count_phrases(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
 
         for chunk in chunks(batches):
             own = held[chunk.lang]
-            for phrases, counts in chunk.counts(frequent):
+            for phrases, counts in chunk.counts(frequent, choose(chunk)):
                 for phrase, n in zip(phrases, counts.tolist()):
                     own[phrase] += n
             if sum(map(len, held.values())) > HELD_PHRASES:
@@ -214,33 +286,19 @@ def count_phrases(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
     return binary_texts(docs).mapInArrow(count, "lang string, phrase string, count long").groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
 
 
-def frequent_phrases(docs: DataFrame, sample: DataFrame, least: int) -> DataFrame:
-    """``lang, phrase, count, n_words`` of all phrases with at least ``least`` occurrences, and each language's word total.
+def frequent_phrases(docs: DataFrame, frequent: np.ndarray, least: int, choose: Callable[[Chunk], Wanted]) -> DataFrame:
+    """``lang, phrase, count, n_words`` of all chosen phrases with at least ``least`` occurrences, and each language's word total.
 
     The total is a row with ``n_words`` 0.
     """
-    known = frequent_slots(sample, least, np.zeros(FILTER_BITS // 8, np.uint8))
-    return count_phrases(docs, frequent_slots(docs, least, known)).where((F.col("count") >= least) | (F.col("phrase") == "")) \
-        .withColumn("n_words", F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " "))))
-
-
-def collocations(docs: DataFrame, least: int = 100, top: int = 2000, lang: str = "lang", text: str = "text", doc_id: str = "doc_id") -> DataFrame:
-    """The ``top`` phrases of two to five words of each language whose parts occur together far more often than by chance.
+    return staged(count_phrases(docs, frequent, choose).where((F.col("count") >= least) | (F.col("phrase") == ""))
+                  .withColumn("n_words", F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " ")))))
 
-    A phrase of ``a`` occurrences among ``n`` words is cut in two parts with ``l`` and ``r`` occurrences;
-    its score is the lowest of 1000 * a * n / (l * r) over all cuts, rounded down, the first cut on a tie.
-    Phrases never cross punctuation or line ends. One that always occurs inside the same longer phrase is
-    left out. Ranks go by score, then ``a``, then the phrase in byte order.
-
-    A NULL text is empty, a NULL language is ``und``. Every row counts, repeated ones too. An empty
-    table gives no rows.
-    """
-    docs = docs.select(F.coalesce(lang, F.lit("und")).alias("lang"), F.col(text).alias("text"), F.xxhash64(F.lit("sample"), doc_id).alias("draw"))
-    sample = docs.where(F.pmod("draw", F.lit(1000)) < int(1000 * SAMPLE_SHARE))
-    known = staged(frequent_phrases(docs, sample, least))
 
+def strongest(known: DataFrame, candidates: DataFrame, top: int) -> DataFrame:
+    """The ``top`` of ``candidates`` in each language; ``known`` has them, their parts and what is one word longer."""
     phrases = known.where("n_words > 0").select("lang", "phrase", "count")
-    candidates = known.where("n_words > 1").select("lang", "phrase", "n_words", F.col("count").alias("a"))
+    candidates = candidates.where("n_words > 1").select("lang", "phrase", "n_words", F.col("count").alias("a"))
     words = F.split("phrase", " ")
     cuts = candidates.select("*", F.explode(F.sequence(F.lit(1), F.col("n_words") - 1)).alias("cut")).select(
         "lang", "phrase", "a", "cut", F.array_join(F.slice(words, F.lit(1), F.col("cut")), " ").alias("head"),
@@ -252,7 +310,7 @@ def collocations(docs: DataFrame, least: int = 100, top: int = 2000, lang: str =
     scored = cuts.withColumn("score", score).groupBy("lang", "phrase", "a", "n").agg(F.min(F.struct("score", "cut", "l", "r")).alias("best"))
 
     # Inside a longer phrase of equal count, each phrase between the two has that count as well: one word more is enough to look at.
-    inner = candidates.where("n_words > 2").select("lang", "a", F.explode(F.array(
+    inner = known.where("n_words > 2").select("lang", F.col("count").alias("a"), F.explode(F.array(
         F.array_join(F.slice(words, F.lit(1), F.col("n_words") - 1), " "), F.array_join(F.slice(words, F.lit(2), F.col("n_words") - 1), " "))).alias("phrase"))
     kept = scored.join(inner, ["lang", "phrase", "a"], "left_anti")
     order = W.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
@@ -260,6 +318,41 @@ def collocations(docs: DataFrame, least: int = 100, top: int = 2000, lang: str =
         .where(F.col("rank") <= top).select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
 
 
+def collocations(docs: DataFrame, least: int = 100, top: int = 2000, lang: str = "lang", text: str = "text", doc_id: str = "doc_id") -> DataFrame:
+    """The ``top`` phrases of two to five words of each language whose parts occur together far more often than by chance.
+
+    A phrase of ``a`` occurrences among ``n`` words is cut in two parts with ``l`` and ``r`` occurrences;
+    its score is the lowest of 1000 * a * n / (l * r) over all cuts, rounded down, the first cut on a tie.
+    Phrases never cross punctuation or line ends. One that always occurs inside the same longer phrase is
+    left out. Ranks go by score, then ``a``, then the phrase in byte order.
+
+    A NULL text is empty, a NULL language is ``und``. Every row counts, repeated ones too. An empty
+    table gives no rows.
+    """
+    docs = docs.select(F.coalesce(lang, F.lit("und")).alias("lang"), F.col(text).alias("text"), F.xxhash64(F.lit("sample"), doc_id).alias("draw"))
+    sample = docs.where(F.pmod("draw", F.lit(1000)) < int(1000 * SAMPLE_SHARE))
+    frequent = frequent_slots(docs, least, frequent_slots(sample, least, np.zeros(FILTER_BITS // 8, np.uint8)))
+    usual = common_words(sample, least)
+    common = {r.lang: frozenset(w.encode() for w in r.words) for r in usual.groupBy("lang").agg(F.collect_list("phrase").alias("words")).collect()}
+    found = frequent_phrases(docs, frequent, least, between_uncommon(common))
+    if not common:
+        return strongest(found, found, top)
+
+    large = F.col("lang").isin(list(common))
+    between = found.where(large & (F.col("n_words") > 1))
+    known = frequent_phrases(docs.where(large), frequent, least, around(between, common))
+    best = staged(strongest(known, between, top))
+    # A phrase that starts or ends with a word of f occurrences scores at most 1000 * n / f: ranks above that are final.
+    limits = known.join(usual, ["lang", "phrase"], "left_semi").groupBy("lang").agg(F.min("count").alias("f"))
+    final = [r.lang for r in best.where(F.col("rank") == top).join(limits, "lang", "left")
+             .where(F.col("f").isNull() | F.expr("score > 1000 * cast(n as decimal(18)) div f")).select("lang").collect()]
+    rest = [lang for lang in common if lang not in final]
+    small = found.where(~large)
+    if rest:
+        small = small.unionByName(frequent_phrases(docs.where(F.col("lang").isin(rest)), frequent, least, between_uncommon({})))
+    return best.where(F.col("lang").isin(final)).unionByName(strongest(small, small, top))
+
+
 def document_phrases(spark: SparkSession, location: str) -> DataFrame:
     """The strongest phrases of each language in all documents."""
     return collocations(read_table(spark, location, "documents"))

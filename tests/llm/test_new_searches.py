@@ -122,6 +122,28 @@ def test_rare_phrases_of_frequent_words_are_not_sent(spark, monkeypatch):
     assert sum(sent) < 1000
 
 
+@pytest.mark.parametrize("top", [3, 60])
+def test_chance_phrases_of_common_words_are_not_sent(spark, monkeypatch, top):
+    draw, count_phrases, sent = random.Random(9), phrases.count_phrases, []
+
+    def watched(*args):
+        counts = count_phrases(*args)
+        sent.append(counts.count())
+        return counts
+
+    monkeypatch.setattr(phrases, "count_phrases", watched)
+    monkeypatch.setattr(phrases, "LARGE_LANGUAGE", 10_000)
+    words = [f"w{i}" for i in range(20)]
+    # "old fir" is always followed by the same common word, so it only counts as part of the longer phrase.
+    ends = ["red oak tree", "red oak", "blue elm", "green ash w3 yew", "old fir w0"]
+    rows = [(i, " ".join(draw.choices(words, k=100)) + " " + ends[i % 5], "en", "a") for i in range(500)]
+    docs = documents(spark, rows + [(i + 500, "red oak w1", "de", "a") for i in range(50)])
+    found = phrases.collocations(docs, least=40, top=top).collect()
+    assert sorted(map(tuple, found)) == sorted(expected_phrases(docs.collect(), 40, top))
+    # All 400 pairs of the common words are frequent. They are only needed where stronger phrases don't fill the ranks.
+    assert (sum(sent) < 150) == (top == 3)
+
+
 @pytest.mark.parametrize("block", [4096, 20])
 def test_vector_groups_by_brute_force(spark, monkeypatch, block):
     monkeypatch.setattr(vector_groups, "BLOCK", block)
